@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 UNKNOWN_MONTH = "unknown"
 
-# MM/dd/yyyy with nothing around it; there is no year zero.
-_DAY_SHAPE = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
+# MM/dd/yyyy in ASCII digits with nothing around it; there is no year zero.
+_DAY_SHAPE = r"\A\d\d/\d\d/(?!0000)\d\d\d\d\z"
 
 
 def parse_day(text: Column) -> Column:
     """The date written exactly as MM/dd/yyyy; null for any other shape or an impossible day."""
-    # Casting the reordered text takes a third of the time of the pattern-driven parser.
+    # Casting the reordered text takes half the time of the pattern-driven parser.
     reordered = F.concat_ws("-", text.substr(7, 4), text.substr(1, 2), text.substr(4, 2))
     return F.when(text.rlike(_DAY_SHAPE), reordered.try_cast("date"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions import clock, codes, csv_lines, dates
+from kerbstone.functions.evaluation import evaluated_once
 from kerbstone.operators.counting import most_frequent, one_row_each
 from kerbstone.sources.tables import TICKET_TEXT_COLUMNS
 
@@ -41,11 +42,10 @@ def clock_disagreements(raw: DataFrame) -> DataFrame:
     """The clock values that the lenient and the strict reading put in different hours."""
     text = F.col("violation_time")
     lenient = F.coalesce((clock.minute_of_day(text) / 60).cast("int"), F.lit(clock.INVALID_HOUR))
-    readings = F.struct(lenient.alias("timestamp_hour"), clock.strict_hour(text).alias("hour_24"))
-    # Behind a generator the filter stays above the count, and each value is read only once.
+    strict = clock.strict_hour(text).alias("hour_24")
     return (
         _rows_per(raw, "violation_time")
-        .select(text, F.inline(F.array(readings)), "row_count")
+        .select(text, evaluated_once(lenient).alias("timestamp_hour"), strict, "row_count")
         .filter(F.col("timestamp_hour") != F.col("hour_24"))
     )
 
@@ -87,10 +87,9 @@ def with_failed_checks(raw: DataFrame, agencies: DataFrame) -> DataFrame:
     }
     reasons = F.concat_ws(",", *(F.when(failed, name) for name, failed in checks.items()))
     reason_count = F.when(F.col("reasons") == "", 0).otherwise(F.size(F.split("reasons", ",")))
-    # Behind a generator, a later filter on the outcome does not run the checks a second time.
     return (
         raw.join(agencies, "issuing_agency", "left")
-        .select(*raw.columns, F.explode(F.array(reasons)).alias("reasons"))
+        .select(*raw.columns, evaluated_once(reasons).alias("reasons"))
         .withColumn("reason_count", reason_count)
     )
 

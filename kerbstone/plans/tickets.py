@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions import clock, codes, dates
+from kerbstone.functions.evaluation import evaluated_once
 from kerbstone.operators import dedup
 from kerbstone.sources.tables import TICKET_COLUMNS, read_tickets
 
@@ -41,7 +42,7 @@ def with_timestamp(raw: DataFrame, missing_day: date | None = None) -> DataFrame
     return raw.withColumn("issue_day", dates.parse_day(F.col("issue_date"))).withColumns(
         {
             "clock_readable": clock.is_readable(clock_text),
-            "issued_at": dates.at_minute(day, clock.minute_of_day(clock_text)),
+            "issued_at": evaluated_once(dates.at_minute(day, clock.minute_of_day(clock_text))),
         }
     )
 

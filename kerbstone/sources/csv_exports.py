@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from kerbstone.functions import csv_lines
+from kerbstone.functions.evaluation import evaluated_once
 from kerbstone.sources.tables import TICKET_COLUMNS
 
 # A line is a header, wherever it stands, if this is its first field.
@@ -81,10 +82,7 @@ def _as_lines(text: DataFrame) -> DataFrame:
 
 
 def _fields(lines: DataFrame, positions: Mapping[str, int | None]) -> DataFrame:
-    # Filters cannot be pushed through a generator, so each line is split exactly once.
-    split = lines.select(
-        F.explode(F.array(csv_lines.split_fields(F.col("line_text")))).alias("fields")
-    )
+    split = lines.select(evaluated_once(csv_lines.split_fields(F.col("line_text"))).alias("fields"))
     return split.selectExpr(
         *(
             f"CAST(NULL AS STRING) AS {column}"
