@@ -2,12 +2,11 @@
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.jobs.concurrency import run_together
+from kerbstone.plans.quality.exports import with_inferred_types
 from kerbstone.plans.quality.fields import with_failed_checks
 from kerbstone.plans.tickets import clean, iso_timestamp
 from kerbstone.sources import csv_exports
@@ -24,31 +23,33 @@ def inspect_exports(lines: DataFrame, width: int = len(TICKET_COLUMNS)) -> tuple
     return csv_exports.positional_rows(lines, width), pieces
 
 
-def load_exports(lines: DataFrame, sink: Sink, layout: Sequence[str] = TICKET_COLUMNS) -> DataFrame:
-    """Replace the tables `ticket_records` and `badly_quoted_lines`, and return the first."""
+def load_exports(
+    lines: DataFrame, sink: Sink, layout: Sequence[str] = TICKET_COLUMNS, infer_types: bool = False
+) -> DataFrame:
+    """Replace the tables `ticket_records` and `badly_quoted_lines`, and return the first.
+
+    Fields stay text. With `infer_types`, an extra pass finds the columns that hold only numbers and
+    stores them as such, which drops their leading zeros.
+    """
+    records = csv_exports.records(lines, layout)
+    if infer_types:
+        records = with_inferred_types(records)
     rejected = lines.filter(csv_exports.line_kind() == csv_exports.BADLY_QUOTED)
-    records, _ = run_together(
-        sink.spark,
-        [
-            partial(sink.store, "ticket_records", csv_exports.records(lines, layout)),
-            partial(sink.overwrite, "badly_quoted_lines", rejected),
-        ],
-    )
-    return records
+    sink.overwrite_all({"ticket_records": records, "badly_quoted_lines": rejected})
+    return sink.read("ticket_records", records.schema)
 
 
 def quarantine(raw: DataFrame, agencies: DataFrame, sink: Sink) -> DataFrame:
     """Divide rows between `accepted_tickets` and `quarantined_tickets`, and return the second."""
     checked = with_failed_checks(raw, agencies)
     is_sound = F.col("reasons") == ""
-    _, failed = run_together(
-        sink.spark,
-        [
-            partial(sink.overwrite, "accepted_tickets", checked.filter(is_sound).select(raw.columns)),
-            partial(sink.store, "quarantined_tickets", checked.filter(~is_sound)),
-        ],
+    sink.overwrite_all(
+        {
+            "accepted_tickets": checked.filter(is_sound).select(raw.columns),
+            "quarantined_tickets": checked.filter(~is_sound),
+        }
     )
-    return failed
+    return sink.read("quarantined_tickets", checked.schema)
 
 
 def store_clean(raw: DataFrame, sink: Sink) -> DataFrame:

@@ -5,25 +5,26 @@
     hotspots           hotspots_street, hotspots_county, hotspots_monthly, hotspots_hourly
     agency_strength    agency_daily_stats, violations_agency_county
 
-However many of them run, the input is read, parsed and deduplicated once.
+However many of them run, the input is read, parsed and deduplicated once. Every table is replaced
+whole, so the cure for a stopped run is to run it again.
 """
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbstone.jobs.concurrency import run_together
-from kerbstone.operators.counting import aggregate_by_each
+from kerbstone.concurrency import run_together
+from kerbstone.operators.counting import one_row_each
 from kerbstone.plans.agencies import strength
 from kerbstone.plans.hotspots import counts
 from kerbstone.plans.offenders import repeat
-from kerbstone.plans.tickets import TICKET_KEY, clean, clean_records, with_usable_plate
+from kerbstone.plans.tickets import TICKET_KEY, clean, clean_records, count_by, with_usable_plate
 from kerbstone.plans.timeline.listings import time_table
 from kerbstone.scratch import materialize, materialize_measured
 from kerbstone.sources.agency_list import city_agencies
@@ -31,102 +32,128 @@ from kerbstone.sources.sinks import Sink
 
 ALL_JOBS = "all"
 
+Metrics = dict[str, int]
+
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Thresholds:
+    """The tickets that make a repeat offender, and that a street, county or month must exceed."""
+
+    repeat_offender: int = repeat.REPEAT_THRESHOLD
+    hotspots_above: int = 0
+
+
 @dataclass
 class Refresh:
     """One run of the jobs: where it writes, what it has written, and what it measured."""
 
     sink: Sink
-    agencies: DataFrame | None = None
+    agencies: DataFrame | None
+    thresholds: Thresholds
     schemas: dict[str, StructType] = field(default_factory=dict)
-    metrics: dict[str, dict[str, int]] = field(default_factory=dict)
+    metrics: dict[str, Metrics] = field(default_factory=dict)
     elapsed_seconds: float = 0.0
 
-    def publish(self, table: str, rows: DataFrame) -> DataFrame:
+    def publish(self, tables: Mapping[str, DataFrame]) -> None:
+        """Overwrite these tables."""
+        self.sink.overwrite_all(tables)
+        self.schemas.update({table: rows.schema for table, rows in tables.items()})
+
+    def publish_and_keep(self, table: str, rows: DataFrame) -> DataFrame:
         """Overwrite a table, and return its rows in a form that is cheap to read again."""
-        stored = self.sink.store(table, rows)
         self.schemas[table] = rows.schema
-        return stored
+        return self.sink.store(table, rows)
 
     def read(self, table: str) -> DataFrame:
         """A table of this run, as the sink holds it."""
         return self.sink.read(table, self.schemas[table])
 
+    def preview(self, table: str, n: int) -> DataFrame:
+        """`n` rows of a table: the leading ones, if it is a report with an order."""
+        rows = self.read(table)
+        if breakdown := counts.BREAKDOWNS.get(table):
+            rows = rows.orderBy(*breakdown.order())
+        return rows.limit(n)
+
     def summary(self) -> DataFrame:
         """Each table's stored `row_count`, and the sum of its `count` column if it has one."""
-        parts = [
+        entries = [
             self.read(table).select(
                 F.lit(table).alias("table_name"),
-                F.count("*").alias("row_count"),
-                (F.sum("count") if "count" in schema.names else F.lit(None))
-                .cast("long")
-                .alias("count_sum"),
+                "count" if "count" in schema.names else F.lit(None).cast("long").alias("count"),
             )
-            for table, schema in sorted(self.schemas.items())
+            for table, schema in self.schemas.items()
         ]
-        return reduce(DataFrame.unionByName, parts)
+        totals = (
+            reduce(DataFrame.unionByName, entries)
+            .groupBy("table_name")
+            .agg(F.count("*").alias("row_count"), F.sum("count").alias("count_sum"))
+        )
+        return one_row_each(totals, "table_name", sorted(self.schemas)).fillna(0, ["row_count"])
 
 
-def _repeat_offenders(tickets: DataFrame, run: Refresh) -> dict[str, int]:
-    usable, deduplication = _counting_duplicates(with_usable_plate(tickets))
-    baseline = run.publish("offenders_total_new", repeat.baseline(usable))
-    written = Observation()
-    repeated = repeat.repeated(baseline).observe(written, F.count("*").alias("repeat_rows_written"))
-    run.publish("offenders_repeated_new", repeated)
-    return {**deduplication.get, **written.get}
+def _repeat_offenders(tickets: DataFrame, run: Refresh) -> Metrics:
+    dropped, written = Observation(), Observation()
+    usable = with_usable_plate(tickets).observe(dropped, _duplicates_dropped())
+    baseline = run.publish_and_keep("offenders_total_new", repeat.baseline(usable))
+    repeated = repeat.repeated(baseline, run.thresholds.repeat_offender)
+    repeated = repeated.observe(written, F.count("*").alias("repeat_rows_written"))
+    run.publish({"offenders_repeated_new": repeated})
+    return {**dropped.get, **written.get}
 
 
-def _time_total(tickets: DataFrame, run: Refresh) -> dict[str, int]:
-    tickets, deduplication = _counting_duplicates(tickets)
-    run.publish("time_total", time_table(tickets))
-    return deduplication.get
+def _time_total(tickets: DataFrame, run: Refresh) -> Metrics:
+    dropped = Observation()
+    run.publish({"time_total": time_table(tickets.observe(dropped, _duplicates_dropped()))})
+    return dropped.get
 
 
-def _hotspots(tickets: DataFrame, run: Refresh) -> dict[str, int]:
+def _hotspots(tickets: DataFrame, run: Refresh) -> Metrics:
     report = F.col("report")
-    dropped = F.sum(F.col("source_rows") - 1).alias("dropped")
+    # Each report covers all tickets, so any one of them accounts for all duplicates.
+    dropped = F.sum(F.when(report == counts.BY_COUNTY.name, F.col("duplicates_dropped")))
     stacked, metrics = materialize_measured(
-        counts.stacked(tickets, counts.HOTSPOTS, dropped),
+        counts.stacked(tickets, counts.HOTSPOTS, _duplicates_dropped()),
         "hotspots",
-        duplicates_dropped=F.zeroifnull(
-            F.sum(F.when(report == counts.BY_COUNTY.name, F.col("dropped")))
-        ),
+        duplicates_dropped=F.zeroifnull(dropped),
+    )
+    # The hours always stay: there are no stray ones to remove.
+    is_kept = (F.col("count") > run.thresholds.hotspots_above) | (report == counts.BY_HOUR.name)
+    run.publish(
+        {
+            each.name: stacked.filter(is_kept & (report == each.name)).select(*each.keys, "count")
+            for each in counts.HOTSPOTS
+        }
     )
-    tables = {
-        hotspot.name: stacked.filter(report == hotspot.name).select(*hotspot.keys, "count")
-        for hotspot in counts.HOTSPOTS
-    }
-    _publish_together(run, tables)
     return metrics
 
 
-def _agency_strength(tickets: DataFrame, run: Refresh) -> dict[str, int]:
+def _agency_strength(tickets: DataFrame, run: Refresh) -> Metrics:
     agencies = city_agencies(tickets.sparkSession) if run.agencies is None else run.agencies
-    groupings = {
-        "day": [strength.AGENCY, "issue_day"],
-        "county": [strength.AGENCY, "county_normalized"],
-    }
-    stacked = aggregate_by_each(
-        strength.attributed(tickets), groupings, "per", F.count("*").alias("count")
+    cells, metrics = materialize_measured(
+        count_by(strength.attributed(tickets), strength.AGENCY, "issue_day", "county_normalized"),
+        "agency-counts",
+        tickets_attributed=F.zeroifnull(F.sum("ticket_count")),
+    )
+    total = F.sum("ticket_count")
+    daily = cells.groupBy(strength.AGENCY, "issue_day").agg(total.alias("ticket_count"))
+    by_county = cells.groupBy(strength.AGENCY, "county_normalized").agg(total.alias("count"))
+    run.publish(
+        {
+            "agency_daily_stats": strength.daily_stats(daily, agencies),
+            "violations_agency_county": strength.with_agency_name(by_county, agencies),
+        }
     )
-    stacked = materialize(stacked, "agency-counts")
-    daily = stacked.filter(F.col("per") == "day").withColumnRenamed("count", "ticket_count")
-    by_county = stacked.filter(F.col("per") == "county").select(*groupings["county"], "count")
-    tables = {
-        "agency_daily_stats": strength.daily_stats(daily, agencies),
-        "violations_agency_county": strength.with_agency_name(by_county, agencies),
-    }
-    _publish_together(run, tables)
-    return {}
+    return metrics
 
 
 @dataclass(frozen=True)
 class Job:
     """A function that publishes tables and returns metrics, and the ticket columns it needs."""
 
-    run: Callable[[DataFrame, Refresh], dict[str, int]]
+    run: Callable[[DataFrame, Refresh], Metrics]
     columns: tuple[str, ...]
 
 
@@ -139,7 +166,11 @@ JOBS = {
 
 
 def refresh(
-    raw: DataFrame, sink: Sink, job: str = ALL_JOBS, agencies: DataFrame | None = None
+    raw: DataFrame,
+    sink: Sink,
+    job: str = ALL_JOBS,
+    agencies: DataFrame | None = None,
+    thresholds: Thresholds | None = None,
 ) -> Refresh:
     """Run one of JOBS, or all of them, replacing their tables in `sink`.
 
@@ -151,15 +182,11 @@ def refresh(
     chosen = JOBS if job == ALL_JOBS else {job: JOBS[job]}
     started = time.monotonic()
 
-    columns = sorted({column for each in chosen.values() for column in each.columns})
-    if dict(raw.dtypes)["summons_number"] == "string":
-        tickets = clean_records(raw, columns)
-    else:
-        tickets = clean(raw).select(*TICKET_KEY, *columns, "source_rows")
+    tickets = _deduplicate(raw, sorted({name for each in chosen.values() for name in each.columns}))
     if len(chosen) > 1:
         tickets = materialize(tickets, "clean-tickets")
 
-    run = Refresh(sink, agencies)
+    run = Refresh(sink, agencies, thresholds or Thresholds())
     actions = [partial(each.run, tickets, run) for each in chosen.values()]
     run.metrics = dict(zip(chosen, run_together(raw.sparkSession, actions), strict=True))
     run.elapsed_seconds = time.monotonic() - started
@@ -170,11 +197,11 @@ def refresh(
     return run
 
 
-def _counting_duplicates(tickets: DataFrame) -> tuple[DataFrame, Observation]:
-    observation = Observation()
-    dropped = F.zeroifnull(F.sum(F.col("source_rows") - 1)).alias("duplicates_dropped")
-    return tickets.observe(observation, dropped), observation
+def _deduplicate(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    if dict(raw.dtypes)["summons_number"] == "string":
+        return clean_records(raw, columns)
+    return clean(raw).select(*TICKET_KEY, *columns, "source_rows")
 
 
-def _publish_together(run: Refresh, tables: dict[str, DataFrame]) -> None:
-    run_together(run.sink.spark, [partial(run.publish, *table) for table in tables.items()])
+def _duplicates_dropped() -> Column:
+    return F.zeroifnull(F.sum(F.col("source_rows") - 1)).alias("duplicates_dropped")

@@ -32,6 +32,7 @@ BY_AGENCY_AND_COUNTY = Breakdown(
     "violations_agency_county", ("issuing_agency", "county_normalized"), busiest_first=True
 )
 HOTSPOTS = (BY_STREET, BY_COUNTY, BY_MONTH, BY_HOUR)
+BREAKDOWNS = {breakdown.name: breakdown for breakdown in (*HOTSPOTS, BY_AGENCY_AND_COUNTY)}
 
 
 def hotspots(tickets: DataFrame, breakdown: Breakdown, above: int = 0) -> DataFrame:
@@ -57,7 +58,7 @@ def over_threshold(tickets: DataFrame, above: int = 100) -> DataFrame:
 
 def previews(tickets: DataFrame, hotspot_rows: int = 10, agency_rows: int = 20) -> DataFrame:
     """The leading rows of the four hotspot reports and of the agency-by-county report."""
-    breakdowns = [*HOTSPOTS, BY_AGENCY_AND_COUNTY]
+    breakdowns = [*BREAKDOWNS.values()]
     is_agency_report = F.col("report") == BY_AGENCY_AND_COUNTY.name
     agency = F.col("issuing_agency")
     # Undated tickets count as hotspots but for no agency.

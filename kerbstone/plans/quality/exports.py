@@ -45,13 +45,14 @@ def column_types(records: DataFrame) -> DataFrame:
         .when(value.rlike(r"\A[-+]?[0-9]+(?:\.[0-9]+)?\z"), _TYPES.index("double"))
         .otherwise(_TYPES.index("string"))
     )
+    widest = F.max(F.when(value.isNotNull(), needed))
     summary = (
         records.unpivot([], records.columns, "column_name", "value")
         .withColumn("is_integer", value.rlike(r"\A[-+]?[0-9]+\z"))
         .withColumn("number", number)
         .groupBy("column_name")
         .agg(
-            F.get(F.lit([*_TYPES]), F.max(F.when(value.isNotNull(), needed))).alias("inferred_type"),
+            F.get(F.lit([*_TYPES]), widest).alias("inferred_type"),
             F.count(value).alias("filled"),
             F.count_if(is_integer).alias("integer_values"),
             F.count_if(is_integer & value.rlike(r"\A[-+]?0[0-9]")).alias("zero_padded"),
@@ -59,3 +60,10 @@ def column_types(records: DataFrame) -> DataFrame:
     )
     complete = one_row_each(summary, "column_name", records.columns)
     return complete.fillna(0).fillna({"inferred_type": "string"})
+
+
+def with_inferred_types(records: DataFrame) -> DataFrame:
+    """`records` with each column converted to the type that `column_types` finds for it."""
+    # One row per column.
+    types = dict(column_types(records).select("column_name", "inferred_type").collect())
+    return records.select(*(F.col(column).cast(types[column]) for column in records.columns))

@@ -8,7 +8,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+_DEFAULTS = {
+    "spark.app.name": "kerbstone",
+    "spark.ui.enabled": "false",
     # Split a skewed join partition even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression slows plan building severalfold.
@@ -16,24 +18,22 @@ _SETTINGS = {
 }
 
 
-def submitted_session(app_name: str) -> SparkSession:
-    """The session of a `spark-submit` run, which names the master and sizes the cluster."""
-    return SparkSession.builder.appName(app_name).config(map=_SETTINGS).getOrCreate()
+def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on the master that `spark-submit` or `settings` names."""
+    return SparkSession.builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, tuned for inputs of up to a few gigabytes."""
     local = {
-        "spark.ui.enabled": "false",
+        "spark.master": f"local[{cores}]",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
         # Local files are cheap to open and to list.
         "spark.sql.files.openCostInBytes": str(256 * 1024),
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # Reports share their first stages, so code compiled for one serves the next.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.useIdInClassName": "false",
     }
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("kerbstone")
-        .config(map={**_SETTINGS, **local, **(settings or {})})
-        .getOrCreate()
-    )
+    return open_session({**local, **(settings or {})})

@@ -63,16 +63,17 @@ def positional_rows(lines: DataFrame, width: int = len(TICKET_COLUMNS)) -> DataF
     return _fields(readable, {f"_c{position}": position for position in range(width)})
 
 
-def header_layout(lines: DataFrame) -> list[str]:
-    """The layout that the exports' header declares, for exports with more or reordered columns.
+def header_layout(lines: DataFrame) -> Sequence[str]:
+    """The layout that the first line declares, for exports with more or reordered columns.
 
-    The heading 'Plate ID' names the column `plate_id`. All headers must agree.
+    The heading 'Plate ID' names the column `plate_id`. As in Spark's CSV reader, one header speaks
+    for all files. Exports that start without a header have the standard layout.
     """
-    headers = lines.filter(line_kind() == HEADER).select(F.replace("line_text", F.lit('"')))
-    found = headers.distinct().take(2)
-    if len(found) != 1:
-        raise ValueError("the exports' headers disagree" if found else "the exports have no header")
-    return [heading.strip().lower().replace(" ", "_") for heading in found[0][0].split(",")]
+    headings = F.when(line_kind() == HEADER, csv_lines.split_fields(F.col("line_text")))
+    first = lines.select(headings.alias("headings")).first()
+    if first is None or first.headings is None:
+        return TICKET_COLUMNS
+    return [heading.strip().lower().replace(" ", "_") for heading in first.headings]
 
 
 def _as_lines(text: DataFrame) -> DataFrame:

@@ -1,8 +1,12 @@
-"""Result tables as indexes of a search service, where dashboards chart them."""
+"""Result tables as indexes of a search service, where dashboards chart them.
 
-import json
+A document's id is a digest of its content. The rows of a result table all differ, so a task that
+is retried, or a file that is loaded twice, replaces its own documents instead of doubling them.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,12 +16,17 @@ CONNECTOR_FORMAT = "org.elasticsearch.spark.sql"
 # The session setting from which the connector takes the service's address.
 NODES_SETTING = "spark.es.nodes"
 
-# Connector options: talk only to the named nodes, and create indexes that are missing.
+_ID = "document_id"
+# Connector options: talk only to the named nodes, create missing indexes, and use the given ids.
 _CONNECTOR_OPTIONS = {
     "es.nodes.discovery": "false",
     "es.nodes.wan.only": "true",
     "es.index.auto.create": "true",
+    "es.mapping.id": _ID,
+    "es.mapping.exclude": _ID,
 }
+# About 10 MB, a size that the service takes in one request.
+_BULK_OPTIONS = {"maxRecordsPerFile": "40000"}
 
 
 class SearchServiceSink(Sink):
@@ -26,30 +35,43 @@ class SearchServiceSink(Sink):
     The Elasticsearch connector for the cluster's Spark version must be on the class path.
     """
 
-    def __init__(self, spark: SparkSession, nodes: str, **options: str):
-        all_options = {**_CONNECTOR_OPTIONS, "es.nodes": nodes, **options}
+    def __init__(self, spark: SparkSession, nodes: str, options: Mapping[str, str] | None = None):
+        all_options = {**_CONNECTOR_OPTIONS, "es.nodes": nodes, **(options or {})}
         super().__init__(spark, nodes, CONNECTOR_FORMAT, all_options)
 
     def path(self, table: str) -> str:
         return table
 
+    def overwrite(self, table: str, rows: DataFrame) -> None:
+        super().overwrite(table, rows.withColumn(_ID, _document_id(_document())))
+
 
 class BulkFileSink(Sink):
     """Writes each index as bodies for the `_bulk` API, for a service that Spark cannot reach."""
 
-    def __init__(self, spark: SparkSession, location: str, documents_per_file: int = 50_000):
-        super().__init__(spark, location, "text", {"maxRecordsPerFile": str(documents_per_file)})
+    def __init__(self, spark: SparkSession, folder: str, options: Mapping[str, str] | None = None):
+        super().__init__(spark, folder, "text", {**_BULK_OPTIONS, **(options or {})})
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
+        document = F.col("document")
+        action = F.concat(F.lit(_action_start(table)), _document_id(document), F.lit('"}}'))
         # An action and its document form one record, so no file ends between the two lines.
-        request = F.concat_ws("\n", F.lit(_index_action(table)), F.to_json(F.struct("*")))
-        super().overwrite(table, rows.select(request))
+        request = F.concat_ws("\n", action, document)
+        super().overwrite(table, rows.select(_document().alias("document")).select(request))
 
     def read(self, table: str, schema: StructType | str) -> DataFrame:
         lines = super().read(table, "value string")
-        documents = lines.filter(F.col("value") != _index_action(table))
-        return documents.select(F.inline(F.array(F.from_json("value", schema))))
+        documents = lines.filter(~F.col("value").startswith(_action_start(table)))
+        return documents.select(F.from_json("value", schema).alias("document")).select("document.*")
+
+
+def _document() -> Column:
+    return F.to_json(F.struct("*"))
+
+
+def _document_id(document: Column) -> Column:
+    return F.sha2(document, 256)
 
 
-def _index_action(index: str) -> str:
-    return json.dumps({"index": {"_index": index}}, separators=(",", ":"))
+def _action_start(index: str) -> str:
+    return '{"index":{"_index":"' + index + '","_id":"'

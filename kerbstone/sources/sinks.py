@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kerbstone.concurrency import run_together
 from kerbstone.scratch import materialize, new_path
 
 # Formats that give back exactly what was written, and cheaply.
@@ -41,6 +43,10 @@ class Sink:
         writer = rows.write.format(self.format).options(**self._all_options())
         writer.mode("overwrite").save(self.path(table))
 
+    def overwrite_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Overwrite several tables side by side."""
+        run_together(self.spark, [partial(self.overwrite, *table) for table in tables.items()])
+
     def read(self, table: str, schema: StructType | str) -> DataFrame:
         """The table as it is stored."""
         reader = self.spark.read.format(self.format).options(**self._all_options())
