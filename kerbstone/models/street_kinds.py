@@ -23,8 +23,9 @@ def cluster_streets(
     )
     if measured["streets"]:
         featured = profiles.withColumn("features", array_to_vector(F.col("shares")))
-        model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(featured)
-        assigned = model.transform(featured)
+        # The block solver fails when there are fewer different profiles than clusters.
+        means = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_id")
+        assigned = means.fit(featured).transform(featured)
     else:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
 

@@ -33,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots, measured = materialize_measured(
             _local_roots(edges, step).withColumn("leader", leader), "roots", ties=F.count_if(is_tie)
         )
-        levels.append(roots.filter(~is_tie).select("node", F.col("leader").alias("component")))
+        levels.append(roots.select("node", F.col("leader").alias("component")).distinct())
         if not measured["ties"]:
             break
         edges = roots.filter(is_tie).select("root", "leader").distinct().toDF("x", "y")

@@ -1,5 +1,6 @@
 """The built-in agency list, for runs that are given no agency table."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 # The issuing-agency codes printed on New York City parking tickets.
@@ -43,8 +44,5 @@ CITY_AGENCIES = {
 
 def city_agencies(spark: SparkSession) -> DataFrame:
     """CITY_AGENCIES as an inline table, whose size the planner knows and so can broadcast."""
-    rows = ", ".join("(?, ?)" for _ in CITY_AGENCIES)
-    values = [value for agency in CITY_AGENCIES.items() for value in agency]
-    return spark.sql(
-        f"SELECT * FROM VALUES {rows} AS agencies(issuing_agency, agency_name)", args=values
-    )
+    columns = {"issuing_agency": [*CITY_AGENCIES], "agency_name": [*CITY_AGENCIES.values()]}
+    return spark.createDataFrame(pa.table(columns))

@@ -23,6 +23,8 @@ _DEFAULT_OPTIONS = {
         "ignoreTrailingWhiteSpace": "false",
     }
 }
+# The reader takes quoted empty text for null too, unless null is given a spelling of its own.
+_READ_OPTIONS = {"csv": {"nullValue": "\0"}}
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,8 @@ class Sink:
 
     def read(self, table: str, schema: StructType | str) -> DataFrame:
         """The table as it is stored."""
-        reader = self.spark.read.format(self.format).options(**self._all_options())
+        options = {**_READ_OPTIONS.get(self.format, {}), **self._all_options()}
+        reader = self.spark.read.format(self.format).options(**options)
         return reader.schema(schema).load(self.path(table))
 
     def store(self, table: str, rows: DataFrame) -> DataFrame:

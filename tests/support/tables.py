@@ -15,7 +15,7 @@ SCHEMAS = {
     "ticket_corrections": tables.CORRECTION_SCHEMA,
     "agencies": tables.AGENCY_SCHEMA,
 }
-HEADER_LINE = ",".join(column.replace("_", " ").title() for column in tables.TICKET_COLUMNS)
+HEADER_LINE = ",".join(tables.TICKET_COLUMNS).replace("_", " ").title().replace(" Id,", " ID,")
 
 _ARROW_TYPES = {
     "string": pa.string(),
