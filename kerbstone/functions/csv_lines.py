@@ -30,11 +30,12 @@ def starts_with_field(line: Column, value: str) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a well-quoted line as an array of unquoted text, empty ones included."""
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(line.contains('"'), F.transform(written, _unquote)).otherwise(F.split(line, ","))
+    """The fields of a well-quoted line as an array, as written and empty ones included."""
+    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+def unquote(field: str) -> Column:
+    """The text that one of `split_fields`, in the column of this name, stands for."""
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return F.expr(f"""if(startswith({field}, '"'), {inner}, {field})""")

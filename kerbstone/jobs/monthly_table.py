@@ -1,101 +1,142 @@
-"""The time table stored by month, of which corrections rewrite only the months they change."""
+"""The time table stored by month, of which corrections rewrite only the months they change.
 
-from pyspark.sql import DataFrame, SparkSession
+The lists of months that come back from the cluster here are bounded by the calendar.
+"""
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone import files
 from kerbstone.functions import dates
+from kerbstone.operators.joins import with_keys, without_keys
 from kerbstone.plans.corrections import row_changes
-from kerbstone.plans.tickets import distinct, iso_timestamp, with_timestamp
-from kerbstone.scratch import materialize_measured
+from kerbstone.plans.tickets import clean, iso_timestamp, with_timestamp
+from kerbstone.scratch import materialize, materialize_measured
+from kerbstone.sources.sinks import Sink
 from kerbstone.sources.tables import text_schema
 
 _MONTH = "ticket_month"
-_COLUMNS = ("plate_id", "street_name", "violation_code", "violation_iso_timestamp", _MONTH)
+_KEY = ("violation_iso_timestamp", "plate_id", "street_name", "violation_code")
+_SCHEMA = f"{text_schema(_KEY)}, source_rows bigint, {_MONTH} string"
 
 
 class MonthlyTimeTable:
     """The distinct tickets in one folder per month, `ticket_month=yyyy-MM` or `=unknown`.
 
-    A month is rewritten from the raw tickets and the corrections whenever its folder differs from
-    them. So a rerun changes nothing, and also restores a folder that a stopped run lost.
+    Each is stored with `source_rows`, its number of raw rows before any correction. That tells
+    whether it outlives a void, without deduplicating its month again.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark, self._location = spark, location
 
     def load(self, raw: DataFrame) -> None:
-        """Store the tickets as they were issued, unless an earlier run has done so."""
-        if not files.is_complete(self._spark, self._location):
-            self._write(_by_month(distinct(raw)), "static")
+        """Replace the table with the tickets as they were issued."""
+        self._write(_as_issued(raw), "static")
 
     def correct(self, raw: DataFrame, corrections: DataFrame) -> DataFrame:
-        """Bring the table in line with `raw` under all `corrections` so far.
+        """Bring the table in line with `raw` under all `corrections` so far, loading it if need be.
 
-        Returns each month's rows before and after this run, and how many it added and removed.
+        Returns each month's rows without and with the corrections, and how many they add and
+        remove. A rerun rewrites nothing and returns the same.
         """
-        self.load(raw)
-        # The calendar bounds both lists of months.
-        changes, touched = materialize_measured(
-            _by_month(row_changes(raw, corrections), "change"),
-            "ticket-changes",
-            months=F.collect_set(_MONTH),
-        )
-        stored, wanted, month = F.col("stored"), F.col("wanted"), F.col(_MONTH)
-        compared, months = materialize_measured(
-            self._compare(raw, changes, touched["months"]),
-            "touched-months",
-            changed=F.collect_set(F.when(stored != wanted, month)),
-            filled=F.collect_set(F.when(wanted, month)),
+        changes = _by_month(row_changes(raw, corrections), "withdrawn", "amended")
+        changes = materialize(changes, "ticket-changes")
+        if files.is_complete(self._spark, self._location):
+            self._restore_lost_months(raw, changes)
+        else:
+            self.load(raw)
+
+        stored, differs = self._stored(), F.col("is_stored") != F.col("stands")
+        touched, months = materialize_measured(
+            _fates(changes, stored), "fates", changed=F.collect_set(F.when(differs, F.col(_MONTH)))
         )
-        self._write(compared.filter(wanted & month.isin(months["changed"])), "dynamic")
-        # A dynamic overwrite leaves a month alone if it gets no rows for it.
-        nothing = compared.select(*_COLUMNS).drop(_MONTH).limit(0)
-        for emptied in set(months["changed"]) - set(months["filled"]):
-            nothing.write.mode("overwrite").parquet(f"{self._location}/{_MONTH}={emptied}")
-        return self._report(compared.filter(stored != wanted))
+        if changed := months["changed"]:
+            kept = without_keys(stored, touched.filter(differs), _KEY)
+            added = touched.filter(differs & F.col("stands")).select(stored.columns)
+            self._replace(changed, kept.unionByName(added))
+        return _report(touched, self._stored())
 
     def read(self) -> DataFrame:
-        """The table as it is stored."""
-        return self._spark.read.schema(text_schema(_COLUMNS)).parquet(self._location)
-
-    def _compare(self, raw: DataFrame, changes: DataFrame, months: list[str]) -> DataFrame:
-        """The tickets of these months, with whether each is `stored` and whether it is `wanted`."""
-        issued = _by_month(with_timestamp(raw)).withColumn("change", F.lit(1))
-        stored = self.read().withColumn("stored", F.lit(True))
-        return (
-            issued.unionByName(changes)
-            .unionByName(stored, allowMissingColumns=True)
-            .filter(F.col(_MONTH).isin(months))
-            .groupBy(*_COLUMNS)
-            .agg(
-                (F.count("stored") > 0).alias("stored"),
-                (F.zeroifnull(F.sum("change")) > 0).alias("wanted"),
-            )
-        )
+        """The tickets as they are stored."""
+        return self._stored().drop("source_rows")
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing gives a stray month one small file and splits a busy one among many tasks.
-        writer = rows.select(*_COLUMNS).hint("rebalance", _MONTH).write.partitionBy(_MONTH)
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self._location, "overwrite")
-
-    def _report(self, differences: DataFrame) -> DataFrame:
-        present = self.read().select(_MONTH, F.lit(True).alias("present"))
-        added, removed = F.count_if("wanted"), F.count_if("stored")
-        return (
-            differences.unionByName(present, allowMissingColumns=True)
+    def _stored(self) -> DataFrame:
+        return self._spark.read.schema(_SCHEMA).parquet(self._location)
+
+    def _restore_lost_months(self, raw: DataFrame, changes: DataFrame) -> None:
+        """Load again the months that a run lost by stopping while it swapped their folders.
+
+        In a whole month, every raw row either backs a stored ticket or has been withdrawn.
+        """
+        stored = self._stored()
+        removed = _fates(changes, stored).filter("source_rows = 0")
+        balance = (
+            _by_month(with_timestamp(raw))
+            .selectExpr(_MONTH, "1 AS rows")
+            .union(stored.selectExpr(_MONTH, "-source_rows"))
+            .union(removed.selectExpr(_MONTH, "-withdrawn"))
             .groupBy(_MONTH)
-            .agg(
-                (F.count("present") - added + removed).alias("rows_before"),
-                added.alias("rows_added"),
-                removed.alias("rows_removed"),
-                F.count("present").alias("rows_after"),
-            )
+            .agg(F.sum("rows").alias("rows"))
         )
+        if lost := [row[_MONTH] for row in balance.filter("rows != 0").collect()]:
+            self._replace(lost, _as_issued(raw))
+
+    def _replace(self, months: list[str], tickets: DataFrame) -> None:
+        filled = self._write(tickets.filter(F.col(_MONTH).isin(months)), "dynamic")
+        # A dynamic overwrite leaves a month alone if it gets no rows for it.
+        nothing = tickets.drop(_MONTH).limit(0)
+        emptied = {f"{_MONTH}={month}": nothing for month in set(months) - set(filled)}
+        Sink(self._spark, self._location).overwrite_all(emptied)
+
+    def _write(self, tickets: DataFrame, overwrite_mode: str) -> list[str]:
+        """Write the tickets, and return the months that they fall in."""
+        written = Observation()
+        # Rebalancing gives a stray month one small file and splits a busy one among many tasks.
+        spread = tickets.hint("rebalance", _MONTH)
+        writer = spread.observe(written, F.collect_set(_MONTH).alias("months")).write
+        writer = writer.partitionBy(_MONTH).option("partitionOverwriteMode", overwrite_mode)
+        writer.mode("overwrite").parquet(self._location)
+        return written.get["months"]
+
+
+def _as_issued(raw: DataFrame) -> DataFrame:
+    return _by_month(clean(raw), "source_rows")
 
 
 def _by_month(tickets: DataFrame, *carried: str) -> DataFrame:
     month = dates.month_or_unknown(F.col("issued_at")).alias(_MONTH)
-    return tickets.select(
-        "plate_id", "street_name", "violation_code", iso_timestamp(), month, *carried
+    return tickets.select(iso_timestamp(), *_KEY[1:], *carried, month)
+
+
+def _fates(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each ticket that corrections touch: whether it `was_issued`, `is_stored` and `stands`."""
+    source_rows = F.zeroifnull(F.sum("source_rows"))
+    withdrawn, amended = F.sum("withdrawn"), F.sum("amended")
+    return (
+        changes.unionByName(with_keys(stored, changes, _KEY), allowMissingColumns=True)
+        .groupBy(*_KEY, _MONTH)
+        .agg(
+            source_rows.alias("source_rows"),
+            withdrawn.alias("withdrawn"),
+            (source_rows + withdrawn > 0).alias("was_issued"),
+            (F.count("source_rows") > 0).alias("is_stored"),
+            ((source_rows > withdrawn) | (amended > 0)).alias("stands"),
+        )
+    )
+
+
+def _report(touched: DataFrame, stored: DataFrame) -> DataFrame:
+    was_issued, stands = F.col("was_issued"), F.col("stands")
+    added, removed = F.count_if(stands & ~was_issued), F.count_if(was_issued & ~stands)
+    present = stored.select(_MONTH, F.lit(True).alias("present"))
+    return (
+        touched.unionByName(present, allowMissingColumns=True)
+        .groupBy(_MONTH)
+        .agg(
+            (F.count("present") - added + removed).alias("rows_before"),
+            added.alias("rows_added"),
+            removed.alias("rows_removed"),
+            F.count("present").alias("rows_after"),
+        )
     )

@@ -58,12 +58,12 @@ def _recount(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     plates = materialize(changes.select("plate_id").distinct(), "touched-plates")
     issued = with_timestamp(raw.join(plates, "plate_id", "left_semi"))
     rows = (
-        issued.select(*TICKET_KEY, F.lit(1).alias("issued"), F.lit(0).alias("change"))
-        .unionByName(changes.withColumn("issued", F.lit(0)))
+        issued.selectExpr(*TICKET_KEY, "1 AS before", "1 AS after")
+        .unionByName(changes.selectExpr(*TICKET_KEY, "0 AS before", "amended - withdrawn AS after"))
         .groupBy(*TICKET_KEY)
-        .agg(F.sum("issued").alias("issued"), F.sum("change").alias("change"))
+        .agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
     )
     return rows.groupBy("plate_id").agg(
-        F.count_if(F.col("issued") > 0).alias("count_before"),
-        F.count_if(F.col("issued") + F.col("change") > 0).alias("count_after"),
+        F.count_if(F.col("before") > 0).alias("count_before"),
+        F.count_if(F.col("after") > 0).alias("count_after"),
     )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.operators.joins import with_keys, without_keys
-from kerbstone.plans.tickets import TICKET_KEY, TICKET_KEY_SCHEMA, count_by, distinct, with_timestamp
+from kerbstone.plans.tickets import TICKET_KEY, TICKET_KEY_SCHEMA, count_by, distinct
+from kerbstone.scratch import materialize
 from kerbstone.sources.versioned import AppendTable, KeyedTable
 
 _COUNT_SCHEMA = "street_name string, count_before bigint, count_after bigint"
@@ -28,11 +29,9 @@ class StreetCounts:
 
     def add(self, raw: DataFrame) -> None:
         """Store and count the tickets in `raw` that are not yet known."""
-        stored = self._tickets.versions()
-        unseen = distinct(raw)
-        if stored:
-            known = self._on_days_of(raw, self._tickets.read(stored))
-            unseen = without_keys(unseen, known, TICKET_KEY)
+        stored = list(self._tickets.versions())
+        arrived = distinct(raw)
+        unseen = _unseen(arrived, self._tickets.read(stored)) if stored else arrived
         self._tickets.write(len(stored), unseen)
         for version in range(self._counts.next_version(), len(stored) + 1):
             self._count(version)
@@ -51,9 +50,15 @@ class StreetCounts:
         totals = [F.sum(column).alias(column) for column in ("count_before", "count_after")]
         self._counts.merge(version, added.unionByName(affected).groupBy("street_name").agg(*totals))
 
-    @staticmethod
-    def _on_days_of(raw: DataFrame, known: DataFrame) -> DataFrame:
-        # Only these can match, so no others are shuffled. The calendar bounds the broadcast.
-        day = F.col("issued_at").cast("date").alias("day")
-        days = F.broadcast(with_timestamp(raw).select(day).distinct())
-        return with_keys(known.select("*", day), days, ["day"])
+
+def _unseen(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The `arrived` tickets that are not among the far more that are `known`.
+
+    An anti join could only broadcast `known`, so the matches are looked for first. Few arrivals are
+    then broadcast by their stored size; many cost a shuffle of the known tickets of their days.
+    """
+    day = F.col("issued_at").cast("date").alias("day")
+    arrived = materialize(arrived, "arrived-tickets")
+    # The calendar bounds this broadcast.
+    same_day = with_keys(known.select("*", day), F.broadcast(arrived.select(day).distinct()), ["day"])
+    return without_keys(arrived, with_keys(same_day, arrived, TICKET_KEY), TICKET_KEY)

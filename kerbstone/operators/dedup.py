@@ -1,12 +1,13 @@
 """One row per key, with a repeatable choice of survivor.
 
 `dropDuplicates` keeps whichever row it meets first, so its other columns change from run to run.
-Both operators here are plain aggregates: copies collapse inside each input partition before the
-shuffle, however many there are, and nulls in the key compare equal.
+In all operators here, copies collapse inside each input partition before the shuffle, however many
+there are, and nulls in the key compare equal.
 """
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +39,19 @@ def keep_first_sorted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.min(others).alias("survivor"), F.count("*").alias("source_rows"))
         .select(*keys, "survivor.*", "source_rows")
     )
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each different row of a stream once, in the batch in which it first arrives.
+
+    Unlike `distinct` on a table, `dropDuplicates` on a stream shuffles every copy of a row to the
+    one task that holds its state, so the copies within each Arrow batch are dropped beforehand.
+    """
+
+    # Nested, so that it is sent to executors whole and they need not import this package.
+    def collapse(batches):
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(collapse, stream.schema).dropDuplicates()

@@ -1,10 +1,22 @@
-"""Semi and anti joins in which a null key matches a null key, as it does in grouping."""
+"""Lookups, and semi and anti joins in which a null key matches a null key, as in grouping."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 100_000
+
+
+def with_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Add the columns of a `lookup` of short rows, null for a key that it lacks.
+
+    It is broadcast if it has at most MAX_BROADCAST_ROWS, whatever the planner makes of its size,
+    so that `rows` stay where they are. A longer one is left to an adaptive shuffle join.
+    """
+    is_short = lookup.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    return rows.join(F.broadcast(lookup) if is_short else lookup, key, "left")
+
 
 def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in `others`."""

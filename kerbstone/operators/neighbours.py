@@ -8,9 +8,13 @@ the number of pairs, however many texts share a block.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbstone.scratch import materialize
+
+_CUT, _REST = "_cut", "_rest"
+
 
 def one_edit_pairs(
     items: DataFrame, text: str, block: Sequence[str] = (), spanning: bool = False
@@ -19,41 +23,45 @@ def one_edit_pairs(
 
     `a` has the lower text. With `spanning`, texts that differ in the same position are paired only
     with the lowest of them: fewer pairs that connect the same texts. `items` must be distinct in
-    block and text, without nulls there, and stored, since it is read several times.
+    block and text, without nulls there.
     """
-    item = F.struct(text, *(column for column in items.columns if column != text)).alias("item")
-    word, position = F.col(text), F.col("_position")
-    cut = F.overlay(word, F.lit(""), position, 1)
-    positions = items.filter(F.length(word) > 0).withColumn(
-        "_position", F.explode(F.sequence(F.lit(1), F.length(word)))
-    )
+    word, cut, x, y = F.col(text), F.col(_CUT), F.col("x"), F.col("y")
+    item = F.struct(text, *(column for column in items.columns if column != text))
+    variants = _shared_variants(items, word, block)
+    whole, shortened = variants.filter(cut == 0), variants.filter(cut > 0)
+
+    def matches(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        pairs = left.select(*keys, item.alias("x")).join(right.select(*keys, item.alias("y")), keys)
+        return pairs.select(x, y)
 
-    # Cutting any character of a doubled letter gives the same text, so only the last is cut.
-    one = F.lit(1)
-    ends_repeat = word.substr(position, one) != word.substr(position + 1, one)
-    shortened = positions.filter(ends_repeat).select(F.xxhash64(*block, cut).alias("probe"), item)
-    inserted = _matches(shortened, items.select(F.xxhash64(*block, word).alias("probe"), item))
+    # Cutting any character of a doubled letter gives the same text, so only the last one counts.
+    ends_repeat = F.substring(word, cut, 1) != F.substring(word, cut + 1, 1)
+    inserted = matches(shortened.filter(ends_repeat), whole, [*block, _REST])
 
-    masked = positions.select(F.xxhash64(*block, position, cut).alias("probe"), item)
+    same_gap = [*block, _REST, _CUT]
     if spanning:
-        lowest = F.min("item").over(Window.partitionBy("probe"))
-        replaced = masked.select(lowest.alias("x"), F.col("item").alias("y"))
+        lowest = F.min(item).over(Window.partitionBy(*same_gap))
+        replaced = shortened.select(lowest.alias("x"), item.alias("y"))
     else:
-        replaced = _matches(masked, masked)
-
-    x, y = F.col("x"), F.col("y")
-    # Probes are hashes, to keep the shuffle narrow, so each match is confirmed on the texts.
-    confirmed = F.levenshtein(x[text], y[text], 1) == 1
-    for column in block:
-        confirmed &= x[column] == y[column]
-    return (
-        inserted.unionByName(replaced.filter(x[text] < y[text]))
-        .filter(confirmed)
-        .select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    )
+        replaced = matches(shortened, shortened, same_gap)
+    pairs = inserted.unionByName(replaced.filter(x[text] < y[text]))
+    return pairs.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
+
 
+def _shared_variants(items: DataFrame, word: Column, block: Sequence[str]) -> DataFrame:
+    """Each text with each position cut (0 for none), if another text can leave the same rest.
 
-def _matches(left: DataFrame, right: DataFrame) -> DataFrame:
-    # The planner sizes an exploded table like its source and could wrongly broadcast it.
-    pairs = left.toDF("probe", "x").join(right.toDF("probe", "y").hint("merge"), "probe")
-    return pairs.select("x", "y")
+    Few can, so this one shuffle leaves little for the joins. It goes by a hash, which sorts fast;
+    a collision only lets through a row that then finds no match.
+    """
+    cut = F.col(_CUT)
+    rest = F.when(cut > 0, F.overlay(word, F.lit(""), cut, 1)).otherwise(word)
+    alike = Window.partitionBy("_hash")
+    shared = (
+        items.withColumn(_CUT, F.explode(F.sequence(F.lit(0), F.length(word))))
+        .withColumn("_hash", F.xxhash64(*block, rest))
+        .withColumn("_shared", F.min(word).over(alike) < F.max(word).over(alike))
+        .filter("_shared")
+        .select(*items.columns, cut, rest.alias(_REST))
+    )
+    return materialize(shared, "variants")

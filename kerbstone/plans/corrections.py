@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbstone.operators.ranking import top_per_group
 from kerbstone.plans.tickets import TICKET_KEY, with_timestamp
+from kerbstone.scratch import materialize
 
 # Of a ticket's corrections, the one that is greatest in these columns stands.
 PRECEDENCE = ("corrected_at", "correction_id")
@@ -17,19 +18,23 @@ def standing(corrections: DataFrame) -> DataFrame:
 
 
 def row_changes(raw: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Each ticket key that any correction touches, with the `change` in its number of raw rows.
+    """Each ticket key that a correction touches, with the rows that it loses and gains.
 
-    A ticket exists after the corrections if its raw rows plus its change are more than none. Keys
-    of superseded amendments are listed too, as an earlier run may have applied them.
+    `withdrawn` counts its raw rows that were voided or replaced, and `amended` the standing
+    amendments that give it. Keys of superseded amendments are listed too, as an earlier run may
+    have applied them.
     """
-
-    def counted(rows: DataFrame, change: int) -> DataFrame:
-        return rows.select(*raw.columns, F.lit(change).alias("change"))
-
-    withdrawn = raw.join(corrections, "summons_number", "left_semi")
-    rows = (
-        counted(withdrawn, -1)
-        .unionByName(counted(standing(corrections).filter("NOT voided"), +1))
-        .unionByName(counted(corrections.filter("NOT voided"), 0))
+    keyed = with_timestamp(corrections).select("summons_number", *PRECEDENCE, "voided", *TICKET_KEY)
+    # Stored, so that the join is broadcast if they are few and split on a hot number if not.
+    latest = materialize(standing(keyed), "standing-corrections")
+
+    def counted(rows: DataFrame, withdrawn: int = 0, amended: int = 0) -> DataFrame:
+        return rows.selectExpr(*TICKET_KEY, f"{withdrawn} AS withdrawn", f"{amended} AS amended")
+
+    return (
+        counted(with_timestamp(raw.join(latest, "summons_number", "left_semi")), withdrawn=1)
+        .unionByName(counted(latest.filter("NOT voided"), amended=1))
+        .unionByName(counted(keyed.filter("NOT voided")))
+        .groupBy(*TICKET_KEY)
+        .agg(F.sum("withdrawn").alias("withdrawn"), F.sum("amended").alias("amended"))
     )
-    return with_timestamp(rows).groupBy(*TICKET_KEY).agg(F.sum("change").alias("change"))

@@ -110,7 +110,7 @@ def _typos(sightings: DataFrame, typo_rate: float) -> DataFrame:
     )
     # Numbers must agree: 41 ST is never a slip for 42 ST.
     names = names.withColumn("digits", F.regexp_replace("name", "[^0-9]", ""))
-    pairs = one_edit_pairs(materialize(names, "street-names"), "name", ["digits"])
+    pairs = one_edit_pairs(names, "name", ["digits"])
 
     slip, street = F.col("slip"), F.col("street")
     rare = slip["tickets"] <= 1 + street["tickets"] * typo_rate

@@ -25,8 +25,7 @@ def vehicles(tickets: DataFrame) -> DataFrame:
 
 def typo_candidates(tickets: DataFrame) -> DataFrame:
     """Pairs of vehicles of the same state and make whose plates are one character apart."""
-    stored = materialize(vehicles(tickets), "vehicles")
-    return one_edit_pairs(stored, "plate_id", _MUST_AGREE).select(
+    return one_edit_pairs(vehicles(tickets), "plate_id", _MUST_AGREE).select(
         "a.registration_state",
         "a.vehicle_make",
         F.col("a.plate_id").alias("plate_a"),

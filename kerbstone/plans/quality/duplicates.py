@@ -42,12 +42,12 @@ def rows_dropped(tickets: DataFrame) -> DataFrame:
 def conflicts(raw: DataFrame) -> DataFrame:
     """Tickets whose copies disagree in a reported column, with the number of values of each."""
     rows = prepare(raw)
-    # Six distinct counts would shuffle every row six times, and few tickets need them. A first
-    # pass finds those whose lowest and highest version differ.
+    # Six distinct counts would shuffle every row six times, and few tickets need them. A first,
+    # narrow pass finds those that were keyed in under more than one summons number.
     ticket = F.xxhash64(*TICKET_KEY).alias("ticket")
-    version = F.struct(*_REPORTED)
-    suspects = rows.groupBy(ticket).agg((F.min(version) != F.max(version)).alias("differs"))
-    suspects = materialize(suspects.filter("differs").select("ticket"), "conflicts")
+    rekeyed = (F.min("summons_number") < F.max("summons_number")).alias("rekeyed")
+    suspects = rows.groupBy(ticket).agg(rekeyed).filter("rekeyed").select("ticket")
+    suspects = materialize(suspects, "rekeyed-tickets")
 
     # Inside a struct, a null counts as a value.
     variety = [F.count_distinct(F.struct(column)).alias(name) for column, name in _REPORTED.items()]

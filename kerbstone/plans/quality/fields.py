@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbstone.functions import clock, codes, csv_lines, dates
 from kerbstone.functions.evaluation import evaluated_once
 from kerbstone.operators.counting import most_frequent, one_row_each
+from kerbstone.operators.joins import with_lookup
 from kerbstone.sources.tables import TICKET_TEXT_COLUMNS
 
 
@@ -88,7 +89,7 @@ def with_failed_checks(raw: DataFrame, agencies: DataFrame) -> DataFrame:
     reasons = F.concat_ws(",", *(F.when(failed, name) for name, failed in checks.items()))
     reason_count = F.when(F.col("reasons") == "", 0).otherwise(F.size(F.split("reasons", ",")))
     return (
-        raw.join(agencies, "issuing_agency", "left")
+        with_lookup(raw, agencies, "issuing_agency")
         .select(*raw.columns, evaluated_once(reasons).alias("reasons"))
         .withColumn("reason_count", reason_count)
     )

@@ -7,6 +7,7 @@ exactly, and nulls are equal.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,23 +39,14 @@ def with_timestamp(raw: DataFrame, missing_day: date | None = None) -> DataFrame
     bad date, unless a stand-in `missing_day` is given to keep such tickets apart by their clocks.
     """
     day = F.col("issue_day") if missing_day is None else F.coalesce("issue_day", F.lit(missing_day))
-    clock_text = F.col("violation_time")
-    return raw.withColumn("issue_day", dates.parse_day(F.col("issue_date"))).withColumns(
-        {
-            "clock_readable": clock.is_readable(clock_text),
-            "issued_at": evaluated_once(dates.at_minute(day, clock.minute_of_day(clock_text))),
-        }
-    )
+    moment = dates.at_minute(day, _readings(raw.sparkSession)["minute_of_day"])
+    dated = _with_readings(raw, "issue_day", "clock_readable")
+    return dated.withColumn("issued_at", evaluated_once(moment))
 
 
 def prepare(raw: DataFrame, missing_day: date | None = None) -> DataFrame:
     """Add the timestamp columns and the report buckets `hour_24` and `county_normalized`."""
-    return with_timestamp(raw, missing_day).withColumns(
-        {
-            "hour_24": clock.strict_hour(F.col("violation_time")),
-            "county_normalized": codes.normalize_county(F.col("violation_county")),
-        }
-    )
+    return _with_readings(with_timestamp(raw, missing_day), "hour_24", "county_normalized")
 
 
 def distinct(raw: DataFrame) -> DataFrame:
@@ -68,7 +60,11 @@ def clean(raw: DataFrame, missing_day: date | None = None) -> DataFrame:
     Copies of a ticket may disagree outside the key, so filters on other columns belong after
     this step. Columns that a report does not use are neither read nor shuffled.
     """
-    return dedup.keep_lowest(prepare(raw, missing_day), TICKET_KEY, "summons_number")
+    # Spark hashes an aggregate of numbers but sorts one of text, so the county goes as a number.
+    county, names = "county_normalized", F.lit([*codes.COUNTIES, codes.OTHER_COUNTY])
+    rows = prepare(raw, missing_day).withColumn(county, F.array_position(names, F.col(county)))
+    survivors = dedup.keep_lowest(rows, TICKET_KEY, "summons_number")
+    return survivors.withColumn(county, F.element_at(names, F.col(county).cast("int")))
 
 
 def clean_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -112,3 +108,20 @@ def count_by(tickets: DataFrame, *keys: Column | str) -> DataFrame:
 def iso_timestamp() -> Column:
     """`issued_at` as the text column that published tables carry."""
     return dates.iso_text(F.col("issued_at")).alias("violation_iso_timestamp")
+
+
+def _with_readings(raw: DataFrame, *names: str) -> DataFrame:
+    return raw.withColumns({name: _readings(raw.sparkSession)[name] for name in names})
+
+
+@lru_cache(maxsize=1)
+def _readings(spark: SparkSession) -> dict[str, Column]:
+    """What the raw fields mean. Kept per session, as building these takes half a second."""
+    clock_text = F.col("violation_time")
+    return {
+        "issue_day": dates.parse_day(F.col("issue_date")),
+        "clock_readable": clock.is_readable(clock_text),
+        "minute_of_day": clock.minute_of_day(clock_text),
+        "hour_24": clock.strict_hour(clock_text),
+        "county_normalized": codes.normalize_county(F.col("violation_county")),
+    }

@@ -4,6 +4,7 @@ Everything here works on `(file_name, line_text)` rows, so the same parsing serv
 a folder of files and a stream of files.
 """
 
+import csv
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,7 +53,7 @@ def records(lines: DataFrame, layout: Sequence[str] = TICKET_COLUMNS) -> DataFra
     fields, and columns that the line or the layout lacks, are null.
     """
     positions = {
-        column: layout.index(column) if column in layout else None for column in RECORD_SCHEMA.names
+        column: layout.index(column) if column in layout else -1 for column in RECORD_SCHEMA.names
     }
     return _fields(lines.filter(line_kind() == RECORD), positions)
 
@@ -69,11 +70,11 @@ def header_layout(lines: DataFrame) -> Sequence[str]:
     The heading 'Plate ID' names the column `plate_id`. As in Spark's CSV reader, one header speaks
     for all files. Exports that start without a header have the standard layout.
     """
-    headings = F.when(line_kind() == HEADER, csv_lines.split_fields(F.col("line_text")))
-    first = lines.select(headings.alias("headings")).first()
-    if first is None or first.headings is None:
+    first = lines.select("line_text", line_kind().alias("kind")).first()
+    if first is None or first.kind != HEADER:
         return TICKET_COLUMNS
-    return [heading.strip().lower().replace(" ", "_") for heading in first.headings]
+    headings = next(csv.reader([first.line_text]))
+    return [heading.strip().lower().replace(" ", "_") for heading in headings]
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
@@ -82,13 +83,13 @@ def _as_lines(text: DataFrame) -> DataFrame:
     return text.select(F.col("_metadata.file_name").alias("file_name"), line.alias("line_text"))
 
 
-def _fields(lines: DataFrame, positions: Mapping[str, int | None]) -> DataFrame:
+def _fields(lines: DataFrame, positions: Mapping[str, int]) -> DataFrame:
     split = lines.select(evaluated_once(csv_lines.split_fields(F.col("line_text"))).alias("fields"))
-    return split.selectExpr(
+    written = split.selectExpr(
         *(
-            f"CAST(NULL AS STRING) AS {column}"
-            if position is None
-            else f"nullif(get(fields, {position}), '') AS {column}"
+            f"""nullif(nullif(get(fields, {position}), ''), '""') AS {column}"""
             for column, position in positions.items()
         )
     )
+    # Unquoting the whole array would take a lambda, for which Spark generates no code.
+    return written.withColumns({column: csv_lines.unquote(column) for column in positions})

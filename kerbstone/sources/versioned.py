@@ -5,7 +5,8 @@ complete. Earlier folders are never touched, so a write costs what it changes, r
 versions, and a stopped write is simply made again. One writer at a time is assumed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,13 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
 
-    def versions(self) -> list[int]:
-        """The completely written versions, in ascending order."""
+    def versions(self, after: int = -1, before: float = inf) -> Iterator[int]:
+        """The completely written versions between two numbers, newest first."""
         names = files.child_names(self.spark, self.path)
         numbers = [int(name.partition("=")[2]) for name in names if name.startswith(f"{_VERSION}=")]
-        return sorted(n for n in numbers if files.is_complete(self.spark, self._folder(n)))
+        for number in sorted(numbers, reverse=True):
+            if after < number < before and files.is_complete(self.spark, self._folder(number)):
+                yield number
 
     def write(self, version: int, rows: DataFrame) -> None:
         """Write a version, replacing an earlier attempt at it."""
@@ -72,20 +75,17 @@ class KeyedTable:
 
     def next_version(self) -> int:
         """The number after the latest complete version; 0 for a table that has none."""
-        return max(self._snapshots.versions() + self._changes.versions(), default=-1) + 1
+        return 1 + max(next(part.versions(), -1) for part in (self._snapshots, self._changes))
 
-    def read(self, before: float = float("inf")) -> DataFrame:
+    def read(self, before: float = inf) -> DataFrame:
         """The current rows, or the rows as they were before the given version."""
-        snapshot = [version for version in self._snapshots.versions() if version < before][-1:]
-        since = snapshot[0] if snapshot else -1
-        later = [version for version in self._changes.versions() if since < version < before]
-        rows = self._snapshots.read(snapshot)
-        if not later:
-            return rows
-        changes = self._changes.read_numbered(later)
-        if len(later) > 1:
-            changes = top_per_group(changes, self.keys, [F.desc(_VERSION)], 1).drop("place")
-        return self._overlay(rows, changes.drop(_VERSION))
+        return self._overlay(next(self._snapshots.versions(before=before), -1), before)
+
+    def upserted_in(self, version: int) -> DataFrame:
+        """The rows that one version inserted or replaced."""
+        if version == 0:
+            return self._snapshots.read([0])
+        return self._changes.read([version]).filter(~F.col(_DELETED)).drop(_DELETED)
 
     def merge(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Insert or replace `upserts` and remove the keys in `deletes`, all or nothing.
@@ -94,15 +94,25 @@ class KeyedTable:
         """
         if version < self.next_version() - 1:
             raise ValueError(f"version {version} is older than the table's latest")
+        if version == 0:
+            self._snapshots.write(0, upserts)
+            return
         changes = upserts.withColumn(_DELETED, F.lit(False))
         if deletes is not None:
             tombstones = deletes.select(*self.keys, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
+        self._changes.write(version, changes)
         if version % self.snapshot_every == 0:
-            self._snapshots.write(version, self._overlay(self.read(before=version), changes))
-        else:
-            self._changes.write(version, changes)
+            previous = next(self._snapshots.versions(before=version), -1)
+            self._snapshots.write(version, self._overlay(previous, before=version + 1))
 
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        live = changes.filter(~F.col(_DELETED)).drop(_DELETED)
-        return without_keys(rows, changes, self.keys).unionByName(live, allowMissingColumns=True)
+    def _overlay(self, snapshot: int, before: float) -> DataFrame:
+        rows = self._snapshots.read([snapshot] if snapshot >= 0 else [])
+        later = list(self._changes.versions(after=snapshot, before=before))
+        if not later:
+            return rows
+        changes = self._changes.read_numbered(later)
+        if len(later) > 1:
+            changes = top_per_group(changes, self.keys, [F.desc(_VERSION)], 1)
+        live = changes.filter(~F.col(_DELETED)).select(rows.columns)
+        return without_keys(rows, self._changes.read(later), self.keys).unionByName(live)

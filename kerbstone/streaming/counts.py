@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbstone.functions import dates
+from kerbstone.operators.dedup import first_sightings
 from kerbstone.plans.agencies import strength
 from kerbstone.plans.tickets import TICKET_KEY, count_by, with_known, with_real_time, with_timestamp
 from kerbstone.plans.timeline.listings import time_table
@@ -27,7 +28,7 @@ class TimeTable(LiveTable):
         return self.spark.read.schema(self.schema).parquet(f"{self.location}/table")
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        tickets = with_timestamp(source).select(*TICKET_KEY).dropDuplicates()
+        tickets = first_sightings(with_timestamp(source).select(*TICKET_KEY))
         writer = time_table(tickets).writeStream.format("parquet")
         return writer.option("path", f"{self.location}/table")
 
@@ -39,7 +40,7 @@ class MonthlyCounts(UpsertedTable):
     keys = ("year", "month")
 
     def _updates(self, source: DataFrame) -> DataFrame:
-        tickets = with_timestamp(source).select(*TICKET_KEY).dropDuplicates()
+        tickets = first_sightings(with_timestamp(source).select(*TICKET_KEY))
         year, month = F.year("issued_at").alias("year"), F.month("issued_at").alias("month")
         return tickets.groupBy(year, month).count()
 
@@ -56,7 +57,7 @@ class AgencyDailyCounts(UpsertedTable):
 
     def _updates(self, source: DataFrame) -> DataFrame:
         tickets = with_timestamp(source).select(*self.keys, *TICKET_KEY)
-        counts = count_by(strength.attributed(tickets).dropDuplicates(), *self.keys)
+        counts = count_by(first_sightings(strength.attributed(tickets)), *self.keys)
         return strength.with_agency_name(counts, self._agencies)
 
 
@@ -72,7 +73,7 @@ class StreetSurges(UpsertedTable):
 
     def _updates(self, source: DataFrame) -> DataFrame:
         located = with_known(with_real_time(with_timestamp(source)), "street_name")
-        tickets = located.select(*TICKET_KEY).dropDuplicates()
+        tickets = first_sightings(located.select(*TICKET_KEY))
         counts = count_by(tickets, "street_name", F.window("issued_at", "1 hour", "15 minutes"))
         # Counts only grow, so a surge never has to be taken back.
         surges = counts.filter(F.col("ticket_count") >= self._min_tickets)
@@ -98,7 +99,7 @@ class ArrivalLag(UpsertedTable):
         )
         lag, none, allowed = F.col("lag"), F.lit(timedelta(0)), F.lit(timedelta(hours=24))
         return (
-            deliveries.dropDuplicates(["feed_id"])
+            first_sightings(deliveries)
             .groupBy(*self.keys)
             .agg(
                 F.count("*").alias("deliveries"),

@@ -73,12 +73,8 @@ class UpsertedTable(LiveTable):
         self._table.merge(batch, updates)
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
-        def store_batch(updates: DataFrame, batch: int) -> None:
-            with cached(updates):
-                self._store(updates, batch)
-
         stream = self._updates(source).writeStream
-        return stream.outputMode(self.output_mode).foreachBatch(store_batch)
+        return stream.outputMode(self.output_mode).foreachBatch(self._store)
 
 
 @contextmanager

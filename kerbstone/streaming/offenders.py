@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbstone.operators.dedup import first_sightings
 from kerbstone.operators.ranking import top_per_group
 from kerbstone.plans.offenders.repeat import REPEAT_THRESHOLD
 from kerbstone.plans.tickets import TICKET_KEY, with_timestamp, with_usable_plate
-from kerbstone.streaming.live_table import UpsertedTable
+from kerbstone.streaming.live_table import UpsertedTable, cached
 
 _ARRIVAL = ("received_at", "issued_at", "street_name", "violation_code")
 
@@ -38,25 +39,33 @@ class RepeatOffenders(UpsertedTable):
     def _updates(self, source: DataFrame) -> DataFrame:
         """Every delivery, and one more row without `received_at` for each ticket that is new."""
         deliveries = with_usable_plate(with_timestamp(source)).select(*TICKET_KEY, "received_at")
-        new_tickets = deliveries.select(*TICKET_KEY).dropDuplicates()
+        new_tickets = first_sightings(deliveries.select(*TICKET_KEY))
         return deliveries.unionByName(new_tickets, allowMissingColumns=True)
 
     def _store(self, updates: DataFrame, batch: int) -> None:
-        is_new_ticket = F.col("received_at").isNull()
-        added = updates.groupBy("plate_id").agg(F.count_if(is_new_ticket).alias("added"))
-        plates = added.join(self._table.read(before=batch), "plate_id", "left")
-        counts = plates.select(
-            "plate_id", (F.zeroifnull("violation_count") + F.col("added")).alias("violation_count")
-        )
-        arrivals = (
-            updates.filter(~is_new_ticket)
-            .unionByName(plates.select("plate_id", F.inline("earliest")))
-            .groupBy(*TICKET_KEY)
-            .agg(F.min("received_at").alias("received_at"))
-        )
-        earliest = (
-            top_per_group(arrivals, ["plate_id"], _ARRIVAL, self._threshold)
-            .groupBy("plate_id")
-            .agg(F.sort_array(F.collect_list(F.struct(*_ARRIVAL))).alias("earliest"))
-        )
-        self._table.merge(batch, counts.join(earliest, "plate_id"))
+        arrival = F.min("received_at").alias("received_at")
+        is_new = F.count_if(F.col("received_at").isNull()).alias("violation_count")
+        with cached(updates.groupBy(*TICKET_KEY).agg(arrival, is_new)) as tickets:
+            plates = tickets.select("plate_id").distinct()
+            stored = self._table.read(before=batch).join(plates, "plate_id", "left_semi")
+            arrivals = (
+                stored.select("plate_id", F.inline("earliest"))
+                .unionByName(self._earliest(tickets))
+                .groupBy(*TICKET_KEY)
+                .agg(arrival)
+            )
+            counts = stored.drop("earliest").union(tickets.select("plate_id", "violation_count"))
+            listed = F.when(F.col("received_at").isNotNull(), F.struct(*_ARRIVAL))
+            merged = (
+                counts.unionByName(self._earliest(arrivals), allowMissingColumns=True)
+                .groupBy("plate_id")
+                .agg(
+                    F.sum("violation_count").alias("violation_count"),
+                    F.sort_array(F.collect_list(listed)).alias("earliest"),
+                )
+            )
+            self._table.merge(batch, merged)
+
+    def _earliest(self, tickets: DataFrame) -> DataFrame:
+        leading = top_per_group(tickets, ["plate_id"], _ARRIVAL, self._threshold)
+        return leading.select("plate_id", *_ARRIVAL)

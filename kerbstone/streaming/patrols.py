@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions import codes, dates
+from kerbstone.operators.dedup import first_sightings
 from kerbstone.operators.sequences import with_run_start
 from kerbstone.plans.tickets import TICKET_KEY, with_real_time, with_timestamp
 from kerbstone.sources.versioned import KeyedTable
@@ -48,7 +49,7 @@ class PatrolRounds(UpsertedTable):
         signed = source.filter(codes.is_known_issuer(F.col(_ISSUER)))
         tickets = with_real_time(with_timestamp(signed)).select(_ISSUER, *TICKET_KEY)
         return (
-            tickets.dropDuplicates()
+            first_sightings(tickets)
             .withColumn("slot", dates.time_slot(F.col("issued_at"), self._pause_minutes))
             .groupBy(*_STOP_KEYS)
             .agg(
@@ -60,9 +61,13 @@ class PatrolRounds(UpsertedTable):
 
     def _store(self, updates: DataFrame, batch: int) -> None:
         self._stops.merge(batch, updates)
+        changed = self._stops.upserted_in(batch)
+        if batch == 0:
+            self._table.merge(batch, self._rounds(changed))
+            return
         pause = F.lit(self._pause)
         reach = (
-            updates.groupBy(_ISSUER, F.col("first").cast("date"))
+            changed.groupBy(_ISSUER, F.col("first").cast("date"))
             .agg((F.min("first") - pause).alias("since"), (F.max("last") + pause).alias("until"))
             .select(_ISSUER, "since", "until")
         )

@@ -1,6 +1,8 @@
 """Results as plain rows, and their comparison with the SQL statements."""
 
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -14,6 +16,13 @@ def rows(frame, *columns):
     return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))
 
 
+def physical_plan(frame):
+    """The plan that Spark would run, as text."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir, sql):
     """The result of a DuckDB statement over a data folder, as an Arrow table."""
     with duckdb.connect(config={"threads": 2}) as connection:

@@ -3,6 +3,7 @@
 import csv
 import io
 import re
+from collections import defaultdict
 from datetime import date, datetime
 from itertools import product
 
@@ -151,6 +152,18 @@ def test_only_null_and_the_exact_placeholder_are_unusable_plates(spark):
     assert_examples(spark, codes.is_usable_plate, examples)
 
 
+def split_lines(spark, lines):
+    """The unquoted fields of each line, or None for a badly quoted one."""
+    line = F.col("line")
+    written = F.when(~csv_lines.is_badly_quoted(line), csv_lines.split_fields(line))
+    frame = spark.createDataFrame(list(enumerate(lines)), "number int, line string")
+    fields = frame.select("number", F.posexplode(written).alias("position", "field"))
+    found = defaultdict(list)
+    for number, _, text in sorted(fields.withColumn("field", csv_lines.unquote("field")).collect()):
+        found[number].append(text)
+    return {text: found.get(number) for number, text in enumerate(lines)}
+
+
 def strictly_parsed(line):
     try:
         return next(csv.reader(io.StringIO(line), strict=True))
@@ -160,11 +173,7 @@ def strictly_parsed(line):
 
 def test_every_short_line_is_split_as_the_standard_library_splits_it(spark):
     lines = ["".join(text) for size in range(1, 7) for text in product('a," \\', repeat=size)]
-
-    def split(line):
-        return F.when(~csv_lines.is_badly_quoted(line), csv_lines.split_fields(line))
-
-    assert_examples(spark, split, {line: strictly_parsed(line) for line in lines})
+    assert split_lines(spark, lines) == {line: strictly_parsed(line) for line in lines}
 
 
 def test_long_lines_and_control_characters_are_split_whole(spark):
@@ -173,8 +182,7 @@ def test_long_lines_and_control_characters_are_split_whole(spark):
         f'1,"{note}",\0,\uffff,#': ["1", note.replace('""', '"'), "\0", "\uffff", "#"],
         '"a",' * 50_000: ["a"] * 50_000 + [""],
     }
-    assert_examples(spark, csv_lines.split_fields, examples)
-    assert not any(evaluate(spark, csv_lines.is_badly_quoted, examples).values())
+    assert split_lines(spark, examples) == examples
 
 
 def test_canonical_streets_are_a_fixed_point(spark):

@@ -77,7 +77,8 @@ def test_only_changed_months_are_rewritten(spark, tmp_path):
     table = MonthlyTimeTable(spark, str(tmp_path))
     table.load(raw)
     before = files()
-    assert set(rows(table.correct(raw, corrections))) == {
+    report = rows(table.correct(raw, corrections))
+    assert set(report) == {
         ("2024-01", 1, 0, 0, 1),
         ("2024-02", 1, 0, 1, 0),
         ("2024-03", 1, 0, 0, 1),
@@ -87,7 +88,7 @@ def test_only_changed_months_are_rewritten(spark, tmp_path):
     after = files()
     rewritten = {path.parent.name for path in before ^ after}
     assert rewritten == {"ticket_month=2024-02", "ticket_month=unknown"}
-    table.correct(raw, corrections)
+    assert rows(table.correct(raw, corrections)) == report
     assert files() == after
 
 

@@ -13,7 +13,7 @@ from kerbstone.operators.cooccurrence import shared_groups
 from kerbstone.operators.counting import aggregate_by_each, most_frequent
 from kerbstone.operators.neighbours import one_edit_pairs
 from kerbstone.operators.pagerank import page_rank
-from tests.support.compare import rows
+from tests.support.compare import physical_plan, rows
 
 
 @pytest.fixture
@@ -57,6 +57,14 @@ def test_null_keys_match_in_semi_and_anti_joins(spark):
     assert rows(joins.without_keys(left, right, ["k"])) == Counter([("b",)])
 
 
+@pytest.mark.parametrize("size", [joins.MAX_BROADCAST_ROWS, joins.MAX_BROADCAST_ROWS + 1])
+def test_a_lookup_is_broadcast_only_up_to_its_bound(spark, size):
+    lookup = spark.range(size).withColumn("doubled", F.col("id") * 2)
+    joined = joins.with_lookup(spark.range(-1, 2), lookup, "id")
+    assert ("BroadcastHashJoin" in physical_plan(joined)) == (size <= joins.MAX_BROADCAST_ROWS)
+    assert rows(joined) == Counter([(-1, None), (0, 0), (1, 2)])
+
+
 def test_a_null_value_stays_in_its_own_grouping(spark):
     frame = spark.createDataFrame([(None, 1), (None, None), ("x", 1)], "a string, b int")
     counts = aggregate_by_each(frame, {"by_a": ["a"], "by_b": ["b"]}, "by", F.count("*").alias("n"))
