@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbstone import catalog
 from kerbstone.jobs import ingest, reports
 from kerbstone.plans.offenders.repeat import REPEAT_THRESHOLD
-from kerbstone.session import local_session, open_session
+from kerbstone.plans.tickets import PREPARED_SETTING
+from kerbstone.session import local_session, open_session, size_shuffles
 from kerbstone.sources import csv_exports, search, tables
 from kerbstone.sources.agency_list import city_agencies
 from kerbstone.sources.sinks import Sink
@@ -36,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("kerbstone").setLevel(logging.INFO)
-    settings = dict(args.conf)
+    settings = {PREPARED_SETTING: str(args.prepared), **dict(args.conf)}
     with local_session(args.local, settings) if args.local else open_session(settings) as spark:
         args.command(spark, args)
 
@@ -51,6 +52,7 @@ def print_queries() -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Run one report job or all four, replacing their tables."""
+    size_shuffles(spark, args.exports or args.data)
     if args.exports:
         lines = csv_exports.read_lines(spark, args.exports)
         raw = csv_exports.records(lines, csv_exports.header_layout(lines))
@@ -80,6 +82,7 @@ def inspect(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a query over a data folder, and show or store its result."""
+    size_shuffles(spark, args.data)
     chosen = catalog.QUERIES[args.name]
     if catalog.keeps_tables(chosen):
         chosen(spark, args.data, output=args.output).show(args.preview, truncate=False)
@@ -106,6 +109,7 @@ def parse(argv: Sequence[str] | None = None) -> Namespace:
     parser = ArgumentParser(prog="kerbstone", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     _add_pairs(parser, "--conf", "a Spark setting")
+    parser.set_defaults(prepared=False)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help=print_queries.__doc__).set_defaults(command=None)
 
@@ -137,6 +141,7 @@ def parse(argv: Sequence[str] | None = None) -> Namespace:
     sub = add(query)
     sub.add_argument("name", choices=catalog.QUERIES, metavar="NAME", help="see `kerbstone list`")
     sub.add_argument("--data", required=True, metavar="FOLDER", help="a folder of Parquet tables")
+    sub.add_argument("--prepared", action="store_true", help="read the folder's clean_tickets")
     _add_output(sub, required=False)
     _add_number(sub, "--preview", 20, "rows to show")
 

@@ -13,6 +13,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or under the paths that match; 0 if there are none."""
+    file_system, path = _resolve(spark, pattern)
+    matches = file_system.globStatus(path) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to this folder ran to its end."""
     file_system, marker = _resolve(spark, f"{folder}/{SUCCESS_MARKER}")

@@ -19,6 +19,8 @@ _LOCATOR = r"(?:[0-9]+ ?FT )?(?:[A-Z](?:/[A-Z])*/(?:OF|O|C|S)|OPP|OPPOSITE|(?:RE
 # Words that end a street's name, and those that may still follow as part of it.
 _STREET_TYPE = "ST|AVE|RD|PL|BLVD|DR|DRIVE|LN|LANE|CT|COURT|TER|TERRACE|PKWY|PARKWAY|HWY|EXPY"
 _QUALIFIER = "N|S|E|W|NORTH|SOUTH|EXT"
+# Street types so long that a word one character off can only mean them.
+_UNMISTAKABLE_TYPES = ("STREET", "AVENUE", "BOULEVARD")
 
 
 def canonical_street(name: Column) -> Column:
@@ -38,11 +40,31 @@ def without_remarks(canonical: Column) -> Column:
     'C/O E ST MARKS PL LOT 2' gives 'E ST MARKS PL', and 'PARK AVE S' stays whole.
     """
     bare = F.regexp_replace(canonical, rf"(?s)\A{_LOCATOR} (?=[^,])|(?<=[^ ,]) ?,.*", "")
+    # The word before a comma can be abbreviated only now.
+    bare = canonical_street(bare)
     name = rf"(?:(?:{_QUALIFIER}) )?+.+? (?:{_STREET_TYPE})(?![^ ])"
     ending = rf"(?: (?:{_STREET_TYPE}|{_QUALIFIER})(?![^ ]))*+"
     return F.regexp_replace(bare, rf"(?s)\A({name}{ending}).*", "$1")
 
 
+def with_mended_type(canonical: Column) -> Column:
+    """A `canonical_street` whose last word is shortened if it is a long street type, misspelt."""
+    last = F.substring_index(canonical, " ", -1)
+    stem = F.left(canonical, F.length(canonical) - F.length(last))
+    meant = [
+        F.when(F.levenshtein(last, F.lit(word), 1) == 1, ABBREVIATIONS[word])
+        for word in _UNMISTAKABLE_TYPES
+    ]
+    return F.concat(stem, F.coalesce(*meant, last))
+
+
 def precinct_number(location: Column) -> Column:
     """A precinct number without its optional leading zeros; null if nothing is left."""
     return F.nullif(F.ltrim(F.trim(location), F.lit("0")), F.lit(""))
+
+
+def hundred_block(house_number: Column) -> Column:
+    """The first house number of the block: 1043 and 1043-45 give 1000. Null without a number."""
+    # Anything longer than five digits is no house number.
+    digits = F.regexp_substr(house_number, F.lit(r"\A[0-9]{1,5}(?![0-9])"))
+    return (digits.cast("int") / 100).cast("int") * 100

@@ -8,11 +8,21 @@ from pyspark.sql import functions as F
 
 from kerbstone.plans.quality.exports import with_inferred_types
 from kerbstone.plans.quality.fields import with_failed_checks
-from kerbstone.plans.tickets import clean, iso_timestamp
+from kerbstone.plans.tickets import CLEAN_TABLE, clean
 from kerbstone.sources import csv_exports
 from kerbstone.sources.sinks import Sink
 from kerbstone.sources.tables import TICKET_COLUMNS
 
+# Raw fields that no report reads from a clean ticket.
+_UNREPORTED = (
+    "issue_date",
+    "violation_time",
+    "violation_county",
+    "vehicle_color",
+    "vehicle_year",
+    "violation_description",
+)
+
 log = logging.getLogger(__name__)
 
 
@@ -53,19 +63,5 @@ def quarantine(raw: DataFrame, agencies: DataFrame, sink: Sink) -> DataFrame:
 
 
 def store_clean(raw: DataFrame, sink: Sink) -> DataFrame:
-    """Replace and return `clean_tickets`: one row per ticket, in the columns that reports share."""
-    table = clean(raw).select(
-        "summons_number",
-        "plate_id",
-        "street_name",
-        "violation_code",
-        iso_timestamp(),
-        "issue_day",
-        "hour_24",
-        "county_normalized",
-        "issuing_agency",
-        "plate_type",
-        "vehicle_make",
-        "source_rows",
-    )
-    return sink.store("clean_tickets", table)
+    """Replace and return the table of clean tickets, so that reports need not deduplicate again."""
+    return sink.store(CLEAN_TABLE, clean(raw).drop(*_UNREPORTED))

@@ -14,7 +14,7 @@ from kerbstone.jobs.repeat_list import RepeatOffenderList
 from kerbstone.jobs.street_counts import StreetCounts
 from kerbstone.jobs.ticket_store import TicketStore
 from kerbstone.plans.hotspots.counts import HOTSPOTS
-from kerbstone.plans.tickets import distinct
+from kerbstone.plans.tickets import iso_timestamp, read_clean
 from kerbstone.plans.timeline.listings import time_table
 from kerbstone.scratch import new_path
 from kerbstone.sources import csv_exports, search, tables
@@ -83,7 +83,7 @@ def index_documents_export(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write the distinct tickets as JSON documents without null members, one per line."""
-    table = time_table(distinct(tables.read_tickets(spark, data_dir)))
+    table = time_table(read_clean(spark, data_dir))
     sink = Sink(spark, output or new_path(spark, "documents"), "json", {"ignoreNullFields": "true"})
     sink.overwrite("time_total", table)
     members = sum(F.col(column).isNotNull().cast("int") for column in table.columns)
@@ -110,8 +110,22 @@ def ticket_validation(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def clean_tickets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the prepared, deduplicated ticket table."""
-    return ingest.store_clean(tables.read_tickets(spark, data_dir), parquet_sink(spark, output))
+    """Store the prepared, deduplicated ticket table that all reports can share."""
+    stored = ingest.store_clean(tables.read_tickets(spark, data_dir), parquet_sink(spark, output))
+    return stored.select(
+        "summons_number",
+        "plate_id",
+        "street_name",
+        "violation_code",
+        iso_timestamp(),
+        "issue_day",
+        "hour_24",
+        "county_normalized",
+        "issuing_agency",
+        "plate_type",
+        "vehicle_make",
+        "source_rows",
+    )
 
 
 def apply_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbstone.plans.hotspots import counts, network, repair, streets
-from kerbstone.plans.tickets import distinct, read_clean
-from kerbstone.sources.tables import read_tickets
+from kerbstone.plans.hotspots import counts, network, places, repair, streets
+from kerbstone.plans.tickets import read_clean
 
 
 def hotspots_street(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +41,16 @@ def hotspot_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.subtotals(read_clean(spark, data_dir))
 
 
+def precinct_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets per precinct, with its number of streets and the busiest of them."""
+    return places.precincts(read_clean(spark, data_dir))
+
+
+def block_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where along each street its tickets fall, by block of a hundred house numbers."""
+    return places.blocks(read_clean(spark, data_dir))
+
+
 def top_streets_per_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's ten most ticketed streets with their leading offence."""
     return streets.top_per_county(read_clean(spark, data_dir))
@@ -49,7 +58,7 @@ def top_streets_per_county(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def street_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How few streets account for most tickets."""
-    return streets.concentration(distinct(read_tickets(spark, data_dir)))
+    return streets.concentration(read_clean(spark, data_dir))
 
 
 def street_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +98,7 @@ def county_fill_from_street(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def street_spelling_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Street counts after merging differences of case, spacing and abbreviation."""
-    return repair.merge_spellings(distinct(read_tickets(spark, data_dir)))
+    return repair.merge_spellings(read_clean(spark, data_dir))
 
 
 def street_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:

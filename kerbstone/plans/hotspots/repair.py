@@ -58,15 +58,16 @@ def resolve_streets(tickets: DataFrame, typo_rate: float = 0.02) -> DataFrame:
     sightings = materialize(
         count_by(tickets, "street_name", precinct)
         .withColumn("canonical", streets.canonical_street(F.col("street_name")))
-        .withColumn("name", streets.without_remarks(F.col("canonical"))),
+        .withColumn("bare", streets.without_remarks(F.col("canonical")))
+        .withColumn("name", streets.with_mended_type(F.col("bare"))),
         "street-sightings",
     )
-    entries = sightings.groupBy("street_name", "canonical", "name").agg(
+    entries = sightings.groupBy("street_name", "canonical", "bare", "name").agg(
         F.sum("ticket_count").alias("ticket_count")
     )
     method = (
         F.when(F.col("name").isNull(), "blank")
-        .when(F.col("meant").isNotNull(), "typo")
+        .when(F.col("meant").isNotNull() | (F.col("name") != F.col("bare")), "typo")
         .when(F.col("name") != F.col("canonical"), "trimmed")
         .when(F.col("name") != F.col("street_name"), "respelled")
         .otherwise("exact")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.plans.offenders import history, identity, offences, repeat
-from kerbstone.plans.tickets import distinct, read_clean
+from kerbstone.plans.tickets import read_clean
 from kerbstone.scratch import materialize
 from kerbstone.sources.tables import read_tickets
 
@@ -25,22 +25,22 @@ def repeat_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offender_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct tickets of every usable plate."""
-    return repeat.plate_counts(distinct(read_tickets(spark, data_dir)))
+    return repeat.plate_counts(read_clean(spark, data_dir))
 
 
 def offender_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tickets spread over plates, and what any repeat threshold would select."""
-    return repeat.count_distribution(distinct(read_tickets(spark, data_dir)))
+    return repeat.count_distribution(read_clean(spark, data_dir))
 
 
 def top_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 plates with the most tickets."""
-    return repeat.leaders(distinct(read_tickets(spark, data_dir)))
+    return repeat.leaders(read_clean(spark, data_dir))
 
 
 def offender_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per repeat offender."""
-    return repeat.profiles(distinct(read_tickets(spark, data_dir)))
+    return repeat.profiles(read_clean(spark, data_dir))
 
 
 def reoffence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbstone.plans.quality import duplicates, exports, fields
+from kerbstone.plans.quality import duplicates, exports, fields, revisions
 from kerbstone.plans.tickets import read_clean
 from kerbstone.sources import csv_exports
-from kerbstone.sources.tables import read_agencies, read_ticket_lines, read_tickets
+from kerbstone.sources.tables import (
+    read_agencies,
+    read_corrections,
+    read_feed,
+    read_ticket_lines,
+    read_tickets,
+)
 
 
 def dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +57,18 @@ def csv_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV column's type, inferred from all its values."""
     return exports.column_types(csv_exports.records(read_ticket_lines(spark, data_dir)))
+
+
+def correction_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each correction did to its ticket, and to which fields."""
+    return revisions.audit_trail(read_tickets(spark, data_dir), read_corrections(spark, data_dir))
+
+
+def issuer_void_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each officer's tickets are voided, against the rate of the agency."""
+    return revisions.void_rates(read_tickets(spark, data_dir), read_corrections(spark, data_dir))
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each ticket in the feed is new, confirms the yearly file or contradicts it."""
+    return revisions.reconcile_feed(read_tickets(spark, data_dir), read_feed(spark, data_dir))

@@ -23,6 +23,10 @@ TICKET_KEY_SCHEMA = (
     "issued_at timestamp_ntz, plate_id string, street_name string, violation_code string"
 )
 
+CLEAN_TABLE = "clean_tickets"
+# With this session setting true, reports read a data folder's CLEAN_TABLE instead of its raw rows.
+PREPARED_SETTING = "spark.kerbstone.prepared"
+
 # The raw field behind each derived column.
 _SOURCE_FIELD = {
     "issue_day": "issue_date",
@@ -81,7 +85,9 @@ def clean_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def read_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean tickets of a data folder."""
+    """The clean tickets of a data folder: worked out afresh, unless it is said to be prepared."""
+    if spark.conf.get(PREPARED_SETTING, "false").lower() == "true":
+        return spark.read.parquet(f"{data_dir}/{CLEAN_TABLE}")
     return clean(read_tickets(spark, data_dir))
 
 

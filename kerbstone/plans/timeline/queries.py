@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbstone.plans.tickets import distinct, read_clean
+from kerbstone.plans.tickets import read_clean
 from kerbstone.plans.timeline import listings, trends
 from kerbstone.sources.tables import read_tickets
 
@@ -19,12 +19,12 @@ def ticket_time_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct tickets with an ISO timestamp."""
-    return listings.time_table(distinct(read_tickets(spark, data_dir)))
+    return listings.time_table(read_clean(spark, data_dir))
 
 
 def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets by weekday and hour, as a complete grid."""
-    return trends.weekly_heatmap(distinct(read_tickets(spark, data_dir)))
+    return trends.weekly_heatmap(read_clean(spark, data_dir))
 
 
 def daily_ticket_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from kerbstone import files
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_INPUT_BYTES_PER_PARTITION = 128 * 2**20
+# Beyond this, keeping track of shuffle blocks costs more than spilling larger partitions.
+_MAX_PARTITIONS = 100_000
+
 _DEFAULTS = {
     "spark.app.name": "kerbstone",
     "spark.ui.enabled": "false",
@@ -28,7 +36,9 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     local = {
         "spark.master": f"local[{cores}]",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": str(cores),
+        _PARTITIONS: str(cores),
+        # Batch work needs throughput from the JVM rather than short pauses.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         # Local files are cheap to open and to list.
         "spark.sql.files.openCostInBytes": str(256 * 1024),
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
@@ -37,3 +47,16 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         "spark.sql.codegen.useIdInClassName": "false",
     }
     return open_session({**local, **(settings or {})})
+
+
+def size_shuffles(spark: SparkSession, input_path: str) -> None:
+    """Start shuffles with enough partitions for this input, unless the session names a number.
+
+    Spark's default of 200 suits some tens of gigabytes. Adaptive execution merges surplus
+    partitions of an aggregate, but never splits oversized ones.
+    """
+    if any(spark.conf.get(setting, None) for setting in (_PARTITIONS, _INITIAL_PARTITIONS)):
+        return
+    needed = files.total_bytes(spark, input_path) // _INPUT_BYTES_PER_PARTITION
+    usual = max(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    spark.conf.set(_INITIAL_PARTITIONS, min(max(needed, usual), _MAX_PARTITIONS))

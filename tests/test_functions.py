@@ -203,8 +203,15 @@ def test_remarks_are_stripped_from_street_names(spark):
         "C/O E ST MARKS PL LOT 2": "E ST MARKS PL",
         "20FT N/OF ELM ST": "ELM ST",
         "ELM ST, REAR": "ELM ST",
+        "ELM STREET, REAR": "ELM ST",
         "PARK AVE S": "PARK AVE S",
         "ST JOHNS": "ST JOHNS",
         "BROADWAY": "BROADWAY",
     }
     assert_examples(spark, streets.without_remarks, examples)
+
+
+@pytest.mark.usefixtures("any_ansi_mode")
+def test_blocks_come_from_the_leading_house_number(spark):
+    examples = {"7": 0, "199": 100, "1043-45": 1000, "12A": 0, "N": None, "9" * 25: None, None: None}
+    assert_examples(spark, streets.hundred_block, examples)

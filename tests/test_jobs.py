@@ -3,12 +3,15 @@
 import json
 import logging
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbstone import statements
+from kerbstone.catalog import QUERIES
 from kerbstone.jobs import ingest, queries, reports
+from kerbstone.plans.tickets import PREPARED_SETTING, clean
 from kerbstone.sources import csv_exports, tables
 from kerbstone.sources.sinks import Sink
 from tests.support.compare import assert_same_table, rows, run_sql
@@ -135,3 +138,18 @@ def test_documents_leave_nulls_out_and_keep_empty_text(spark, awkward_dir, tmp_p
     assert {} in documents
     assert {"", "C:\\YARD", 'THE "OLD", RD'} <= values
     assert None not in values
+
+
+def test_reports_run_from_the_stored_clean_tickets_alone(spark, awkward_dir, tmp_path, set_conf):
+    queries.clean_tickets(spark, awkward_dir, str(tmp_path))
+    set_conf(PREPARED_SETTING, "true")
+    for name in ("dedup_report", "near_duplicate_tickets", "agency_issuer_workload", "block_hotspots"):
+        found = QUERIES[name](spark, str(tmp_path)).toArrow()
+        assert_same_table(found, run_sql(awkward_dir, statements.load(name)))
+
+
+def test_a_stand_in_day_keeps_undated_tickets_apart_by_their_clocks(spark):
+    undated = [ticket(1, issue_date=None), ticket(2, issue_date="", violation_time="0100P")]
+    raw = frame(spark, "tickets", undated)
+    assert clean(raw).count() == 1
+    assert rows(clean(raw, missing_day=date(1900, 1, 1)), "issue_day") == {(None,): 2}
