@@ -27,6 +27,8 @@ LIVE_TABLES = {
     "repeat_offenders": RepeatOffenders,
     "arrival_lag": counts.ArrivalLag,
 }
+# These go by the time of arrival, which exports do not record.
+_FEED_ONLY = ("repeat_offenders", "arrival_lag")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -96,7 +98,9 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from the feed, or from CSV exports as they land."""
     options = dict(args.source_option)
     if args.exports:
-        source = csv_exports.records(csv_exports.stream_lines(spark, args.exports, **options))
+        layout = csv_exports.header_layout(csv_exports.read_lines(spark, args.exports))
+        lines = csv_exports.stream_lines(spark, args.exports, **options)
+        source = csv_exports.records(lines, layout)
     else:
         source = tables.stream_feed(spark, args.data, **options)
     kind = LIVE_TABLES[args.table]
@@ -106,6 +110,17 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def parse(argv: Sequence[str] | None = None) -> Namespace:
     """The arguments, with the function that carries them out as `command`."""
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command is stream and args.exports and args.table in _FEED_ONLY:
+        parser.error(f"{args.table} needs the feed: give --data instead of --exports")
+    if args.command is query and catalog.keeps_tables(catalog.QUERIES[args.name]):
+        if args.format != "parquet" or args.option:
+            parser.error(f"{args.name} keeps its own tables and takes no --format or --option")
+    return args
+
+
+def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="kerbstone", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     _add_pairs(parser, "--conf", "a Spark setting")
@@ -151,7 +166,7 @@ def parse(argv: Sequence[str] | None = None) -> Namespace:
     sub.add_argument("--output", required=True, help="the folder of the table and its checkpoint")
     sub.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. every '1 minute'")
     _add_pairs(sub, "--source-option", "an option of Spark's file source")
-    return parser.parse_args(argv)
+    return parser
 
 
 def _add_input(parser: ArgumentParser) -> None:

@@ -15,7 +15,9 @@ ABBREVIATIONS = {
 }
 
 # What officers put before a name to say where on the street: corner of, 20 feet north of, opposite.
-_LOCATOR = r"(?:[0-9]+ ?FT )?(?:[A-Z](?:/[A-Z])*/(?:OF|O|C|S)|OPP|OPPOSITE|(?:REAR|FRONT|CORNER) OF)"
+_LOCATOR = (
+    r"(?:[0-9]+ ?FT )?(?:[A-Z](?:/[A-Z])*/(?:OF|O|C|S)|OPP|OPPOSITE|(?:REAR|FRONT|CORNER) OF)"
+)
 # Words that end a street's name, and those that may still follow as part of it.
 _STREET_TYPE = "ST|AVE|RD|PL|BLVD|DR|DRIVE|LN|LANE|CT|COURT|TER|TERRACE|PKWY|PARKWAY|HWY|EXPY"
 _QUALIFIER = "N|S|E|W|NORTH|SOUTH|EXT"

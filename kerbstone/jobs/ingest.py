@@ -8,19 +8,27 @@ from pyspark.sql import functions as F
 
 from kerbstone.plans.quality.exports import with_inferred_types
 from kerbstone.plans.quality.fields import with_failed_checks
-from kerbstone.plans.tickets import CLEAN_TABLE, clean
+from kerbstone.plans.tickets import CLEAN_TABLE, clean_columns
 from kerbstone.sources import csv_exports
 from kerbstone.sources.sinks import Sink
 from kerbstone.sources.tables import TICKET_COLUMNS
 
-# Raw fields that no report reads from a clean ticket.
-_UNREPORTED = (
-    "issue_date",
-    "violation_time",
-    "violation_county",
-    "vehicle_color",
-    "vehicle_year",
-    "violation_description",
+# All that any report reads from a clean ticket, beside its key.
+_REPORTED_COLUMNS = (
+    "summons_number",
+    "issue_day",
+    "clock_readable",
+    "hour_24",
+    "county_normalized",
+    "violation_location",
+    "house_number",
+    "intersecting_street",
+    "issuing_agency",
+    "issuer_code",
+    "registration_state",
+    "plate_type",
+    "vehicle_body_type",
+    "vehicle_make",
 )
 
 log = logging.getLogger(__name__)
@@ -64,4 +72,4 @@ def quarantine(raw: DataFrame, agencies: DataFrame, sink: Sink) -> DataFrame:
 
 def store_clean(raw: DataFrame, sink: Sink) -> DataFrame:
     """Replace and return the table of clean tickets, so that reports need not deduplicate again."""
-    return sink.store(CLEAN_TABLE, clean(raw).drop(*_UNREPORTED))
+    return sink.store(CLEAN_TABLE, clean_columns(raw, _REPORTED_COLUMNS))

@@ -21,14 +21,14 @@ _SCHEMA = f"{text_schema(_KEY)}, source_rows bigint, {_MONTH} string"
 
 
 class MonthlyTimeTable:
-    """The distinct tickets in one folder per month, `ticket_month=yyyy-MM` or `=unknown`.
+    """The distinct tickets under `location`, in `time_by_month/ticket_month=yyyy-MM` or `=unknown`.
 
     Each is stored with `source_rows`, its number of raw rows before any correction. That tells
     whether it outlives a void, without deduplicating its month again.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark, self._location = spark, location
+        self._spark, self._path = spark, f"{location}/time_by_month"
 
     def load(self, raw: DataFrame) -> None:
         """Replace the table with the tickets as they were issued."""
@@ -42,7 +42,7 @@ class MonthlyTimeTable:
         """
         changes = _by_month(row_changes(raw, corrections), "withdrawn", "amended")
         changes = materialize(changes, "ticket-changes")
-        if files.is_complete(self._spark, self._location):
+        if files.is_complete(self._spark, self._path):
             self._restore_lost_months(raw, changes)
         else:
             self.load(raw)
@@ -62,7 +62,7 @@ class MonthlyTimeTable:
         return self._stored().drop("source_rows")
 
     def _stored(self) -> DataFrame:
-        return self._spark.read.schema(_SCHEMA).parquet(self._location)
+        return self._spark.read.schema(_SCHEMA).parquet(self._path)
 
     def _restore_lost_months(self, raw: DataFrame, changes: DataFrame) -> None:
         """Load again the months that a run lost by stopping while it swapped their folders.
@@ -83,11 +83,12 @@ class MonthlyTimeTable:
             self._replace(lost, _as_issued(raw))
 
     def _replace(self, months: list[str], tickets: DataFrame) -> None:
-        filled = self._write(tickets.filter(F.col(_MONTH).isin(months)), "dynamic")
+        listed = ", ".join(f"'{month}'" for month in months)
+        filled = self._write(tickets.filter(f"{_MONTH} IN ({listed})"), "dynamic")
         # A dynamic overwrite leaves a month alone if it gets no rows for it.
         nothing = tickets.drop(_MONTH).limit(0)
         emptied = {f"{_MONTH}={month}": nothing for month in set(months) - set(filled)}
-        Sink(self._spark, self._location).overwrite_all(emptied)
+        Sink(self._spark, self._path).overwrite_all(emptied)
 
     def _write(self, tickets: DataFrame, overwrite_mode: str) -> list[str]:
         """Write the tickets, and return the months that they fall in."""
@@ -96,7 +97,7 @@ class MonthlyTimeTable:
         spread = tickets.hint("rebalance", _MONTH)
         writer = spread.observe(written, F.collect_set(_MONTH).alias("months")).write
         writer = writer.partitionBy(_MONTH).option("partitionOverwriteMode", overwrite_mode)
-        writer.mode("overwrite").parquet(self._location)
+        writer.mode("overwrite").parquet(self._path)
         return written.get["months"]
 
 

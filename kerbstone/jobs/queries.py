@@ -25,7 +25,8 @@ def repeat_offenders_job(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """From CSV exports to the two offender tables; returns the repeat offenders' tickets."""
-    run = reports.refresh(_records(spark, data_dir), parquet_sink(spark, output), "repeat_offenders")
+    sink = parquet_sink(spark, output)
+    run = reports.refresh(_records(spark, data_dir), sink, "repeat_offenders")
     return run.read("offenders_repeated_new")
 
 

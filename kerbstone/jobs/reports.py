@@ -11,7 +11,7 @@ whole, so the cure for a stopped run is to run it again.
 
 import logging
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
@@ -24,7 +24,7 @@ from kerbstone.operators.counting import one_row_each
 from kerbstone.plans.agencies import strength
 from kerbstone.plans.hotspots import counts
 from kerbstone.plans.offenders import repeat
-from kerbstone.plans.tickets import TICKET_KEY, clean, clean_records, count_by, with_usable_plate
+from kerbstone.plans.tickets import clean_columns, count_by, with_usable_plate
 from kerbstone.plans.timeline.listings import time_table
 from kerbstone.scratch import materialize, materialize_measured
 from kerbstone.sources.agency_list import city_agencies
@@ -182,7 +182,8 @@ def refresh(
     chosen = JOBS if job == ALL_JOBS else {job: JOBS[job]}
     started = time.monotonic()
 
-    tickets = _deduplicate(raw, sorted({name for each in chosen.values() for name in each.columns}))
+    needed = sorted({column for each in chosen.values() for column in each.columns})
+    tickets = clean_columns(raw, needed)
     if len(chosen) > 1:
         tickets = materialize(tickets, "clean-tickets")
 
@@ -197,11 +198,5 @@ def refresh(
     return run
 
 
-def _deduplicate(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    if dict(raw.dtypes)["summons_number"] == "string":
-        return clean_records(raw, columns)
-    return clean(raw).select(*TICKET_KEY, *columns, "source_rows")
-
-
 def _duplicates_dropped() -> Column:
     return F.zeroifnull(F.sum(F.col("source_rows") - 1)).alias("duplicates_dropped")

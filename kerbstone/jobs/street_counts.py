@@ -46,7 +46,7 @@ class StreetCounts:
             (F.col("ticket_count") * int(version == 0)).alias("count_before"),
             F.col("ticket_count").alias("count_after"),
         )
-        affected = with_keys(self._counts.read(), added, ["street_name"])
+        affected = self._counts.read(only=lambda rows: with_keys(rows, added, ["street_name"]))
         totals = [F.sum(column).alias(column) for column in ("count_before", "count_after")]
         self._counts.merge(version, added.unionByName(affected).groupBy("street_name").agg(*totals))
 
@@ -60,5 +60,6 @@ def _unseen(arrived: DataFrame, known: DataFrame) -> DataFrame:
     day = F.col("issued_at").cast("date").alias("day")
     arrived = materialize(arrived, "arrived-tickets")
     # The calendar bounds this broadcast.
-    same_day = with_keys(known.select("*", day), F.broadcast(arrived.select(day).distinct()), ["day"])
+    days = F.broadcast(arrived.select(day).distinct())
+    same_day = with_keys(known.select("*", day), days, ["day"])
     return without_keys(arrived, with_keys(same_day, arrived, TICKET_KEY), TICKET_KEY)

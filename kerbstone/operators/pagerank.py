@@ -1,8 +1,8 @@
-"""Weighted PageRank, as one join and one aggregate per iteration.
+"""Weighted PageRank, as one join and one shuffle per iteration.
 
 A node's score has two parts: what it was passed along links, and an even part that all nodes get
-alike, from teleporting and from nodes without links out. Scores sum to 1, so the even part is
-whatever was not passed, over the number of nodes. It travels as one extra row, the pool, so no
+alike, from teleporting and from nodes without links out. The even part is held by one extra node,
+the pool, which collects whatever is not passed along a link and sends along every link. So no
 iteration has to wait for a total to come back from the cluster.
 """
 
@@ -13,7 +13,7 @@ from kerbstone.operators.skew import HeavyKeys
 from kerbstone.scratch import materialize, materialize_measured
 
 _POOL = -1
-_ITERATIONS_PER_PLAN = 5
+_ITERATIONS_PER_PLAN = 10
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -23,20 +23,17 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """
     edges = materialize(edges, "edges")
     nodes, measured = materialize_measured(_numbered_nodes(edges), "nodes", nodes=F.count("*"))
-    node_count = max(measured["nodes"], 1)
-    links = materialize(_links(edges, nodes, damping), "links")
+    even_share = 1 / max(measured["nodes"], 1)
+    links = materialize(_links(edges, nodes, damping, even_share), "links")
     heavy = HeavyKeys(links.groupBy("id").count(), ["id"], "count")
 
-    held = edges.sparkSession.range(_POOL, _POOL + 1, 1, 1).withColumn("held", F.lit(1 / node_count))
+    held = edges.sparkSession.range(_POOL, _POOL + 1, 1, 1).withColumn("held", F.lit(even_share))
     for iteration in range(1, iterations + 1):
-        passed = F.sum(F.col("share") * F.col("held"))
-        # The rollup's grand total, which has no receiver, becomes the pool's row.
-        is_total = F.col("receiver").isNull()
+        # The sums come out partitioned as the next join needs them; the links' shuffle is reused.
         held = (
-            heavy.join(links, held, spread_by=["receiver"])
-            .rollup("receiver")
-            .agg(F.when(is_total, (1 - passed) / node_count).otherwise(passed).alias("held"))
-            .select(F.coalesce("receiver", F.lit(_POOL)).alias("id"), "held")
+            heavy.join(links, held.hint("shuffle_hash"), spread_by=["receiver"])
+            .groupBy(F.col("receiver").alias("id"))
+            .agg(F.expr("sum(share * held) AS held"))
         )
         if iteration % _ITERATIONS_PER_PLAN == 0 or iteration == iterations:
             held = materialize(held, "scores")
@@ -55,14 +52,18 @@ def _numbered_nodes(edges: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(*totals).withColumn("id", F.monotonically_increasing_id())
 
 
-def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The `share` of what `id` holds that reaches `receiver`; the pool uses every link."""
+def _links(edges: DataFrame, nodes: DataFrame, damping: float, even_share: float) -> DataFrame:
+    """The `share` of what `id` holds that reaches `receiver` in one iteration."""
     senders = nodes.select(F.col("node").alias("source"), F.col("id").alias("sender"), "weight_out")
     receivers = nodes.select(F.col("node").alias("target"), F.col("id").alias("receiver"))
+    numbered = edges.join(senders, "source").join(receivers, "target")
+    passed = damping * F.col("weight") / F.col("weight_out")
+    along_edges = numbered.select("sender", "receiver", passed.alias("share"))
+    not_passed = F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0)
+    into_pool = senders.select("sender", F.lit(_POOL), not_passed * even_share)
     return (
-        edges.join(senders, "source")
-        .join(receivers, "target")
+        along_edges.union(into_pool)
         .withColumn("id", F.explode(F.array("sender", F.lit(_POOL))))
         .groupBy("id", "receiver")
-        .agg(F.sum(damping * F.col("weight") / F.col("weight_out")).alias("share"))
+        .agg(F.sum("share").alias("share"))
     )

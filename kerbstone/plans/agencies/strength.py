@@ -52,7 +52,8 @@ def calendar_stats(daily: DataFrame) -> DataFrame:
     )
     keys = [AGENCY, "fiscal_year"]
     last_active = F.lag(day, default=0).over(Window.partitionBy(*keys).orderBy(day))
-    days = with_run_start(days.withColumn("idle_before", day - last_active - 1), keys, "day", "day", 1)
+    days = days.withColumn("idle_before", day - last_active - 1)
+    days = with_run_start(days, keys, first="day", last="day", gap=1)
 
     # The idle days are a second sample of zeros, pooled with the active days without listing them.
     active, count = F.count("*"), F.col("ticket_count")

@@ -14,7 +14,8 @@ def audit_sample(tickets: DataFrame, size: int = 100, seed: int = 0) -> DataFram
     lot = F.xxhash64(F.lit(seed), "summons_number")
     drawn = top_per_group(tickets, ["issuing_agency"], [lot, "summons_number"], size)
     # Counting the column that the draw uses lets both branches share the deduplication's shuffle.
-    totals = tickets.groupBy("issuing_agency").agg(F.count("summons_number")).toDF("agency", "total")
+    total = F.count("summons_number").alias("total")
+    totals = tickets.groupBy(F.col("issuing_agency").alias("agency")).agg(total)
     return drawn.join(totals, F.col("issuing_agency").eqNullSafe(F.col("agency"))).select(
         "issuing_agency",
         F.col("place").alias("draw_number"),

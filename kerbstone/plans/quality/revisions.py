@@ -30,7 +30,7 @@ def audit_trail(raw: DataFrame, corrections: DataFrame) -> DataFrame:
         carried=["voided", *TICKET_TEXT_COLUMNS],
     )
     differing = [
-        F.expr(f"if({field} <=> previous.{field}, NULL, '{field}')") for field in TICKET_TEXT_COLUMNS
+        F.expr(f"if({name} <=> previous.{name}, NULL, '{name}')") for name in TICKET_TEXT_COLUMNS
     ]
     stood, stands = F.col("previous.voided").eqNullSafe(False), ~F.col("voided")
     changed = F.when(stood & stands, F.nullif(F.concat_ws(",", *differing), F.lit("")))

@@ -71,16 +71,18 @@ def clean(raw: DataFrame, missing_day: date | None = None) -> DataFrame:
     return survivors.withColumn(county, F.element_at(names, F.col(county).cast("int")))
 
 
-def clean_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ticket from CSV records: the key, `columns` and `source_rows`.
+def clean_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per ticket with its key, `columns` and `source_rows`; for many, faster than `clean`.
 
-    A record's summons number is unchecked text, so the survivor is the record that sorts first
-    field by field. Fields after the last one that `columns` depend on cannot change the outcome
-    and stay out of the shuffle.
+    It takes CSV records too. Their summons numbers are unchecked text, so the survivor is the
+    record that sorts first field by field. Fields after the last one that `columns` depend on
+    cannot change the outcome and stay out of the shuffle.
     """
-    positions = [TICKET_COLUMNS.index(_SOURCE_FIELD.get(column, column)) for column in columns]
-    deciding = TICKET_COLUMNS[: max(positions, default=0) + 1]
-    narrow = prepare(records).select(*dict.fromkeys([*TICKET_KEY, *deciding, *columns]))
+    deciding = TICKET_COLUMNS[:1]
+    if columns and dict(raw.dtypes)["summons_number"] == "string":
+        last = max(TICKET_COLUMNS.index(_SOURCE_FIELD.get(column, column)) for column in columns)
+        deciding = TICKET_COLUMNS[: last + 1]
+    narrow = prepare(raw).select(*dict.fromkeys([*TICKET_KEY, *deciding, *columns]))
     return dedup.keep_first_sorted(narrow, TICKET_KEY).select(*TICKET_KEY, *columns, "source_rows")
 
 

@@ -5,7 +5,7 @@ complete. Earlier folders are never touched, so a write costs what it changes, r
 versions, and a stopped write is simply made again. One writer at a time is assumed.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,12 @@ from kerbstone.operators.ranking import top_per_group
 
 _VERSION, _DELETED = "version", "deleted"
 
+Selection = Callable[[DataFrame], DataFrame]
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class AppendTable:
     """A table that grows by numbered versions, each holding only the rows that it adds."""
@@ -77,9 +83,13 @@ class KeyedTable:
         """The number after the latest complete version; 0 for a table that has none."""
         return 1 + max(next(part.versions(), -1) for part in (self._snapshots, self._changes))
 
-    def read(self, before: float = inf) -> DataFrame:
-        """The current rows, or the rows as they were before the given version."""
-        return self._overlay(next(self._snapshots.versions(before=before), -1), before)
+    def read(self, before: float = inf, only: Selection = _all_rows) -> DataFrame:
+        """The current rows, or the rows as they were before the given version.
+
+        `only` picks rows, by a semi join for instance. It does so before the changes are laid over
+        the snapshot, so the rest of the snapshot is not shuffled for that.
+        """
+        return self._overlay(next(self._snapshots.versions(before=before), -1), before, only)
 
     def upserted_in(self, version: int) -> DataFrame:
         """The rows that one version inserted or replaced."""
@@ -106,13 +116,13 @@ class KeyedTable:
             previous = next(self._snapshots.versions(before=version), -1)
             self._snapshots.write(version, self._overlay(previous, before=version + 1))
 
-    def _overlay(self, snapshot: int, before: float) -> DataFrame:
-        rows = self._snapshots.read([snapshot] if snapshot >= 0 else [])
+    def _overlay(self, snapshot: int, before: float, only: Selection = _all_rows) -> DataFrame:
+        rows = only(self._snapshots.read([snapshot] if snapshot >= 0 else []))
         later = list(self._changes.versions(after=snapshot, before=before))
         if not later:
             return rows
-        changes = self._changes.read_numbered(later)
+        latest = changes = self._changes.read_numbered(later)
         if len(later) > 1:
-            changes = top_per_group(changes, self.keys, [F.desc(_VERSION)], 1)
-        live = changes.filter(~F.col(_DELETED)).select(rows.columns)
-        return without_keys(rows, self._changes.read(later), self.keys).unionByName(live)
+            latest = top_per_group(changes, self.keys, [F.desc(_VERSION)], 1)
+        live = only(latest.filter(~F.col(_DELETED)).select(rows.columns))
+        return without_keys(rows, changes, self.keys).unionByName(live)

@@ -46,7 +46,7 @@ class MonthlyCounts(UpsertedTable):
 
 
 class AgencyDailyCounts(UpsertedTable):
-    """Distinct tickets per agency and issue day. An offence that two agencies report counts twice."""
+    """Distinct tickets per agency and issue day. One that two agencies report counts for each."""
 
     schema = "issuing_agency string, issue_day date, ticket_count bigint, agency_name string"
     keys = ("issuing_agency", "issue_day")

@@ -90,7 +90,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those of `settings` that the session leaves unset. A stream keeps what it starts with."""
+    """Apply the `settings` that the session leaves unset. A stream keeps what it starts with."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

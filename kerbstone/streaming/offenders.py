@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.operators.dedup import first_sightings
+from kerbstone.operators.joins import with_keys
 from kerbstone.operators.ranking import top_per_group
 from kerbstone.plans.offenders.repeat import REPEAT_THRESHOLD
 from kerbstone.plans.tickets import TICKET_KEY, with_timestamp, with_usable_plate
@@ -47,7 +48,7 @@ class RepeatOffenders(UpsertedTable):
         is_new = F.count_if(F.col("received_at").isNull()).alias("violation_count")
         with cached(updates.groupBy(*TICKET_KEY).agg(arrival, is_new)) as tickets:
             plates = tickets.select("plate_id").distinct()
-            stored = self._table.read(before=batch).join(plates, "plate_id", "left_semi")
+            stored = self._table.read(batch, only=lambda rows: with_keys(rows, plates, self.keys))
             arrivals = (
                 stored.select("plate_id", F.inline("earliest"))
                 .unionByName(self._earliest(tickets))

@@ -1,6 +1,7 @@
 """Officers' patrol rounds, pieced together from tickets that arrive late and out of order."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,10 +72,11 @@ class PatrolRounds(UpsertedTable):
             .agg((F.min("first") - pause).alias("since"), (F.max("last") + pause).alias("until"))
             .select(_ISSUER, "since", "until")
         )
-        outdated = _overlapping(self._table.read(before=batch), "round_start", "round_end", reach)
+        within_reach = partial(_overlapping, reach, "round_start", "round_end")
+        outdated = self._table.read(before=batch, only=within_reach)
         with cached(outdated):
             redrawn = reach.union(outdated.select(_ISSUER, "round_start", "round_end"))
-            stops = _overlapping(self._stops.read(), "first", "last", redrawn)
+            stops = self._stops.read(only=partial(_overlapping, redrawn, "first", "last"))
             with cached(stops), cached(self._rounds(stops)) as rounds:
                 united = outdated.join(rounds, list(self.keys), "left_anti")
                 self._table.merge(batch, rounds, deletes=united)
@@ -98,7 +100,7 @@ class PatrolRounds(UpsertedTable):
         )
 
 
-def _overlapping(rows: DataFrame, first: str, last: str, periods: DataFrame) -> DataFrame:
+def _overlapping(periods: DataFrame, first: str, last: str, rows: DataFrame) -> DataFrame:
     """The rows whose time span overlaps one of their officer's `since`-`until` periods.
 
     Both sides are listed under each day that they touch, which makes this an equi-join.

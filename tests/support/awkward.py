@@ -129,7 +129,8 @@ def _corrections(rng, tickets):
     for number in range(300):
         target, voided = rng.choice(targets), rng.random() < 0.35
         rewritten = _ticket(rng, target["summons_number"])
-        changed = {name: rewritten[name] for name in rng.sample(sorted(rewritten), rng.randrange(5))}
+        names = rng.sample(sorted(rewritten), rng.randrange(5))
+        changed = {name: rewritten[name] for name in names}
         content = {"summons_number": target["summons_number"]} if voided else {**target, **changed}
         corrected_at = datetime(2024, 7, rng.randint(1, 3))
         rows.append(dict(content, correction_id=number, corrected_at=corrected_at, voided=voided))

@@ -44,6 +44,8 @@ def test_list_names_every_query(capsys):
         "refresh all --output out",
         "refresh all --data in --output out --option sep",
         "query hotspots --data in",
+        "query apply_corrections --data in --output out --format csv",
+        "stream arrival_lag --exports in --output out",
     ],
 )
 def test_bad_arguments_are_refused(command):

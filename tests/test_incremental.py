@@ -72,7 +72,7 @@ def test_only_changed_months_are_rewritten(spark, tmp_path):
     corrections = frame(spark, "ticket_corrections", changes)
 
     def files():
-        return {path for path in tmp_path.glob("*/*.parquet")}
+        return set(tmp_path.rglob("*.parquet"))
 
     table = MonthlyTimeTable(spark, str(tmp_path))
     table.load(raw)
@@ -92,11 +92,17 @@ def test_only_changed_months_are_rewritten(spark, tmp_path):
     assert files() == after
 
 
+def test_loading_the_months_leaves_other_files_at_the_location_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    MonthlyTimeTable(spark, str(tmp_path)).load(frame(spark, "tickets", [ticket(1)]))
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+
+
 def test_a_month_lost_in_a_stopped_run_is_restored(spark, awkward_dir, tmp_path):
     raw, corrections = read_tickets(spark, awkward_dir), read_corrections(spark, awkward_dir)
     MonthlyTimeTable(spark, str(tmp_path)).correct(raw, halves(spark, "ticket_corrections")[0])
     # As if the run had stopped between removing a month's old folder and moving in the new one.
-    shutil.rmtree(tmp_path / "ticket_month=2024-01")
+    shutil.rmtree(tmp_path / "time_by_month" / "ticket_month=2024-01")
 
     table = MonthlyTimeTable(spark, str(tmp_path))
     table.correct(raw, corrections)
@@ -105,7 +111,7 @@ def test_a_month_lost_in_a_stopped_run_is_restored(spark, awkward_dir, tmp_path)
     assert_same_table(stored.toArrow(), run_sql(awkward_dir, statements.expand(wanted)))
 
 
-def test_the_repeat_list_follows_corrections_and_a_replay_writes_no_row(spark, awkward_dir, tmp_path):
+def test_the_repeat_list_follows_corrections_and_ignores_a_replay(spark, awkward_dir, tmp_path):
     raw, corrections = read_tickets(spark, awkward_dir), read_corrections(spark, awkward_dir)
     offenders = RepeatOffenderList(spark, str(tmp_path), threshold=14)
     for so_far in (halves(spark, "ticket_corrections")[0], corrections, corrections):

@@ -109,7 +109,8 @@ def test_thresholds_change_the_offender_and_hotspot_tables(spark, sink):
 
 def test_loading_sets_badly_quoted_lines_aside_and_replaces_earlier_output(spark, sink):
     ingest.load_exports(as_lines(spark, ["0,OLD", '"old']), sink)
-    loaded = ingest.load_exports(as_lines(spark, [HEADER_LINE, "1,P1", '2,"P"2', " ", "1,P1"]), sink)
+    lines = as_lines(spark, [HEADER_LINE, "1,P1", '2,"P"2', " ", "1,P1"])
+    loaded = ingest.load_exports(lines, sink)
     assert rows(loaded, "summons_number", "plate_id") == {("1", "P1"): 2}
     rejected = spark.read.parquet(sink.path("badly_quoted_lines"))
     assert rows(rejected, "file_name", "line_text") == {("a.csv", '2,"P"2'): 1}
@@ -118,7 +119,8 @@ def test_loading_sets_badly_quoted_lines_aside_and_replaces_earlier_output(spark
 def test_types_are_inferred_from_every_value(spark, sink):
     lines = as_lines(spark, ["2147483648,007,1.5,1", "-1,+2147483647,2, 1"])
     loaded = ingest.load_exports(lines, sink, infer_types=True)
-    assert [kind for _, kind in loaded.dtypes[:5]] == ["bigint", "int", "double", "string", "string"]
+    kinds = [kind for _, kind in loaded.dtypes[:5]]
+    assert kinds == ["bigint", "int", "double", "string", "string"]
     assert rows(loaded, "plate_id") == Counter([(7,), (2147483647,)])
 
 
@@ -143,7 +145,8 @@ def test_documents_leave_nulls_out_and_keep_empty_text(spark, awkward_dir, tmp_p
 def test_reports_run_from_the_stored_clean_tickets_alone(spark, awkward_dir, tmp_path, set_conf):
     queries.clean_tickets(spark, awkward_dir, str(tmp_path))
     set_conf(PREPARED_SETTING, "true")
-    for name in ("dedup_report", "near_duplicate_tickets", "agency_issuer_workload", "block_hotspots"):
+    names = ["dedup_report", "near_duplicate_tickets", "agency_issuer_workload", "block_hotspots"]
+    for name in names:
         found = QUERIES[name](spark, str(tmp_path)).toArrow()
         assert_same_table(found, run_sql(awkward_dir, statements.load(name)))
 

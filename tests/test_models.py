@@ -34,7 +34,8 @@ def test_nine_in_ten_held_out_counties_are_right(spark, sample_dir):
 def test_held_out_counties_influence_no_prediction(spark, awkward_dir):
     tickets, known = read_clean(spark, awkward_dir), F.col("county_normalized")
     is_held_out = (F.col("summons_number") % 5 == 0) & (known != "OTHER")
-    moved = tickets.withColumn("county_normalized", F.when(is_held_out, "RICHMOND").otherwise(known))
+    elsewhere = F.when(is_held_out, "RICHMOND").otherwise(known)
+    moved = tickets.withColumn("county_normalized", elsewhere)
     predictions = rows(county.predict_county(tickets), "summons_number", "predicted_county")
     assert {predicted for _, predicted in predictions} <= set(COUNTIES)
     assert rows(county.predict_county(moved), "summons_number", "predicted_county") == predictions
@@ -79,8 +80,8 @@ def test_held_out_outcomes_influence_no_score(spark):
 def street_profiles(data_dir):
     sql = """SELECT street_name, hour_24, count(*) AS n FROM {{surviving_tickets}}
         WHERE street_name IS NOT NULL AND hour_24 >= 0 GROUP BY ALL"""
-    counts = exact(data_dir, sql).pivot(index="street_name", columns="hour_24", values="n").fillna(0)
-    counts = counts[counts.sum(axis=1) >= 20]
+    counts = exact(data_dir, sql).pivot(index="street_name", columns="hour_24", values="n")
+    counts = counts[counts.sum(axis=1) >= 20].fillna(0)
     return counts.div(counts.sum(axis=1), axis=0)
 
 
@@ -122,7 +123,8 @@ def test_days_after_the_cutoff_influence_no_forecast(spark):
 
     def forecasts(*later):
         schema = "issuing_agency string, issue_day date, ticket_count long"
-        ahead = forecast.forecast_daily(spark.createDataFrame([*mondays, *later], schema), start, cutoff)
+        daily = spark.createDataFrame([*mondays, *later], schema)
+        ahead = forecast.forecast_daily(daily, start, cutoff)
         return {row[:2]: row.forecast for row in ahead.collect()}
 
     unaffected, monday = forecasts(), cutoff + timedelta(1)

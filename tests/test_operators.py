@@ -154,7 +154,9 @@ def test_every_pair_one_edit_apart_is_found_once(spark, rng):
     items = [(block, text) for block in "xy" for text in rng.sample(texts, 50)]
     frame = spark.createDataFrame(items, "block string, text string")
     expected = [
-        (a, b) for a, b in combinations(sorted(items), 2) if a[0] == b[0] and one_edit_apart(a[1], b[1])
+        (a, b)
+        for a, b in combinations(sorted(items), 2)
+        if a[0] == b[0] and one_edit_apart(a[1], b[1])
     ]
 
     def pairs(spanning):

@@ -29,12 +29,14 @@ def test_exports_are_read_whatever_their_line_ends_and_compression(spark, tmp_pa
     (tmp_path / "later" / "b.csv.gz").write_bytes(gzip.compress(f'3,"open\n\n{second}'.encode()))
     records = csv_exports.records(csv_exports.read_lines(spark, str(tmp_path)))
     assert records.schema == csv_exports.RECORD_SCHEMA
-    found = rows(records, "summons_number", "street_name", "violation_time", "violation_description")
+    columns = ["summons_number", "street_name", "violation_time", "violation_description"]
+    found = rows(records, *columns)
     assert found == Counter([("1", 'A "B", C', "0752A", None), ("2", "ELM ST", "0752A", None)])
 
 
 def test_columns_are_found_by_their_headings(spark, tmp_path):
-    (tmp_path / "wide.csv").write_text("Summons Number,Street Code1,Street Name,Plate ID\n7,0,A,P1\n")
+    header = "Summons Number,Street Code1,Street Name,Plate ID"
+    (tmp_path / "wide.csv").write_text(f"{header}\n7,0,A,P1\n")
     lines = csv_exports.read_lines(spark, str(tmp_path))
     record = csv_exports.records(lines, csv_exports.header_layout(lines)).first().asDict()
     filled = {column: value for column, value in record.items() if value is not None}
@@ -125,6 +127,8 @@ def test_a_keyed_table_follows_upserts_and_deletes_through_snapshots(spark, tmp_
         expected = {name: n for name, n in (expected | upserts).items() if name not in deletes}
         assert rows(table.read()) == Counter(expected.items())
     assert rows(table.read(before=2)) == Counter([("b", 2), (None, 2)])
+    # A row that was picked in the snapshot must not come back once a change has replaced it.
+    assert table.read(before=2, only=lambda stored: stored.filter("count = 1")).isEmpty()
     with pytest.raises(ValueError, match="older"):
         table.merge(2, table.read())
 

@@ -13,7 +13,14 @@ from kerbstone.streaming import queries
 from kerbstone.streaming.counts import MonthlyCounts, TimeTable
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_table, rows, run_sql
-from tests.support.tables import HEADER_LINE, add_file, csv_line, delivery, ticket, write_data_folder
+from tests.support.tables import (
+    HEADER_LINE,
+    add_file,
+    csv_line,
+    delivery,
+    ticket,
+    write_data_folder,
+)
 
 STREAMS = SUBJECTS["streams"]
 
@@ -58,7 +65,8 @@ def test_a_late_ticket_unites_two_patrols_across_midnight(spark, tmp_path):
 def test_an_earlier_delivery_that_is_read_later_moves_the_fifth_arrival(spark, tmp_path):
     def offenders_after(*deliveries):
         add_file(tmp_path, "ticket_feed", deliveries)
-        return queries.stream_repeat_offenders(spark, str(tmp_path), str(tmp_path / "out")).collect()
+        offenders = queries.stream_repeat_offenders(spark, str(tmp_path), str(tmp_path / "out"))
+        return offenders.collect()
 
     week = [delivery(day, f"2024-02-0{day}", violation_code=str(day)) for day in range(1, 8)]
     assert offenders_after(*week) == [("ABC1234", 7, datetime(2024, 2, 5))]
@@ -71,7 +79,8 @@ def test_an_export_that_lands_again_under_another_name_changes_nothing(spark, tm
     landing.mkdir()
 
     def counts_after(file_name, *tickets):
-        (landing / file_name).write_text("\n".join([HEADER_LINE, '9,"open', *map(csv_line, tickets)]))
+        lines = [HEADER_LINE, '9,"open', *map(csv_line, tickets)]
+        (landing / file_name).write_text("\n".join(lines))
         records = csv_exports.records(csv_exports.stream_lines(spark, str(landing)))
         return rows(MonthlyCounts(spark, str(output)).catch_up(records))
 
