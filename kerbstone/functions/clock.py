@@ -22,58 +22,61 @@ def is_readable(clock: Column) -> Column:
 
 
 def lenient_hour(clock: Column) -> Column:
-    """The hour of a readable clock on the 24-hour dial, range unchecked."""
-    hour, marker = _written_hour(clock), clock.substr(5, 1)
-    return (
-        F.when(marker.isin("P", "p") & (hour != 12), hour + 12)
-        .when(marker.isin("A", "a") & (hour == 12), 0)
-        .otherwise(hour)
+    """The hour on the 24-hour dial, range unchecked; null if unreadable."""
+    hour, marker = _number_at(clock, 1), clock.substr(5, 1)
+    return hour + (
+        F.when((hour != 12) & marker.isin("P", "p"), 12)
+        .when((hour == 12) & marker.isin("A", "a"), -12)
+        .otherwise(0)
     )
 
 
 def lenient_minute(clock: Column) -> Column:
-    """The minute of a readable clock, range unchecked."""
-    return clock.substr(3, 2).try_cast("int")
+    """The minute, range unchecked; null if unreadable."""
+    return _number_at(clock, 3)
 
 
 def lenient_text(clock: Column) -> Column:
     """The lenient reading as HH:mm:00 (9930P gives 111:30:00); null if unreadable."""
     hour, minute = _two_digits(lenient_hour(clock)), _two_digits(lenient_minute(clock))
-    return F.when(is_readable(clock), F.concat_ws(":", hour, minute, F.lit("00")))
+    return F.concat(hour, F.lit(":"), minute, F.lit(":00"))
+
+
+def hour_and_minute(clock: Column) -> tuple[Column, Column]:
+    """The lenient reading, range unchecked; midnight if unreadable."""
+    return F.zeroifnull(lenient_hour(clock)), F.zeroifnull(lenient_minute(clock))
 
 
 def minute_of_day(clock: Column) -> Column:
     """Minutes since midnight by the lenient reading: 0 if unreadable, null if out of range."""
-    hour, minute = _below(24, lenient_hour(clock)), _below(60, lenient_minute(clock))
-    return F.when(is_readable(clock), hour * 60 + minute).otherwise(0)
+    hour, minute = hour_and_minute(clock)
+    return F.when(hour.between(0, 23) & minute.between(0, 59), hour * 60 + minute)
 
 
 def strict_hour(clock: Column) -> Column:
     """The hour 0-23 by the strict reading, else -1. Only upper-case markers move the hour."""
-    hour, marker = _written_hour(clock), clock.substr(5, 1)
-    on_dial = (
-        F.when((marker == "P") & (hour < 12), hour + 12)
-        .when((marker == "A") & (hour == 12), 0)
-        .otherwise(hour)
-    )
-    return F.when(clock.rlike(_STRICT_SHAPE) & (hour <= 23), on_dial).otherwise(INVALID_HOUR)
+    return F.coalesce(_strict_reading(clock), F.lit(INVALID_HOUR))
 
 
 def strict_label(clock: Column) -> Column:
     """The strict reading as HH:mm with the minutes unchecked, else 'Invalid'."""
-    hour = strict_hour(clock)
-    label = F.concat_ws(":", _two_digits(hour), clock.substr(3, 2))
-    return F.when(hour == INVALID_HOUR, "Invalid").otherwise(label)
+    hour = F.lpad(_strict_reading(clock).cast("string"), 2, "0")
+    return F.coalesce(F.concat(hour, F.lit(":"), clock.substr(3, 2)), F.lit("Invalid"))
 
 
-def _written_hour(clock: Column) -> Column:
-    return clock.substr(1, 2).try_cast("int")
+def _strict_reading(clock: Column) -> Column:
+    hour = _number_at(clock, 1)
+    shift = (
+        F.when((hour < 12) & clock.contains("P"), 12)
+        .when((hour == 12) & clock.contains("A"), -12)
+        .otherwise(0)
+    )
+    return F.when((hour <= 23) & clock.rlike(_STRICT_SHAPE), hour) + shift
 
 
-def _below(limit: int, number: Column) -> Column:
-    # The number if it lies in 0..limit-1, else null. Looking it up in a constant array parses
-    # the clock once; comparing it with both ends would parse it three times.
-    return F.get(F.sequence(F.lit(0), F.lit(limit - 1)), number)
+def _number_at(clock: Column, position: int) -> Column:
+    # Safe on any text, so Spark works it out once per projection however often it occurs there.
+    return F.when(clock.rlike(_LENIENT_SHAPE), clock).substr(position, 2).try_cast("int")
 
 
 def _two_digits(number: Column) -> Column:

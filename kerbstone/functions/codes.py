@@ -1,7 +1,5 @@
 """County aliases and the placeholders that stand for an unknown plate or officer."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,15 +19,21 @@ BLANK_PLATE = "BLANKPLATE"
 UNKNOWN_ISSUER = "0"
 
 
-def normalize_code(code: Column, aliases: Mapping[str, Sequence[str]], default: str) -> Column:
-    """The name whose aliases hold the code exactly; `default` for any other code and for null."""
-    matches = [F.when(code.isin(*codes), name) for name, codes in aliases.items()]
-    return F.coalesce(*matches, F.lit(default))
+def normalize_county(code: Column) -> Column:
+    """The county that a raw county code stands for; OTHER for any other code and for null."""
+    return county_of_alias(alias_number(code))
 
 
-def normalize_county(code: Column) -> Column:
-    """The county that a raw county code stands for, else OTHER."""
-    return normalize_code(code, COUNTY_ALIASES, OTHER_COUNTY)
+def alias_number(code: Column) -> Column:
+    """The place of a raw code among all COUNTY_ALIASES, from 1; 0 if it matches none exactly."""
+    aliases = [alias for aliases in COUNTY_ALIASES.values() for alias in aliases]
+    return F.zeroifnull(F.find_in_set(code, F.lit(",".join(aliases))))
+
+
+def county_of_alias(number: Column) -> Column:
+    """The county behind an `alias_number`."""
+    counties = [county for county, aliases in COUNTY_ALIASES.items() for _ in aliases]
+    return F.get(F.split(F.lit(",".join([OTHER_COUNTY, *counties])), ","), number)
 
 
 def is_usable_plate(plate: Column) -> Column:

@@ -16,14 +16,15 @@ _DAY_SHAPE = r"\A\d\d/\d\d/(?!0000)\d\d\d\d\z"
 
 def parse_day(text: Column) -> Column:
     """The date written exactly as MM/dd/yyyy; null for any other shape or an impossible day."""
-    # Casting the reordered text takes half the time of the pattern-driven parser.
-    reordered = F.concat_ws("-", text.substr(7, 4), text.substr(1, 2), text.substr(4, 2))
-    return F.when(text.rlike(_DAY_SHAPE), reordered.try_cast("date"))
+    return parse_moment(text, F.lit(0), F.lit(0)).cast("date")
 
 
-def at_minute(day: Column, minute_of_day: Column) -> Column:
-    """The moment that many minutes after the day's midnight."""
-    return F.timestamp_add("MINUTE", minute_of_day, day.cast("timestamp_ntz"))
+def parse_moment(text: Column, hour: Column, minute: Column) -> Column:
+    """That hour and minute of the day in `text`; null if there is no such day or time."""
+    # Arithmetic on the digits takes a fraction of the time of the pattern-driven parser.
+    digits = F.replace(F.when(text.rlike(_DAY_SHAPE), text), F.lit("/")).cast("int")
+    month, day = (digits / 1_000_000).cast("int"), (digits / 10_000).cast("int") % 100
+    return F.try_make_timestamp_ntz(digits % 10_000, month, day, hour, minute, F.lit(0))
 
 
 def iso_text(moment: Column, zone: str | None = None) -> Column:

@@ -90,7 +90,8 @@ def with_failed_checks(raw: DataFrame, agencies: DataFrame) -> DataFrame:
     reason_count = F.when(F.col("reasons") == "", 0).otherwise(F.size(F.split("reasons", ",")))
     return (
         with_lookup(raw, agencies, "issuing_agency")
-        .select(*raw.columns, evaluated_once(reasons).alias("reasons"))
+        .select(*raw.columns, reasons.alias("reasons"))
+        .withColumn("reasons", evaluated_once(F.col("reasons")))
         .withColumn("reason_count", reason_count)
     )
 

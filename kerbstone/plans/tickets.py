@@ -42,15 +42,12 @@ def with_timestamp(raw: DataFrame, missing_day: date | None = None) -> DataFrame
     An unreadable clock means midnight; a clock out of range gives no timestamp. Neither does a
     bad date, unless a stand-in `missing_day` is given to keep such tickets apart by their clocks.
     """
-    day = F.col("issue_day") if missing_day is None else F.coalesce("issue_day", F.lit(missing_day))
-    moment = dates.at_minute(day, _readings(raw.sparkSession)["minute_of_day"])
-    dated = _with_readings(raw, "issue_day", "clock_readable")
-    return dated.withColumn("issued_at", evaluated_once(moment))
+    return _with_readings(raw, missing_day)
 
 
 def prepare(raw: DataFrame, missing_day: date | None = None) -> DataFrame:
     """Add the timestamp columns and the report buckets `hour_24` and `county_normalized`."""
-    return _with_readings(with_timestamp(raw, missing_day), "hour_24", "county_normalized")
+    return _with_readings(raw, missing_day, "hour_24", "county_normalized")
 
 
 def distinct(raw: DataFrame) -> DataFrame:
@@ -65,10 +62,10 @@ def clean(raw: DataFrame, missing_day: date | None = None) -> DataFrame:
     this step. Columns that a report does not use are neither read nor shuffled.
     """
     # Spark hashes an aggregate of numbers but sorts one of text, so the county goes as a number.
-    county, names = "county_normalized", F.lit([*codes.COUNTIES, codes.OTHER_COUNTY])
-    rows = prepare(raw, missing_day).withColumn(county, F.array_position(names, F.col(county)))
+    rows = _with_readings(raw, missing_day, "hour_24", "county_alias")
     survivors = dedup.keep_lowest(rows, TICKET_KEY, "summons_number")
-    return survivors.withColumn(county, F.element_at(names, F.col(county).cast("int")))
+    county = codes.county_of_alias(F.col("county_alias"))
+    return survivors.withColumn("county_normalized", county).drop("county_alias")
 
 
 def clean_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -118,18 +115,29 @@ def iso_timestamp() -> Column:
     return dates.iso_text(F.col("issued_at")).alias("violation_iso_timestamp")
 
 
-def _with_readings(raw: DataFrame, *names: str) -> DataFrame:
-    return raw.withColumns({name: _readings(raw.sparkSession)[name] for name in names})
+def _with_readings(raw: DataFrame, missing_day: date | None, *buckets: str) -> DataFrame:
+    readings = _readings(raw.sparkSession, missing_day)
+    names = ["issue_day", "clock_readable", "issued_at", *buckets]
+    read = raw.withColumns({name: readings[name] for name in names})
+    return read.withColumn("issued_at", evaluated_once(F.col("issued_at")))
 
 
-@lru_cache(maxsize=1)
-def _readings(spark: SparkSession) -> dict[str, Column]:
+@lru_cache(maxsize=4)
+def _readings(spark: SparkSession, missing_day: date | None) -> dict[str, Column]:
     """What the raw fields mean. Kept per session, as building these takes half a second."""
-    clock_text = F.col("violation_time")
+    day_text, clock_text = F.col("issue_date"), F.col("violation_time")
+    time_of_day = clock.hour_and_minute(clock_text)
+    moment = dates.parse_moment(day_text, *time_of_day)
+    # Only the few rows without a timestamp have their day parsed a second time.
+    day = F.coalesce(moment.cast("date"), dates.parse_day(day_text))
+    if missing_day is not None:
+        stand_in = F.lit(f"{missing_day:%m/%d}/{missing_day.year:04}")
+        moment = F.when(day.isNull(), dates.parse_moment(stand_in, *time_of_day)).otherwise(moment)
     return {
-        "issue_day": dates.parse_day(F.col("issue_date")),
+        "issue_day": day,
         "clock_readable": clock.is_readable(clock_text),
-        "minute_of_day": clock.minute_of_day(clock_text),
+        "issued_at": moment,
         "hour_24": clock.strict_hour(clock_text),
+        "county_alias": codes.alias_number(F.col("violation_county")),
         "county_normalized": codes.normalize_county(F.col("violation_county")),
     }

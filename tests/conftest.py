@@ -14,6 +14,8 @@ from tests.support.tables import write_data_folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        # A failed task is tried again, as on a cluster.
+        "spark.master": "local[8,2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",

@@ -41,6 +41,8 @@ def assert_same_table(actual, expected):
     exact = [name for name in expected.column_names if name not in fractions]
     order = [(name, "ascending") for name in exact + fractions]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
+    if actual.columns == expected.columns:
+        return
     for got, wanted in zip(actual.to_pylist(), expected.to_pylist(), strict=True):
         assert got == {name: _within_rounding(value) for name, value in wanted.items()}
 

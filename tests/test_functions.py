@@ -116,14 +116,15 @@ def test_calendar_labels(spark):
 
 def test_moments_keep_their_wall_clock_across_daylight_saving(spark):
     def described(text):
-        moment = text.cast("timestamp_ntz")
-        midnight = dates.at_minute(moment.cast("date"), F.lit(0))
+        day, hour, minute = (F.split(text, "[ :]")[part] for part in range(3))
+        moment = dates.parse_moment(day, hour.cast("int"), minute.cast("int"))
+        midnight = dates.parse_moment(day, F.lit(0), F.lit(0))
         return F.struct(dates.iso_text(moment), dates.minutes_between(midnight, moment))
 
     examples = {
-        "2024-03-10 02:30": ("2024-03-10T02:30:00Z", 150),
-        "2023-11-05 03:00": ("2023-11-05T03:00:00Z", 180),
-        "0001-01-01 00:01": ("0001-01-01T00:01:00Z", 1),
+        "03/10/2024 02:30": ("2024-03-10T02:30:00Z", 150),
+        "11/05/2023 03:00": ("2023-11-05T03:00:00Z", 180),
+        "01/01/0001 00:01": ("0001-01-01T00:01:00Z", 1),
     }
     assert_examples(spark, described, examples)
 
@@ -143,7 +144,7 @@ def test_time_slots_run_on_before_1970(spark):
 
 def test_county_codes_match_exactly(spark):
     mapped = {"NYC": "MANHATTAN", "K": "BROOKLYN", "QUEEN": "QUEENS", "BX": "BRONX"}
-    unmapped = dict.fromkeys([None, "", "ny", "K ", "BROOKLYN", "RICHMOND"], "OTHER")
+    unmapped = dict.fromkeys([None, "", "ny", "K ", "NY,NYC", "BROOKLYN", "RICHMOND"], "OTHER")
     assert_examples(spark, codes.normalize_county, {**mapped, "RC": "RICHMOND", **unmapped})
 
 

@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from kerbstone import statements
@@ -68,6 +69,25 @@ def test_a_rerun_after_a_stop_leaves_all_nine_tables_complete(spark, awkward_dir
         assert_same_table(stored, run_sql(awkward_dir, statements.load(statement)))
 
 
+def test_tasks_that_fail_halfway_double_neither_rows_nor_metrics(spark, tmp_path):
+    @F.udf("boolean")
+    def is_spared(plate):
+        if plate == "XYZ9" and TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "failed").touch()
+            raise OSError("lost on purpose")
+        return True
+
+    class FlakySink(Sink):
+        def overwrite(self, table, rows):
+            super().overwrite(table, rows.filter(is_spared("plate_id")))
+
+    sink = FlakySink(spark, str(tmp_path))
+    run = reports.refresh(frame(spark, "tickets", TICKETS), sink, "time_total")
+    assert (tmp_path / "failed").exists()
+    assert run.metrics == {"time_total": {"duplicates_dropped": 2}}
+    assert run.read("time_total").count() == 10
+
+
 def test_an_unknown_job_is_refused_before_anything_is_written(spark, sink, tmp_path):
     with pytest.raises(ValueError, match="unknown job 'hotspot'"):
         reports.refresh(frame(spark, "tickets", TICKETS), sink, "hotspot")
