@@ -44,7 +44,7 @@ def lenient_text(clock: Column) -> Column:
 
 def hour_and_minute(clock: Column) -> tuple[Column, Column]:
     """The lenient reading, range unchecked; midnight if unreadable."""
-    return F.zeroifnull(lenient_hour(clock)), F.zeroifnull(lenient_minute(clock))
+    return F.coalesce(lenient_hour(clock), F.lit(0)), F.coalesce(lenient_minute(clock), F.lit(0))
 
 
 def minute_of_day(clock: Column) -> Column:

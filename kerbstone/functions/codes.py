@@ -26,14 +26,14 @@ def normalize_county(code: Column) -> Column:
 
 def alias_number(code: Column) -> Column:
     """The place of a raw code among all COUNTY_ALIASES, from 1; 0 if it matches none exactly."""
-    aliases = [alias for aliases in COUNTY_ALIASES.values() for alias in aliases]
-    return F.zeroifnull(F.find_in_set(code, F.lit(",".join(aliases))))
+    known = [alias for aliases in COUNTY_ALIASES.values() for alias in aliases]
+    return F.coalesce(F.array_position(F.lit(known), code).cast("int"), F.lit(0))
 
 
 def county_of_alias(number: Column) -> Column:
     """The county behind an `alias_number`."""
     counties = [county for county, aliases in COUNTY_ALIASES.items() for _ in aliases]
-    return F.get(F.split(F.lit(",".join([OTHER_COUNTY, *counties])), ","), number)
+    return F.get(F.lit([OTHER_COUNTY, *counties]), number)
 
 
 def is_usable_plate(plate: Column) -> Column:

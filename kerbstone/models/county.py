@@ -17,7 +17,7 @@ _SMOOTHING = 0.02
 
 
 def predict_county(tickets: DataFrame) -> DataFrame:
-    """A `predicted_county` for tickets of 'unknown' county, and for 'held_out' ones to judge it by.
+    """A `predicted_county` for tickets of 'unknown' county, and for 'held_out' ones to check it on.
 
     The model is naive Bayes over hashed clues: one pass to train, and no vocabulary to collect.
     """

@@ -1,4 +1,4 @@
-"""The split between rows to learn from and rows to judge a model by."""
+"""The split between rows to learn from and rows to evaluate a model on."""
 
 from pyspark.sql import Column
 

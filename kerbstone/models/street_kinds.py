@@ -1,13 +1,19 @@
 """Kinds of street, learned from the hours at which they are ticketed."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.concurrency import run_together
 from kerbstone.plans.hotspots.streets import hourly_counts
 from kerbstone.scratch import materialize_measured
 
+# One unlucky start can spend a cluster on a few odd streets and merge two real kinds.
+_STARTS = 3
+
 
 def cluster_streets(
     tickets: DataFrame, clusters: int = 4, min_tickets: int = 20, seed: int = 0
@@ -23,9 +29,7 @@ def cluster_streets(
     )
     if measured["streets"]:
         featured = profiles.withColumn("features", array_to_vector(F.col("shares")))
-        # The block solver fails when there are fewer different profiles than clusters.
-        means = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_id")
-        assigned = means.fit(featured).transform(featured)
+        assigned = _best_fit(featured, clusters, seed).transform(featured)
     else:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
 
@@ -37,3 +41,10 @@ def cluster_streets(
     return assigned.join(F.broadcast(centres), "cluster_id").select(
         "street_name", "ticket_count", "cluster_id", distance.alias("squared_distance")
     )
+
+
+def _best_fit(featured: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    # The block solver fails when there are fewer different profiles than clusters.
+    starts = [KMeans(k=clusters, seed=seed + start, solver="row") for start in range(_STARTS)]
+    fitted = run_together(featured.sparkSession, [partial(each.fit, featured) for each in starts])
+    return min(fitted, key=lambda model: model.summary.trainingCost)

@@ -71,14 +71,14 @@ def calendar_stats(daily: DataFrame) -> DataFrame:
 def unusual_days(daily: DataFrame, factor: float = 2, min_days: int = 5) -> DataFrame:
     """The `daily_counts` more than `factor` times above or below the weekday's median.
 
-    Weekdays on which the agency was active fewer than `min_days` times are not judged.
+    Weekdays on which the agency was active fewer than `min_days` times are skipped.
     """
     weekday = Window.partitionBy(AGENCY, F.weekday("issue_day"))
     count, usual = F.col("ticket_count"), F.col("usual_count")
     median = F.when(F.count("*").over(weekday) >= min_days, F.median(count).over(weekday))
     direction = F.when(count > usual * factor, "high").when(count < usual / factor, "low")
-    judged = daily.withColumn("usual_count", median).withColumn("direction", direction)
-    return with_known(judged, "direction")
+    compared = daily.withColumn("usual_count", median).withColumn("direction", direction)
+    return with_known(compared, "direction")
 
 
 def issuer_workload(tickets: DataFrame) -> DataFrame:

@@ -24,6 +24,10 @@ _CONNECTOR_OPTIONS = {
     "es.index.auto.create": "true",
     "es.mapping.id": _ID,
     "es.mapping.exclude": _ID,
+    # Read back what was written: timestamps and empty text as text, no index as an empty table.
+    "es.mapping.date.rich": "false",
+    "es.field.read.empty.as.null": "false",
+    "es.index.read.missing.as.empty": "true",
 }
 # About 10 MB, a size that the service takes in one request.
 _BULK_OPTIONS = {"maxRecordsPerFile": "40000"}

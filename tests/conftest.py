@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         "spark.master": "local[8,2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "3",
         # A zone with daylight saving, which no result may depend on.
@@ -43,7 +42,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def large_dir():
-    """Ten times as many, enough to judge estimates and models by."""
+    """Ten times as many, enough to evaluate estimates and models on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

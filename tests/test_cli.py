@@ -1,11 +1,12 @@
 """The command line, from arguments to written tables. The exports are made up."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from kerbstone import cli
-from kerbstone.catalog import QUERIES
+from kerbstone.catalog import QUERIES, purpose
 from tests.support.compare import rows
 from tests.support.tables import HEADER_LINE, csv_line, ticket
 
@@ -37,6 +38,12 @@ def test_list_names_every_query(capsys):
     assert listed >= QUERIES.keys()
 
 
+def test_the_readme_gives_every_query_its_purpose():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for name, query in QUERIES.items():
+        assert f"| `{name}` | {purpose(query)} |" in readme
+
+
 @pytest.mark.parametrize(
     "command",
     [

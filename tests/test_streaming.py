@@ -62,6 +62,26 @@ def test_a_late_ticket_unites_two_patrols_across_midnight(spark, tmp_path):
     assert patrols_after(bridge) == {("2024-01-31T23:00:00Z", "2024-02-01T00:30:00Z", 4, 2)}
 
 
+def test_patrols_recover_from_a_stop_between_their_two_tables(spark, tmp_path):
+    output = tmp_path / "out"
+    for number, clock in enumerate(["0830A", "0800A"]):
+        add_file(tmp_path, "ticket_feed", [delivery(number, violation_time=clock)])
+        queries.stream_issuer_rounds(spark, str(tmp_path), str(output))
+    forget_commit(output, 1)
+    (output / "table" / "changes" / "version=1" / "_SUCCESS").unlink()
+    patrols = queries.stream_issuer_rounds(spark, str(tmp_path), str(output))
+    assert patrols.collect() == [("100", "2024-01-31T08:00:00Z", "2024-01-31T08:30:00Z", 2, 1)]
+
+
+def test_copies_of_one_delivery_do_not_reach_the_state_store(spark, tmp_path):
+    add_file(tmp_path, "ticket_feed", [delivery(1)] * 30_000)
+    table = TimeTable(spark, str(tmp_path / "out"))
+    running = table.start(stream_feed(spark, str(tmp_path)))
+    running.awaitTermination()
+    assert table.read().count() == 1
+    assert running.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_an_earlier_delivery_that_is_read_later_moves_the_fifth_arrival(spark, tmp_path):
     def offenders_after(*deliveries):
         add_file(tmp_path, "ticket_feed", deliveries)
