@@ -45,6 +45,9 @@ def cluster_streets(
 
 def _best_fit(featured: DataFrame, clusters: int, seed: int) -> KMeansModel:
     # The block solver fails when there are fewer different profiles than clusters.
-    starts = [KMeans(k=clusters, seed=seed + start, solver="row") for start in range(_STARTS)]
+    starts = [
+        KMeans(k=clusters, seed=seed + start, solver="row", predictionCol="cluster_id")
+        for start in range(_STARTS)
+    ]
     fitted = run_together(featured.sparkSession, [partial(each.fit, featured) for each in starts])
     return min(fitted, key=lambda model: model.summary.trainingCost)
