@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from kerbstone.functions import streets
 from kerbstone.functions.codes import OTHER_COUNTY
-from kerbstone.operators.counting import most_frequent
+from kerbstone.operators.counting import aggregate_by_each, most_frequent
 from kerbstone.operators.neighbours import one_edit_pairs
 from kerbstone.operators.skew import with_group_totals
 from kerbstone.plans.tickets import count_by, with_known
 from kerbstone.scratch import materialize
 
+# Where a street lies, from the most telling clue to the least.
+_PLACES = ("precinct", "county")
+
 
 def fill_county(tickets: DataFrame) -> DataFrame:
     """County counts before and after moving tickets of unknown county to their street's county.
@@ -55,8 +58,9 @@ def resolve_streets(tickets: DataFrame, typo_rate: float = 0.02) -> DataFrame:
     without a name have the method 'blank' and together form the null street.
     """
     precinct = streets.precinct_number(F.col("violation_location")).alias("precinct")
+    county = F.nullif("county_normalized", F.lit(OTHER_COUNTY)).alias("county")
     sightings = materialize(
-        count_by(tickets, "street_name", precinct)
+        count_by(tickets, "street_name", precinct, county)
         .withColumn("canonical", streets.canonical_street(F.col("street_name")))
         .withColumn("bare", streets.without_remarks(F.col("canonical")))
         .withColumn("name", streets.with_mended_type(F.col("bare"))),
@@ -98,16 +102,19 @@ def _typos(sightings: DataFrame, typo_rate: float) -> DataFrame:
     """The names that are slips of the pen, each with the name that was `meant`.
 
     Real streets are often one character apart, so spelling is not enough. A slip is also rare
-    beside its street (one ticket, plus `typo_rate` of the street's) and in no other precinct.
+    beside its street (one ticket, plus `typo_rate` of the street's) and in the same precinct, or
+    where that is unknown, in no other county.
     """
-    by_precinct = (
-        with_known(sightings, "name")
-        .groupBy("name", "precinct")
-        .agg(F.sum("ticket_count").alias("tickets"))
+    by_place = aggregate_by_each(
+        with_known(sightings, "name"),
+        {place: ["name", place] for place in _PLACES},
+        "place",
+        F.sum("ticket_count").alias("tickets"),
     )
-    names = by_precinct.groupBy("name").agg(
-        F.sum("tickets").alias("tickets"),
-        most_frequent(F.col("precinct"), F.col("tickets")).alias("precinct"),
+    tickets = F.col("tickets")
+    names = by_place.groupBy("name").agg(
+        F.sum(F.when(F.col("place") == _PLACES[0], tickets)).alias("tickets"),
+        *(most_frequent(F.col(place), tickets).alias(place) for place in _PLACES),
     )
     # Numbers must agree: 41 ST is never a slip for 42 ST.
     names = names.withColumn("digits", F.regexp_replace("name", "[^0-9]", ""))
@@ -115,7 +122,7 @@ def _typos(sightings: DataFrame, typo_rate: float) -> DataFrame:
 
     slip, street = F.col("slip"), F.col("street")
     rare = slip["tickets"] <= 1 + street["tickets"] * typo_rate
-    nearby = F.coalesce(slip["precinct"] == street["precinct"], F.lit(True))
+    nearby = F.coalesce(*(slip[place] == street[place] for place in _PLACES), F.lit(True))
     candidates = materialize(
         pairs.selectExpr("stack(2, a, b, b, a) AS (slip, street)")
         .filter((slip["tickets"] < street["tickets"]) & rare & nearby)

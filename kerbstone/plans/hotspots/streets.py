@@ -56,17 +56,14 @@ def hourly_counts(tickets: DataFrame) -> DataFrame:
 
 def peak_hours(tickets: DataFrame, hours: int = 3) -> DataFrame:
     """Each street's busiest stretch of `hours` hours, which may wrap past midnight."""
-    two_days = F.concat("by_hour", "by_hour")
-    stretches = F.transform(
-        "by_hour",
-        lambda _, start: F.aggregate(
-            F.slice(two_days, start + 1, hours), F.lit(0).cast("long"), lambda a, b: a + b
-        ),
+    stretches = ", ".join(
+        " + ".join(f"by_hour[{hour % 24}]" for hour in range(start, start + hours))
+        for start in range(24)
     )
     peak = F.array_max("stretches")
     return (
         hourly_counts(tickets)
-        .withColumn("stretches", stretches)
+        .withColumn("stretches", F.expr(f"array({stretches})"))
         .select(
             STREET,
             "ticket_count",

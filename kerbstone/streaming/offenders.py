@@ -44,28 +44,34 @@ class RepeatOffenders(UpsertedTable):
         return deliveries.unionByName(new_tickets, allowMissingColumns=True)
 
     def _store(self, updates: DataFrame, batch: int) -> None:
-        arrival = F.min("received_at").alias("received_at")
-        is_new = F.count_if(F.col("received_at").isNull()).alias("violation_count")
-        with cached(updates.groupBy(*TICKET_KEY).agg(arrival, is_new)) as tickets:
-            plates = tickets.select("plate_id").distinct()
+        delivered = updates.groupBy(*TICKET_KEY).agg(
+            F.min("received_at").alias("received_at"),
+            F.count_if(F.col("received_at").isNull()).alias("new"),
+        )
+        with cached(delivered):
+            plates = delivered.select("plate_id").distinct()
             stored = self._table.read(batch, only=lambda rows: with_keys(rows, plates, self.keys))
-            arrivals = (
-                stored.select("plate_id", F.inline("earliest"))
-                .unionByName(self._earliest(tickets))
-                .groupBy(*TICKET_KEY)
-                .agg(arrival)
-            )
-            counts = stored.drop("earliest").union(tickets.select("plate_id", "violation_count"))
-            listed = F.when(F.col("received_at").isNotNull(), F.struct(*_ARRIVAL))
-            merged = (
-                counts.unionByName(self._earliest(arrivals), allowMissingColumns=True)
-                .groupBy("plate_id")
-                .agg(
-                    F.sum("violation_count").alias("violation_count"),
-                    F.sort_array(F.collect_list(listed)).alias("earliest"),
-                )
+            self._table.merge(batch, self._brought_up_to_date(stored, delivered))
+
+    def _brought_up_to_date(self, stored: DataFrame, delivered: DataFrame) -> DataFrame:
+        """The row of each plate with a `delivered` ticket, continued from its `stored` one."""
+        counts = stored.drop("earliest").union(delivered.select("plate_id", "new"))
+        arrivals = (
+            stored.select("plate_id", F.inline("earliest"))
+            .unionByName(self._earliest(delivered))
+            .groupBy(*TICKET_KEY)
+            .agg(F.min("received_at").alias("received_at"))
+        )
+        # At most `threshold` of a plate's rows are arrivals, which bounds the list.
+        arrival = F.when(F.col("received_at").isNotNull(), F.struct(*_ARRIVAL))
+        return (
+            counts.unionByName(self._earliest(arrivals), allowMissingColumns=True)
+            .groupBy("plate_id")
+            .agg(
+                F.sum("violation_count").alias("violation_count"),
+                F.sort_array(F.collect_list(arrival)).alias("earliest"),
             )
-            self._table.merge(batch, merged)
+        )
 
     def _earliest(self, tickets: DataFrame) -> DataFrame:
         leading = top_per_group(tickets, ["plate_id"], _ARRIVAL, self._threshold)

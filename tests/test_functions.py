@@ -101,6 +101,20 @@ def test_only_real_days_in_the_exact_format_are_parsed(spark):
     assert_examples(spark, lambda text: dates.parse_day(text).cast("string"), examples)
 
 
+def test_every_month_and_day_is_read_as_the_calendar_has_it(spark):
+    def on_calendar(*parts):
+        try:
+            return date(*parts).isoformat()
+        except ValueError:
+            return None
+
+    examples = {
+        f"{month:02}/{day:02}/{year:04}": on_calendar(year, month, day)
+        for year, month, day in product([0, 4, 1900, 2000, 2023, 9999], range(14), range(33))
+    }
+    assert_examples(spark, lambda text: dates.parse_day(text).cast("string"), examples)
+
+
 def test_calendar_labels(spark):
     def labels(day):
         return F.struct(dates.day_label(day), dates.month_or_unknown(day), dates.fiscal_year(day))

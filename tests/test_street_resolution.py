@@ -14,13 +14,13 @@ from tests.support.compare import run_sql
 from tests.support.tables import frame, ticket
 
 
-def resolved(spark, entries):
+def resolved(spark, entries, *further_tickets):
     """The street that each entry resolves to, given one (entry, precinct) per ticket."""
     tickets = [
         ticket(number, plate_id=f"P{number}", street_name=entry, violation_location=precinct)
         for number, (entry, precinct) in enumerate(entries)
     ]
-    found = repair.resolve_streets(clean(frame(spark, "tickets", tickets)))
+    found = repair.resolve_streets(clean(frame(spark, "tickets", [*tickets, *further_tickets])))
     return dict(found.select("street_name", "resolved_street").collect())
 
 
@@ -56,7 +56,9 @@ def test_corrupted_entries_resolve_to_their_streets(spark):
 def test_real_streets_one_character_apart_stay_apart(spark):
     busy = [("ELM ST", "1"), ("41 AVE", "1")] * 100
     lookalikes = [("ELK ST", "1")] * 30 + [("ELY ST", "9"), ("42 AVE", "1")]
-    assert all(entry == street for entry, street in resolved(spark, busy + lookalikes).items())
+    in_another_county = ticket(-1, street_name="ELF ST", violation_county="BX")
+    found = resolved(spark, busy + lookalikes, in_another_county)
+    assert all(entry == street for entry, street in found.items())
 
 
 def test_every_entry_is_listed_once_and_street_totals_are_whole(spark, awkward_dir):
