@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.plans.corrections import row_changes
-from kerbstone.plans.offenders.repeat import REPEAT_THRESHOLD, plate_counts
-from kerbstone.plans.tickets import TICKET_KEY, distinct, with_timestamp, with_usable_plate
+from kerbstone.plans.offenders.repeat import REPEAT_THRESHOLD
+from kerbstone.plans.tickets import TICKET_KEY, with_timestamp, with_usable_plate
 from kerbstone.scratch import materialize
 from kerbstone.sources.versioned import KeyedTable
 
@@ -19,32 +19,32 @@ class RepeatOffenderList:
         self._table = KeyedTable(spark, location, _SCHEMA, ["plate_id"])
         self._threshold = threshold
 
-    def load(self, raw: DataFrame) -> None:
-        """Store the list for the tickets as they were issued, unless an earlier run has done so."""
-        if self._table.next_version() == 0:
-            counts = plate_counts(distinct(raw))
-            self._table.merge(0, counts.filter(F.col("violation_count") >= self._threshold))
-
     def correct(self, raw: DataFrame, corrections: DataFrame) -> DataFrame:
         """Bring the list in line with `raw` under all `corrections` so far.
 
-        Only plates that a correction touches are recounted, and only rows that differ are written.
-        Returns the plates that the corrections make enter the list, leave it or change count.
+        The first run counts every plate and stores the list as issued; later ones recount only the
+        plates that a correction touches. Then just the rows that differ are written. Returns the
+        plates that the corrections make enter the list, leave it or change count.
         """
-        self.load(raw)
-        recounted = materialize(_recount(raw, corrections), "recounted-plates")
         before, after = F.col("count_before"), F.col("count_after")
         was_listed, is_listed = before >= self._threshold, after >= self._threshold
+        changes = materialize(with_usable_plate(row_changes(raw, corrections)), "ticket-changes")
+        if self._table.next_version() == 0:
+            counts = materialize(_counts(raw, changes).filter(was_listed | is_listed), "counts")
+            issued = counts.filter(was_listed).select("plate_id", before.alias("violation_count"))
+            self._table.merge(0, issued)
+        else:
+            counts = materialize(_counts(_of_touched_plates(raw, changes), changes), "counts")
 
         stored = self.read()
-        listed = recounted.filter(is_listed).select("plate_id", after.alias("violation_count"))
+        listed = counts.filter(is_listed).select("plate_id", after.alias("violation_count"))
         self._table.merge(
             self._table.next_version(),
             upserts=listed.join(stored, listed.columns, "left_anti"),
-            deletes=recounted.filter(~is_listed).join(stored, "plate_id", "left_semi"),
+            deletes=counts.filter(~is_listed).join(stored, "plate_id", "left_semi"),
         )
         kind = F.when(~was_listed, "entered").when(~is_listed, "left").otherwise("recounted")
-        changed = recounted.filter((before != after) & (was_listed | is_listed))
+        changed = counts.filter((before != after) & (was_listed | is_listed))
         return changed.withColumn("change_type", kind)
 
     def read(self) -> DataFrame:
@@ -52,11 +52,15 @@ class RepeatOffenderList:
         return self._table.read()
 
 
-def _recount(raw: DataFrame, corrections: DataFrame) -> DataFrame:
-    changes = materialize(with_usable_plate(row_changes(raw, corrections)), "ticket-changes")
+def _of_touched_plates(raw: DataFrame, changes: DataFrame) -> DataFrame:
     # Stored, so that the join is broadcast if they are few and split on a fleet plate if not.
     plates = materialize(changes.select("plate_id").distinct(), "touched-plates")
-    issued = with_timestamp(raw.join(plates, "plate_id", "left_semi"))
+    return raw.join(plates, "plate_id", "left_semi")
+
+
+def _counts(raw: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each plate's distinct tickets without and with the `row_changes`, from one pass."""
+    issued = with_timestamp(with_usable_plate(raw))
     rows = (
         issued.selectExpr(*TICKET_KEY, "1 AS before", "1 AS after")
         .unionByName(changes.selectExpr(*TICKET_KEY, "0 AS before", "amended - withdrawn AS after"))
