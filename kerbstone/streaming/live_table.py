@@ -15,6 +15,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_MIN_CLUSTER_PARTITIONS = 200
 
 
 class LiveTable(ABC):
@@ -38,7 +39,8 @@ class LiveTable(ABC):
         """Take in a batch `every` so often, such as '1 minute', or just what is waiting now."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(source).option("checkpointLocation", f"{self.location}/checkpoint")
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(self.spark))}
+        with _default_settings(self.spark, {**_STATE_SETTINGS, **partitions}):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
@@ -88,6 +90,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core. The first run fixes the number, so a cluster gets room to grow."""
+    context = spark.sparkContext
+    at_least = 1 if context.master.startswith("local") else _MIN_CLUSTER_PARTITIONS
+    return max(context.defaultParallelism, at_least)
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the `settings` that the session leaves unset. A stream keeps what it starts with."""

@@ -125,3 +125,14 @@ def test_a_running_stream_picks_up_new_files_and_keeps_its_state_on_disk(spark,
     assert table.read().count() == 2
     assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_state_is_split_by_core_unless_the_session_names_a_number(spark, tmp_path):
+    add_file(tmp_path, "ticket_feed", [delivery(1)])
+    unsized = spark.newSession()
+    unsized.conf.unset("spark.sql.shuffle.partitions")
+    for session, expected in ((spark, 3), (unsized, 8)):
+        table = TimeTable(session, str(tmp_path / f"out-{expected}"))
+        running = table.start(stream_feed(session, str(tmp_path)))
+        running.awaitTermination()
+        assert running.lastProgress.stateOperators[0].numShufflePartitions == expected
