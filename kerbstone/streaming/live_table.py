@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,6 +18,9 @@ _STATE_SETTINGS = {
 }
 _MIN_CLUSTER_PARTITIONS = 200
 
+# Held while the session carries one stream's settings, so that another cannot lose them midway.
+_STARTING = Lock()
+
 
 class LiveTable(ABC):
     """A table under `location` with the checkpoint of the stream that feeds it.
@@ -40,7 +44,7 @@ class LiveTable(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(source).option("checkpointLocation", f"{self.location}/checkpoint")
         partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(self.spark))}
-        with _default_settings(self.spark, {**_STATE_SETTINGS, **partitions}):
+        with _STARTING, _default_settings(self.spark, {**_STATE_SETTINGS, **partitions}):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:

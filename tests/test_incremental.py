@@ -92,6 +92,18 @@ def test_only_changed_months_are_rewritten(spark, tmp_path):
     assert files() == after
 
 
+def test_the_only_ticket_is_voided_and_then_restored(spark, tmp_path):
+    table, raw = MonthlyTimeTable(spark, str(tmp_path)), frame(spark, "tickets", [ticket(1)])
+
+    def report(*corrections):
+        return table.correct(raw, frame(spark, "ticket_corrections", corrections)).collect()
+
+    assert report() == [("2024-01", 1, 0, 0, 1)]
+    assert report(void(1, 1)) == [("2024-01", 1, 0, 1, 0)]
+    assert table.read().isEmpty()
+    assert report(void(1, 1), amendment(2, 1)) == [("2024-01", 1, 0, 0, 1)]
+
+
 def test_loading_the_months_leaves_other_files_at_the_location_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     MonthlyTimeTable(spark, str(tmp_path)).load(frame(spark, "tickets", [ticket(1)]))
