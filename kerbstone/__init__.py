@@ -1,3 +1,10 @@
 """Kerbstone: parking-ticket analytics on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Code that runs in tasks is sent to executors whole, so they need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

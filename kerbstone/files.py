@@ -34,6 +34,12 @@ def make_temporary(spark: SparkSession, folder: str) -> None:
     file_system.deleteOnExit(path)
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this application wrote, with all that it holds."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -7,6 +7,7 @@ step, so the graph shrinks by a constant factor whatever its shape: even a chain
 steps that is logarithmic in its length.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbstone.scratch import materialize, materialize_measured
+from kerbstone.scratch import materialize, materialize_measured, temporary_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,7 +25,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes are non-null integers or strings. `component` is one node of the component, the same
     for all its members; which one may vary between runs.
     """
-    edges = edges.toDF("x", "y")
+    with temporary_tables() as keep:
+        levels = _contractions(edges.toDF("x", "y"))
+        labels = materialize(levels.pop(), "components")
+        for level in reversed(levels):
+            merged = level.join(labels.toDF("component", "wider"), "component", "left")
+            merged = merged.select("node", F.coalesce("wider", "component").alias("component"))
+            labels = materialize(merged, "components")
+        return keep(labels)
+
+
+def lowest_connected(nodes: int, one_end: np.ndarray, other_end: np.ndarray) -> np.ndarray:
+    """For each of `nodes` nodes numbered from 0, the lowest that these edges connect it to."""
+    root = np.arange(nodes)
+    while len(one_end):
+        np.minimum.at(root, np.maximum(one_end, other_end), np.minimum(one_end, other_end))
+        while not np.array_equal(root, jumped := root[root]):
+            root = jumped
+        apart = root[one_end] != root[other_end]
+        one_end, other_end = root[one_end[apart]], root[other_end[apart]]
+    return root
+
+
+def _contractions(edges: DataFrame) -> list[DataFrame]:
+    """For each step, the `component` that each `node` was merged into; the last step is final."""
     levels = []
     for step in count():
         # A node has at most one root per task, which bounds this window.
@@ -35,16 +59,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         levels.append(roots.select("node", F.col("leader").alias("component")).distinct())
         if not measured["ties"]:
-            break
+            return levels
         edges = roots.filter(is_tie).select("root", "leader").distinct().toDF("x", "y")
 
-    labels = levels.pop()
-    for level in reversed(levels):
-        merged = level.join(labels.toDF("component", "wider"), "component", "left")
-        merged = merged.select("node", F.coalesce("wider", "component").alias("component"))
-        labels = materialize(merged, "components")
-    return labels
-
 
 def _local_roots(edges: DataFrame, step: int) -> DataFrame:
     """For each task and each node that it sees, the best-ranked node connected to it there."""
@@ -56,26 +73,17 @@ def _local_roots(edges: DataFrame, step: int) -> DataFrame:
     ends = ends.selectExpr("low.node", "high.node", "low.rank", "high.rank")
     # Edges with the same worse end meet in a task; rebalancing splits those of a hub by size.
     spread = ends.toDF("low", "high", "low_rank", "high_rank").hint("rebalance", "high")
+    node_type = edges.schema["x"].dataType.simpleString()
+    return spread.mapInArrow(_collapse, f"node {node_type}, root {node_type}")
 
-    # Nested, so that it is sent to executors whole and they need not import this package.
-    def collapse(batches):
-        batches = list(batches)
-        if not batches:
-            return
-        piece = pa.Table.from_batches(batches)
-        mentions = pa.chunked_array(piece["low"].chunks + piece["high"].chunks)
-        ranks = pa.chunked_array(piece["low_rank"].chunks + piece["high_rank"].chunks)
-        nodes = pc.unique(mentions.take(pc.sort_indices(ranks)))
-        low, high = np.split(pc.index_in(mentions, nodes).to_numpy(), 2)
-
-        root = np.arange(len(nodes))
-        while len(low):
-            np.minimum.at(root, np.maximum(low, high), np.minimum(low, high))
-            while not np.array_equal(root, jumped := root[root]):
-                root = jumped
-            apart = root[low] != root[high]
-            low, high = root[low[apart]], root[high[apart]]
-        yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
-    node_type = edges.schema["x"].dataType.simpleString()
-    return spread.mapInArrow(collapse, f"node {node_type}, root {node_type}")
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = list(batches)
+    if not batches:
+        return
+    piece = pa.Table.from_batches(batches)
+    mentions = pa.chunked_array(piece["low"].chunks + piece["high"].chunks)
+    ranks = pa.chunked_array(piece["low_rank"].chunks + piece["high_rank"].chunks)
+    nodes = pc.unique(mentions.take(pc.sort_indices(ranks)))
+    root = lowest_connected(len(nodes), *np.split(pc.index_in(mentions, nodes).to_numpy(), 2))
+    yield pa.record_batch({"node": nodes, "root": nodes.take(root)})

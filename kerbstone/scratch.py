@@ -2,12 +2,18 @@
 
 A written table cuts lineage and outlives any executor. Unlike a checkpoint it is also read by
 column, and it gives the planner a true size, so Spark broadcasts it in a join only if it is small.
+
+A table lasts until it is released, or else until the application ends.
 """
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -15,6 +21,10 @@ from kerbstone import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Where `materialize` put each table. No other path is ever released.
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_temporary: ContextVar[list[DataFrame]] = ContextVar("temporary")
+
 
 def new_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's scratch folder, which lasts until it ends."""
@@ -27,11 +37,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = new_path(spark, label)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _paths[table] = path
+    _temporary.get([]).append(table)
+    return table
 
 
 def materialize_measured(
-    rows: DataFrame, label: str, **aggregates: Column
+    rows: DataFrame, label: str, /, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and also return aggregates taken while the rows were being written."""
     observation = Observation()
@@ -39,6 +52,34 @@ def materialize_measured(
     return materialize(observed, label), observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that `materialize` returned; any other DataFrame is left alone."""
+    for table in tables:
+        if path := _paths.pop(table, None):
+            files.remove(table.sparkSession, path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the tables that this thread materializes in the block when it ends.
+
+    The block is given a function `keep`, which exempts one of them and returns it.
+    """
+    enclosing, made = _temporary.get([]), []
+
+    def keep(table: DataFrame) -> DataFrame:
+        made.remove(table)
+        enclosing.append(table)
+        return table
+
+    token = _temporary.set(made)
+    try:
+        yield keep
+    finally:
+        _temporary.reset(token)
+        release(*made)
+
+
 @cache
 def _application_folder(spark: SparkSession, configured: str | None) -> str:
     context = spark.sparkContext
