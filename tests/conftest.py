@@ -37,13 +37,13 @@ def set_conf(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A year of about 20,000 tickets, with exports, a feed and corrections."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """Ten times as many, enough to evaluate estimates and models on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +56,9 @@ def awkward_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """Every table without a row."""
     return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+def _data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
