@@ -7,50 +7,58 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.operators.skew import PARTS, HeavyKeys
+from kerbstone.scratch import materialize
 
 
 def with_history(
-    rows: DataFrame, key: str, order: Sequence[str], period: Column, carried: Sequence[str]
+    rows: DataFrame, key: str, order: Sequence[str], carried: Sequence[str]
 ) -> DataFrame:
     """Add each row's `position` in its key's order, and `carried` of the row before as `previous`.
 
-    A heavy key is cut by `period`, a coarsening of `order` such as the hour. Each piece is
-    numbered by its own task, then continued from a one-row summary of the pieces before it.
-    Neither key nor period may be null. `rows` is read up to three times, so it should be stored.
+    The rows of heavy keys are cut into ranges of equal size, however they crowd in time. Each range
+    is numbered by its own task, then continued from a one-row summary of the ranges before it. The
+    key may not be null. `rows` is read several times, so it should be stored.
     """
-    heavy = HeavyKeys(rows.groupBy(key).count(), [key], "count")
-    pieces = heavy.with_parts(rows).withColumn("_piece", F.when(F.col(PARTS) > 1, period))
 
-    within = Window.partitionBy(key, "_piece").orderBy(*order)
-    numbered = pieces.withColumns(
-        {
-            "position": F.row_number().over(within).cast("long"),
-            "previous": F.lag(F.struct(*carried)).over(within),
-        }
-    )
-    if heavy:
-        across = Window.partitionBy(key).orderBy("_piece")
-        lead_ins = (
-            pieces.filter(F.col("_piece").isNotNull())
-            .groupBy(key, "_piece")
-            .agg(
-                F.count("*").alias("_rows"),
-                F.max_by(F.struct(*carried), F.struct(*order)).alias("_last"),
-            )
-            .select(
-                key,
-                "_piece",
-                (F.sum("_rows").over(across) - F.col("_rows")).alias("_rows_before"),
-                F.lag("_last").over(across).alias("_last_before"),
-            )
-        )
-        numbered = numbered.join(lead_ins, [key, "_piece"], "left").withColumns(
+    def numbered(part: DataFrame, *keys: str) -> DataFrame:
+        within = Window.partitionBy(*keys).orderBy(*order)
+        return part.withColumns(
             {
-                "position": F.col("position") + F.zeroifnull("_rows_before"),
-                "previous": F.coalesce("previous", "_last_before"),
+                "position": F.row_number().over(within).cast("long"),
+                "previous": F.lag(F.struct(*carried)).over(within),
             }
         )
-    return numbered.select(*rows.columns, "position", "previous")
+
+    heavy = HeavyKeys(rows.groupBy(key).count(), [key], "count")
+    if not heavy:
+        return numbered(rows, key)
+    marked, is_heavy = heavy.with_parts(rows), F.col(PARTS) > 1
+
+    # Range bounds come from a sample, so they are fixed in a table before being used twice.
+    ranged = marked.filter(is_heavy).repartitionByRange(heavy.total_parts, key, *order)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
+    across = Window.partitionBy(key).orderBy("_range")
+    lead_ins = (
+        ranged.groupBy(key, "_range")
+        .agg(
+            F.count("*").alias("_rows"),
+            F.max_by(F.struct(*carried), F.struct(*order)).alias("_last"),
+        )
+        .select(
+            key,
+            "_range",
+            (F.sum("_rows").over(across) - F.col("_rows")).alias("_rows_before"),
+            F.lag("_last").over(across).alias("_last_before"),
+        )
+    )
+    led = ranged.join(materialize(lead_ins, "lead-ins"), [key, "_range"])
+    continued = (
+        numbered(led.repartitionById(heavy.total_parts, "_range"), key, "_range")
+        .withColumn("position", F.col("position") + F.col("_rows_before"))
+        .withColumn("previous", F.coalesce("previous", "_last_before"))
+    )
+    light = numbered(marked.filter(~is_heavy).drop(PARTS), key)
+    return light.unionByName(continued.select(light.columns))
 
 
 def with_run_start(

@@ -41,6 +41,7 @@ class HeavyKeys:
             .toArrow()
         )
         self._listed = spark.createDataFrame(heaviest) if heaviest.num_rows else None
+        self.total_parts = sum(heaviest[PARTS].to_pylist())
 
     def __bool__(self) -> bool:
         return self._listed is not None

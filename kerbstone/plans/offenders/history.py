@@ -13,7 +13,7 @@ from kerbstone.scratch import materialize
 def in_sequence(tickets: DataFrame) -> DataFrame:
     """Offenders' timestamped tickets with their `position` and the `previous` time and street.
 
-    A fleet plate's tickets are ordered hour by hour in separate tasks.
+    A fleet plate's tickets are ordered range by range in separate tasks.
     """
     timed = with_known(with_usable_plate(tickets), "issued_at")
     stored = materialize(
@@ -23,7 +23,6 @@ def in_sequence(tickets: DataFrame) -> DataFrame:
         stored,
         key="plate_id",
         order=["issued_at", "summons_number"],
-        period=dates.time_slot(F.col("issued_at"), 60),
         carried=["issued_at", "street_name"],
     )
 

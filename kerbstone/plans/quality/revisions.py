@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.functions import codes, dates
+from kerbstone.functions import codes
 from kerbstone.operators.sequences import with_history
 from kerbstone.operators.skew import with_group_totals
 from kerbstone.plans.corrections import PRECEDENCE, standing
@@ -11,8 +11,6 @@ from kerbstone.plans.tickets import with_known
 from kerbstone.scratch import materialize
 from kerbstone.sources.tables import TICKET_COLUMNS, TICKET_TEXT_COLUMNS
 
-_BEFORE_ANY_HOUR = -(2**63)
-
 
 def audit_trail(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     """Each correction's `effect` on its ticket as that stood just before.
@@ -26,7 +24,6 @@ def audit_trail(raw: DataFrame, corrections: DataFrame) -> DataFrame:
         materialize(versions, "ticket-versions"),
         key="summons_number",
         order=PRECEDENCE,
-        period=F.coalesce(dates.time_slot(F.col("corrected_at"), 60), F.lit(_BEFORE_ANY_HOUR)),
         carried=["voided", *TICKET_TEXT_COLUMNS],
     )
     differing = [
