@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.operators.ranking import with_running_total
 from kerbstone.scratch import materialize
 
 _MASK_BITS = 64
@@ -23,14 +24,7 @@ def shared_groups(
     The columns are `item_a` < `item_b`, `shared`, and each item's own number of groups as
     `groups_a` and `groups_b`. `memberships` must be distinct, free of nulls, and stored.
     """
-    # An item in fewer groups than that is in no pair. Numbers run on within each partition.
-    items = materialize(
-        memberships.groupBy(item)
-        .agg(F.count("*").alias("groups"))
-        .filter(F.col("groups") >= min_shared)
-        .withColumn("number", F.monotonically_increasing_id()),
-        "items",
-    )
+    items = numbered_items(memberships, item, min_shared)
     number = F.col("number")
     members = memberships.join(items, item).select(
         *group, number, (number - number % _MASK_BITS).alias("mask_start")
@@ -63,3 +57,11 @@ def shared_groups(
         a["groups"].alias("groups_a"),
         b["groups"].alias("groups_b"),
     )
+
+
+def numbered_items(memberships: DataFrame, item: str, min_groups: int) -> DataFrame:
+    """The items in `min_groups` or more `groups`, each with its `number`: from 0, without gaps."""
+    sizes = memberships.groupBy(item).agg(F.count("*").alias("groups"))
+    frequent = sizes.filter(F.col("groups") >= min_groups)
+    ranked = with_running_total(frequent, [item], "groups", "memberships")
+    return materialize(ranked.select(item, "groups", (F.col("place") - 1).alias("number")), "items")

@@ -48,7 +48,6 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     one task that holds its state, so the copies within each Arrow batch are dropped beforehand.
     """
 
-    # Nested, so that it is sent to executors whole and they need not import this package.
     def collapse(batches):
         for batch in batches:
             groups = pa.table(batch).group_by(batch.column_names, use_threads=False)

@@ -2,8 +2,8 @@
 
 Two texts differ by a replacement exactly if they are equal after the same position is cut from
 both, and by an insertion exactly if cutting some position from one gives the other. Both are
-equi-joins in which every match is a real pair, so the work is the total length of the texts plus
-the number of pairs, however many texts share a block.
+equi-joins in which every match is a real pair. Three numbers per character are shuffled to find
+the few texts that take part, however many texts share a block.
 """
 
 from collections.abc import Sequence
@@ -57,11 +57,12 @@ def _shared_variants(items: DataFrame, word: Column, block: Sequence[str]) -> Da
     cut = F.col(_CUT)
     rest = F.when(cut > 0, F.overlay(word, F.lit(""), cut, 1)).otherwise(word)
     alike = Window.partitionBy("_hash")
+    numbered = materialize(items.withColumn("_id", F.monotonically_increasing_id()), "texts")
     shared = (
-        items.withColumn(_CUT, F.explode(F.sequence(F.lit(0), F.length(word))))
-        .withColumn("_hash", F.xxhash64(*block, rest))
-        .withColumn("_shared", F.min(word).over(alike) < F.max(word).over(alike))
+        numbered.withColumn(_CUT, F.explode(F.sequence(F.lit(0), F.length(word))))
+        .select("_id", cut, F.xxhash64(*block, rest).alias("_hash"))
+        .withColumn("_shared", F.min("_id").over(alike) < F.max("_id").over(alike))
         .filter("_shared")
-        .select(*items.columns, cut, rest.alias(_REST))
     )
-    return materialize(shared, "variants")
+    variants = numbered.join(shared, "_id").select(*items.columns, cut, rest.alias(_REST))
+    return materialize(variants, "variants")

@@ -83,16 +83,31 @@ def previews(tickets: DataFrame, hotspot_rows: int = 10, agency_rows: int = 20)
 
 
 def subtotals(tickets: DataFrame) -> DataFrame:
-    """Tickets and different plates for every subset of county, month and hour; null means all."""
-    plate = F.col("plate_id")
-    cells = tickets.select(
+    """Tickets and different plates for every subset of county, month and hour; null means all.
+
+    Tickets are first reduced to each plate's cells, of which the calendar allows even a fleet plate
+    only so many. Those are rolled up where the plate lies, so the eight subsets are never shuffled.
+    """
+    plate, count = F.col("plate_id"), F.sum("ticket_count").alias("ticket_count")
+    dimensions = ("county_normalized", "issue_month", "hour_24")
+    cells = tickets.groupBy(
+        F.when(codes.is_usable_plate(plate), plate).alias("offender"),
         "county_normalized",
         dates.month_or_unknown(F.col("issue_day")).alias("issue_month"),
         "hour_24",
-        F.when(codes.is_usable_plate(plate), plate).alias("offender"),
-    )
-    return cells.cube("county_normalized", "issue_month", "hour_24").agg(
-        F.count("*").alias("ticket_count"), F.count_distinct("offender").alias("plates")
+    ).agg(F.count("*").alias("ticket_count"))
+    in_subset = {
+        name: F.when(F.getbit("subset", F.lit(bit)) == 1, F.col(name))
+        for bit, name in enumerate(dimensions)
+    }
+    return (
+        cells.repartition("offender")
+        .withColumn("subset", F.explode(F.lit(list(range(2 ** len(dimensions))))))
+        .withColumns(in_subset)
+        .groupBy("offender", *dimensions)
+        .agg(count)
+        .groupBy(*dimensions)
+        .agg(count, F.count("offender").alias("plates"))
     )
 
 

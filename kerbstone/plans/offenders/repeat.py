@@ -8,6 +8,7 @@ from kerbstone.operators.counting import aggregate_by_each, most_frequent
 from kerbstone.operators.ranking import top_overall
 from kerbstone.operators.skew import with_group_totals
 from kerbstone.plans.tickets import iso_timestamp, with_usable_plate
+from kerbstone.scratch import materialize_measured
 
 # The number of tickets that makes a plate a repeat offender.
 REPEAT_THRESHOLD = 5
@@ -41,7 +42,9 @@ def compare_with_baseline(
         F.count("*").alias("all_tickets"),
         F.count("violation_count").alias("repeat_tickets"),
     )
-    overall_share = counts.select(F.sum("repeat_tickets") / F.sum("all_tickets")).scalar()
+    counts, overall = materialize_measured(
+        counts, "attribute-counts", share=F.sum("repeat_tickets") / F.sum("all_tickets")
+    )
     share = F.col("repeat_tickets") / F.col("all_tickets")
     return counts.select(
         "attribute",
@@ -49,7 +52,7 @@ def compare_with_baseline(
         "all_tickets",
         "repeat_tickets",
         share.alias("repeat_share"),
-        F.try_divide(share, overall_share).alias("lift"),
+        F.try_divide(share, F.lit(overall["share"])).alias("lift"),
     )
 
 

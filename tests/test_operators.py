@@ -1,6 +1,7 @@
 """The generic operators, against brute-force versions on small inputs with hot keys."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations, product
 
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from kerbstone.operators import dedup, joins, ranking, sequences, skew
 from kerbstone.operators.components import connected_components
-from kerbstone.operators.cooccurrence import shared_groups
+from kerbstone.operators.cooccurrence import numbered_items, shared_groups
 from kerbstone.operators.counting import aggregate_by_each, most_frequent
 from kerbstone.operators.neighbours import one_edit_pairs
 from kerbstone.operators.pagerank import page_rank
 from tests.support.compare import physical_plan, rows
+from tests.support.watching import executed_plans
 
 
 @pytest.fixture
@@ -108,10 +110,37 @@ def test_history_continues_across_the_pieces_of_a_hot_key(spark, rng):
     for key in {row[0] for row in data}:
         numbers = [n for k, _, n in sorted(data) if k == key]
         expected.update(zip(numbers, range(1, len(data)), [None, *numbers], strict=False))
-    history = sequences.with_history(frame, "k", ["at", "n"], F.floor(F.col("at") / 7), ["n"])
+    history = sequences.with_history(frame, "k", ["at", "n"], ["n"])
     assert rows(history, "n", "position", "previous.n") == expected
 
 
+@pytest.mark.parametrize("moments", [1, 60])
+def test_a_hot_key_is_split_by_size_however_it_crowds_in_time(spark, moments, set_conf):
+    set_conf(skew.ROWS_PER_PART_SETTING, "500")
+    frame = spark.range(6000).selectExpr("'hot' AS k", f"id DIV {6000 // moments} AS at", "id AS n")
+    history = sequences.with_history(frame, "k", ["at", "n"], ["n"])
+    found = history.select("n", "position", "previous.n", F.spark_partition_id()).collect()
+    expected = [(n, n + 1, n - 1 if n else None) for n in range(6000)]
+    assert sorted(row[:3] for row in found) == expected
+    assert max(Counter(row[3] for row in found).values()) <= 750
+
+
+@pytest.mark.parametrize("partitions", [1, 64])
+def test_a_hundred_items_take_two_masks_at_any_partitioning(spark, partitions, set_conf):
+    set_conf("spark.sql.shuffle.partitions", partitions)
+    numbers = rows(numbered_items(spark.range(100), "id", 1), "number")
+    assert numbers == Counter((number,) for number in range(100))
+
+
+def test_a_long_text_is_not_shuffled_once_per_character(spark):
+    texts = spark.createDataFrame([("abc" * 100,), ("x",)], "spelling string")
+    with executed_plans(spark) as plans:
+        one_edit_pairs(texts, "spelling")
+    by_variant = r"Exchange\nInput (.*)\nArguments: hashpartitioning\(_hash"
+    shuffled = re.findall(by_variant, "".join(plans))
+    assert shuffled and not any("spelling" in columns for columns in shuffled)
+
+
 def test_a_run_continues_at_exactly_the_gap(spark):
     spans = [("a", 1, 4), ("a", 6, 6), ("a", 9, 9), ("b", 7, 7)]
     frame = spark.createDataFrame(spans, "k string, first int, last int")

@@ -72,3 +72,15 @@ def test_a_report_with_totals_shares_one_deduplication(spark, awkward_dir, name)
     report = QUERIES[name](spark, awkward_dir)
     report.collect()
     assert "ReusedExchange" in physical_plan(report)
+
+
+def test_the_baseline_comparison_reads_its_counts_once(plan_of):
+    plan = plan_of("repeat_vs_baseline")
+    assert plan.count("ReadSchema") == 1
+    assert not re.search("Subquery|Expand", plan)
+
+
+def test_subtotals_are_summed_before_they_are_shuffled(plan_of):
+    plan = plan_of("hotspot_subtotals")
+    steps = re.findall(r"(\w*Aggregate|Exchange|Generate|Expand) \(\d+\)", plan)
+    assert steps[:6] == ["HashAggregate", "Exchange", *["HashAggregate"] * 3, "Generate"]
