@@ -66,7 +66,10 @@ def precinct_number(location: Column) -> Column:
 
 
 def hundred_block(house_number: Column) -> Column:
-    """The first house number of the block: 1043 and 1043-45 give 1000. Null without a number."""
-    # Anything longer than five digits is no house number.
-    digits = F.regexp_substr(house_number, F.lit(r"\A[0-9]{1,5}(?![0-9])"))
-    return (digits.cast("int") / 100).cast("int") * 100
+    """The first house number of the block: 1043 and 1043-45 give 1000. Null without a number.
+
+    It is text, so that a number of any length has a block.
+    """
+    digits = F.regexp_substr(house_number, F.lit(r"\A[0-9]+"))
+    hundreds = F.ltrim(F.left(digits, F.length(digits) - 2), F.lit("0"))
+    return F.when(hundreds == "", "0").otherwise(F.concat(hundreds, F.lit("00")))

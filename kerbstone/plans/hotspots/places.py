@@ -1,11 +1,13 @@
 """Places larger and smaller than a street: precincts and blocks."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions import streets
 from kerbstone.operators.counting import most_frequent
+from kerbstone.operators.skew import with_group_totals
 from kerbstone.plans.tickets import count_by, with_known
+from kerbstone.scratch import materialize
 
 
 def precincts(tickets: DataFrame) -> DataFrame:
@@ -27,8 +29,10 @@ def blocks(tickets: DataFrame) -> DataFrame:
     """Tickets per block of a hundred house numbers, and its share of the street's numbered ones."""
     block = streets.hundred_block(F.col("house_number")).alias("block_start")
     counts = count_by(with_known(tickets, "street_name"), "street_name", block)
-    # A street has at most a thousand blocks.
-    on_street = F.sum("ticket_count").over(Window.partitionBy("street_name"))
-    return with_known(counts, "block_start").withColumn(
-        "street_share", F.col("ticket_count") / on_street
+    counts = materialize(with_known(counts, "block_start"), "blocks")
+    on_street = F.sum("ticket_count").alias("on_street")
+    totals = with_group_totals(
+        counts, ["street_name"], "blocks", on_street, spread_by=["block_start"]
     )
+    share = F.col("ticket_count") / F.col("on_street")
+    return totals.select(*counts.columns, share.alias("street_share"))

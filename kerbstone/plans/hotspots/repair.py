@@ -1,6 +1,6 @@
 """Hotspots recounted after mending the street names and counties that split them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstone.functions import streets
@@ -13,6 +13,10 @@ from kerbstone.scratch import materialize
 
 # Where a street lies, from the most telling clue to the least.
 _PLACES = ("precinct", "county")
+# A street lies in every place that has at least this share of its located tickets.
+_MIN_PLACE_SHARE = 0.1
+# Names of this many characters hardly come within one of each other by chance.
+_DISTINCTIVE_LENGTH = 18
 
 
 def fill_county(tickets: DataFrame) -> DataFrame:
@@ -59,13 +63,21 @@ def resolve_streets(tickets: DataFrame, typo_rate: float = 0.02) -> DataFrame:
     """
     precinct = streets.precinct_number(F.col("violation_location")).alias("precinct")
     county = F.nullif("county_normalized", F.lit(OTHER_COUNTY)).alias("county")
-    sightings = materialize(
-        count_by(tickets, "street_name", precinct, county)
-        .withColumn("canonical", streets.canonical_street(F.col("street_name")))
+    mentions = aggregate_by_each(
+        tickets.select("street_name", precinct, county, "intersecting_street"),
+        {"street": ["street_name", *_PLACES], "crossing": ["intersecting_street"]},
+        "role",
+        F.count("*").alias("ticket_count"),
+    )
+    entry = F.coalesce("street_name", "intersecting_street")
+    mentions = materialize(
+        mentions.withColumn("canonical", streets.canonical_street(entry))
         .withColumn("bare", streets.without_remarks(F.col("canonical")))
         .withColumn("name", streets.with_mended_type(F.col("bare"))),
-        "street-sightings",
+        "street-mentions",
     )
+    sightings = mentions.filter("role = 'street'")
+    cross_streets = mentions.filter("role = 'crossing'").select("name")
     entries = sightings.groupBy("street_name", "canonical", "bare", "name").agg(
         F.sum("ticket_count").alias("ticket_count")
     )
@@ -76,7 +88,7 @@ def resolve_streets(tickets: DataFrame, typo_rate: float = 0.02) -> DataFrame:
         .when(F.col("name") != F.col("street_name"), "respelled")
         .otherwise("exact")
     )
-    resolved = entries.join(_typos(sightings, typo_rate), "name", "left").select(
+    resolved = entries.join(_typos(sightings, cross_streets, typo_rate), "name", "left").select(
         "street_name",
         F.coalesce("meant", "name", F.lit("")).alias("street"),
         method.alias("method"),
@@ -98,12 +110,13 @@ def resolve_streets(tickets: DataFrame, typo_rate: float = 0.02) -> DataFrame:
     )
 
 
-def _typos(sightings: DataFrame, typo_rate: float) -> DataFrame:
+def _typos(sightings: DataFrame, cross_streets: DataFrame, typo_rate: float) -> DataFrame:
     """The names that are slips of the pen, each with the name that was `meant`.
 
     Real streets are often one character apart, so spelling is not enough. A slip is also rare
-    beside its street (one ticket, plus `typo_rate` of the street's) and in the same precinct, or
-    where that is unknown, in no other county.
+    beside its street (one ticket, plus `typo_rate` of the street's), and lies in one of its
+    precincts. Where that is unknown or the name distinctive, one of its counties will do, since
+    precincts get mistyped too. A name that officers also give as a cross street is real.
     """
     by_place = aggregate_by_each(
         with_known(sightings, "name"),
@@ -112,9 +125,21 @@ def _typos(sightings: DataFrame, typo_rate: float) -> DataFrame:
         F.sum("ticket_count").alias("tickets"),
     )
     tickets = F.col("tickets")
-    names = by_place.groupBy("name").agg(
-        F.sum(F.when(F.col("place") == _PLACES[0], tickets)).alias("tickets"),
-        *(most_frequent(F.col(place), tickets).alias(place) for place in _PLACES),
+    # A name has one row per precinct and county here.
+    located = F.when(F.coalesce(*_PLACES).isNotNull(), tickets)
+    share = located / F.sum(located).over(Window.partitionBy("name", "place"))
+
+    def main_places(place: str) -> Column:
+        listed = F.collect_list(F.when(F.col("share") >= _MIN_PLACE_SHARE, F.col(place)))
+        return F.when(F.size(listed) > 0, listed).alias(place)
+
+    names = (
+        by_place.withColumn("share", share)
+        .groupBy("name")
+        .agg(
+            F.sum(F.when(F.col("place") == _PLACES[0], tickets)).alias("tickets"),
+            *map(main_places, _PLACES),
+        )
     )
     # Numbers must agree: 41 ST is never a slip for 42 ST.
     names = names.withColumn("digits", F.regexp_replace("name", "[^0-9]", ""))
@@ -122,11 +147,14 @@ def _typos(sightings: DataFrame, typo_rate: float) -> DataFrame:
 
     slip, street = F.col("slip"), F.col("street")
     rare = slip["tickets"] <= 1 + street["tickets"] * typo_rate
-    nearby = F.coalesce(*(slip[place] == street[place] for place in _PLACES), F.lit(True))
+    in_precinct, in_county = (F.arrays_overlap(slip[place], street[place]) for place in _PLACES)
+    is_ordinary = F.length(street["name"]) < _DISTINCTIVE_LENGTH
+    nearby = F.coalesce(F.when(is_ordinary | in_precinct, in_precinct), in_county, F.lit(True))
     candidates = materialize(
         pairs.selectExpr("stack(2, a, b, b, a) AS (slip, street)")
         .filter((slip["tickets"] < street["tickets"]) & rare & nearby)
-        .select("slip.name", street["name"].alias("meant"), "street.tickets"),
+        .select("slip.name", street["name"].alias("meant"), "street.tickets")
+        .join(cross_streets, "name", "left_anti"),
         "street-typos",
     )
     # Nothing resolves to a name that is a slip itself.

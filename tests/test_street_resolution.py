@@ -7,10 +7,13 @@ import random
 from collections import Counter
 from string import ascii_uppercase
 
+from pyspark.sql import functions as F
+
 from kerbstone import statements
-from kerbstone.plans.hotspots import queries, repair
+from kerbstone.plans.hotspots import places, queries, repair
 from kerbstone.plans.tickets import clean
-from tests.support.compare import run_sql
+from kerbstone.sources.tables import read_tickets
+from tests.support.compare import rows, run_sql
 from tests.support.tables import frame, ticket
 
 
@@ -61,6 +64,37 @@ def test_real_streets_one_character_apart_stay_apart(spark):
     assert all(entry == street for entry, street in found.items())
 
 
+def test_slips_join_a_street_from_any_of_its_precincts_but_not_from_a_stray_one(spark):
+    street = [("LONG MEADOW RD", "1")] * 70 + [("LONG MEADOW RD", "2")] * 40
+    slips = [("LONG MEADQW RD", "1"), ("LNG MEADOW RD", "2")]
+    elsewhere = [("LONG MEADOW RD", "9"), ("SONG MEADOW RD", "9")]
+    found = resolved(spark, street + slips + elsewhere)
+    assert {entry for entry, street in found.items() if entry != street} == dict(slips).keys()
+
+
+def test_a_rare_lookalike_that_is_known_as_a_cross_street_stays_apart(spark):
+    entries = [("ELM ST", "1")] * 100 + [("ELK ST", "1"), ("ELX ST", "1")]
+    found = resolved(spark, entries, ticket(-1, intersecting_street="Elk Street"))
+    assert found == {"ELM ST": "ELM ST", "ELK ST": "ELK ST", "ELX ST": "ELM ST"}
+
+
+def test_the_busiest_street_is_whole_and_no_cross_street_is_merged_away(spark, large_dir):
+    found = queries.street_name_resolution(spark, large_dir)
+    busiest = found.orderBy(F.desc("street_tickets")).first().resolved_street
+    assert found.filter(F.levenshtein("resolved_street", F.lit(busiest)) == 1).isEmpty()
+    crossings = read_tickets(spark, large_dir).selectExpr("intersecting_street AS street_name")
+    assert found.filter("method = 'typo'").join(crossings, "street_name").isEmpty()
+
+
+def test_house_numbers_of_any_length_have_a_block(spark):
+    numbers = ["7", "0099", "1043-45", "123456", "9" * 30, "N", None]
+    tickets = [ticket(n, plate_id=f"P{n}", house_number=text) for n, text in enumerate(numbers)]
+    blocks = places.blocks(clean(frame(spark, "tickets", tickets)))
+    assert rows(blocks, "block_start", "street_share") == Counter(
+        [("0", 0.4), ("1000", 0.2), ("123400", 0.2), ("9" * 28 + "00", 0.2)]
+    )
+
+
 def test_every_entry_is_listed_once_and_street_totals_are_whole(spark, awkward_dir):
     found = queries.street_name_resolution(spark, awkward_dir).collect()
     counts = run_sql(awkward_dir, statements.load("hotspots_street")).to_pylist()
