@@ -4,7 +4,7 @@ A data folder holds each table as `<name>.parquet`, a file or a folder of files.
 are always text: inferring types would turn the clock 0752 into the number 752.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +44,8 @@ CORRECTION_SCHEMA = (
 LINE_SCHEMA = "line_id bigint, file_name string, line_text string"
 AGENCY_SCHEMA = "issuing_agency string, agency_name string"
 
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 def read_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly ticket file as loaded, uncleaned. Rows that share a summons number are copies."""
@@ -74,4 +76,16 @@ def stream_feed(spark: SparkSession, data_dir: str, **options: str) -> DataFrame
     """The feed as a stream; `options` such as `maxBytesPerTrigger` go to Spark's file source."""
     # The braces make the path a pattern, which the file source accepts for a single file too.
     pattern = f"{data_dir}/{{ticket_feed.parquet}}"
-    return spark.readStream.schema(FEED_SCHEMA).options(**options).parquet(pattern)
+    source = spark.readStream.schema(FEED_SCHEMA).options(**with_batch_limit(spark, options))
+    return source.parquet(pattern)
+
+
+def with_batch_limit(spark: SparkSession, options: Mapping[str, str]) -> dict[str, str]:
+    """File source options that take a backlog in batches of 256 MB a core, unless they set a limit.
+
+    That bounds the work that a stop can lose. Files beyond the limit wait for the next batch.
+    """
+    if any(option.lower() in ("maxbytespertrigger", "maxfilespertrigger") for option in options):
+        return dict(options)
+    limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return {"maxBytesPerTrigger": str(limit), **options}

@@ -1,7 +1,7 @@
 """Parquet tables that take appends and upserts, and stay right when a run stops halfway.
 
 Each write goes to a numbered folder of its own and counts only once Spark has marked that folder
-complete. Earlier folders are never touched, so a write costs what it changes, readers see whole
+complete. Earlier folders are never changed, so a write costs what it changes, readers see whole
 versions, and a stopped write is simply made again. One writer at a time is assumed.
 """
 
@@ -26,10 +26,17 @@ def _all_rows(rows: DataFrame) -> DataFrame:
 
 
 class AppendTable:
-    """A table that grows by numbered versions, each holding only the rows that it adds."""
+    """A table that grows by numbered versions, each holding only the rows that it adds.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    With `partition_by`, the schema's last column, a filter on it reads only the matching folders.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+    ):
         self.spark, self.path, self.schema = spark, path, schema
+        self._partition_by = partition_by
+        self._written: set[int] = set()
 
     def versions(self, after: int = -1, before: float = inf) -> Iterator[int]:
         """The completely written versions between two numbers, newest first."""
@@ -41,8 +48,17 @@ class AppendTable:
 
     def write(self, version: int, rows: DataFrame) -> None:
         """Write a version, replacing an earlier attempt at it."""
+        if self._partition_by:
+            rows = rows.hint("rebalance", self._partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._folder(version))
+        writer.mode("overwrite").parquet(self._folder(version), partitionBy=self._partition_by)
+        self._written.add(version)
+
+    def expire(self, before: int) -> None:
+        """Remove the versions below a number that this object wrote; earlier runs' are left."""
+        for version in sorted(version for version in self._written if version < before):
+            files.remove(self.spark, self._folder(version))
+            self._written.remove(version)
 
     def read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of these versions."""
@@ -64,7 +80,8 @@ class KeyedTable:
     """A table with one row per key: the latest snapshot, overlaid with the changes since.
 
     Every `snapshot_every` versions the changes are folded into a new snapshot, which keeps reads
-    short. Folders older than the two latest snapshots are no longer read and may be expired.
+    short. Folders older than the two latest snapshots are no longer read, and the run that wrote
+    them removes them. Snapshots are divided into folders by `partition_by`, if it is given.
     """
 
     def __init__(
@@ -74,9 +91,10 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         snapshot_every: int = 25,
+        partition_by: str | None = None,
     ):
         self.keys, self.snapshot_every = keys, snapshot_every
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema, partition_by)
         self._changes = AppendTable(spark, f"{path}/changes", f"{schema}, {_DELETED} boolean")
 
     def next_version(self) -> int:
@@ -115,6 +133,8 @@ class KeyedTable:
         if version % self.snapshot_every == 0:
             previous = next(self._snapshots.versions(before=version), -1)
             self._snapshots.write(version, self._overlay(previous, before=version + 1))
+            self._snapshots.expire(before=previous)
+            self._changes.expire(before=previous + 1)
 
     def _overlay(self, snapshot: int, before: float, only: Selection = _all_rows) -> DataFrame:
         rows = only(self._snapshots.read([snapshot] if snapshot >= 0 else []))

@@ -62,11 +62,13 @@ class UpsertedTable(LiveTable):
 
     schema: str
     keys: Sequence[str]
-    output_mode = "update"
+    partition_by: str | None = None
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self._table = KeyedTable(spark, f"{location}/table", self.schema, self.keys)
+        self._table = KeyedTable(
+            spark, f"{location}/table", self.schema, self.keys, partition_by=self.partition_by
+        )
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -80,7 +82,7 @@ class UpsertedTable(LiveTable):
 
     def _writer(self, source: DataFrame) -> DataStreamWriter:
         stream = self._updates(source).writeStream
-        return stream.outputMode(self.output_mode).foreachBatch(self._store)
+        return stream.outputMode("update").foreachBatch(self._store)
 
 
 @contextmanager

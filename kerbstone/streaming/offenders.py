@@ -1,78 +1,95 @@
 """The live list of repeat offenders."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kerbstone.operators.dedup import first_sightings
-from kerbstone.operators.joins import with_keys
-from kerbstone.operators.ranking import top_per_group
 from kerbstone.plans.offenders.repeat import REPEAT_THRESHOLD
-from kerbstone.plans.tickets import TICKET_KEY, with_timestamp, with_usable_plate
-from kerbstone.streaming.live_table import UpsertedTable, cached
+from kerbstone.plans.tickets import with_timestamp, with_usable_plate
+from kerbstone.streaming.live_table import UpsertedTable
 
-_ARRIVAL = ("received_at", "issued_at", "street_name", "violation_code")
+# A number of tickets, and the earliest of them with their arrivals in microseconds.
+_TALLY = "tickets bigint, earliest array<string>, arrivals array<bigint>"
 
 
 class RepeatOffenders(UpsertedTable):
     """Plates with `threshold` or more distinct tickets, and when that many had arrived.
 
     A ticket arrives with its earliest delivery, which need not be read first. Arrivals can only
-    move earlier, though, so a plate's row holds just its count and its `threshold` earliest
-    tickets: a fleet plate costs no more than any other.
+    move earlier, though, so a plate's state is just its count and its `threshold` earliest tickets.
+    A batch looks up only its own plates there and never reads the stored table. Deliveries are
+    tallied before they are shuffled, so a fleet plate costs no more than any other.
     """
 
-    schema = (
-        "plate_id string, violation_count bigint, earliest array<struct<received_at timestamp_ntz,"
-        " issued_at timestamp_ntz, street_name string, violation_code string>>"
-    )
+    schema = "plate_id string, violation_count bigint, reached_at timestamp_ntz"
     keys = ("plate_id",)
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, location: str, threshold: int = REPEAT_THRESHOLD):
         super().__init__(spark, location)
         self._threshold = threshold
 
-    def read(self) -> DataFrame:
-        reached_at = F.get("earliest.received_at", self._threshold - 1).alias("reached_at")
-        offenders = super().read().filter(F.col("violation_count") >= self._threshold)
-        return offenders.select("plate_id", "violation_count", reached_at)
-
     def _updates(self, source: DataFrame) -> DataFrame:
-        """Every delivery, and one more row without `received_at` for each ticket that is new."""
-        deliveries = with_usable_plate(with_timestamp(source)).select(*TICKET_KEY, "received_at")
-        new_tickets = first_sightings(deliveries.select(*TICKET_KEY))
-        return deliveries.unionByName(new_tickets, allowMissingColumns=True)
-
-    def _store(self, updates: DataFrame, batch: int) -> None:
-        delivered = updates.groupBy(*TICKET_KEY).agg(
-            F.min("received_at").alias("received_at"),
-            F.count_if(F.col("received_at").isNull()).alias("new"),
-        )
-        with cached(delivered):
-            plates = delivered.select("plate_id").distinct()
-            stored = self._table.read(batch, only=lambda rows: with_keys(rows, plates, self.keys))
-            self._table.merge(batch, self._brought_up_to_date(stored, delivered))
-
-    def _brought_up_to_date(self, stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        """The row of each plate with a `delivered` ticket, continued from its `stored` one."""
-        counts = stored.drop("earliest").union(delivered.select("plate_id", "new"))
-        arrivals = (
-            stored.select("plate_id", F.inline("earliest"))
-            .unionByName(self._earliest(delivered))
-            .groupBy(*TICKET_KEY)
-            .agg(F.min("received_at").alias("received_at"))
-        )
-        # At most `threshold` of a plate's rows are arrivals, which bounds the list.
-        arrival = F.when(F.col("received_at").isNotNull(), F.struct(*_ARRIVAL))
+        ticket = F.to_json(F.struct("issued_at", "street_name", "violation_code")).alias("ticket")
+        offences = with_usable_plate(with_timestamp(source))
+        deliveries = offences.select("plate_id", ticket, "received_at", F.lit(0).alias("new"))
+        new = first_sightings(deliveries.select("plate_id", "ticket")).withColumn("new", F.lit(1))
         return (
-            counts.unionByName(self._earliest(arrivals), allowMissingColumns=True)
+            deliveries.unionByName(new, allowMissingColumns=True)
+            .mapInArrow(partial(_tallies, self._threshold), f"plate_id string, {_TALLY}")
             .groupBy("plate_id")
-            .agg(
-                F.sum("violation_count").alias("violation_count"),
-                F.sort_array(F.collect_list(arrival)).alias("earliest"),
+            .applyInPandasWithState(
+                partial(_add_to_state, self._threshold),
+                self.schema,
+                _TALLY,
+                "update",
+                GroupStateTimeout.NoTimeout,
             )
         )
 
-    def _earliest(self, tickets: DataFrame) -> DataFrame:
-        leading = top_per_group(tickets, ["plate_id"], _ARRIVAL, self._threshold)
-        return leading.select("plate_id", *_ARRIVAL)
+
+def _tallies(threshold: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One tally for each plate in each batch of rows."""
+    never = np.iinfo(np.int64).max
+    for batch in batches:
+        arrival = batch["received_at"].cast(pa.int64()).fill_null(never)
+        plates = (
+            pa.table(batch.append_column("arrival", arrival))
+            .group_by(["plate_id", "ticket"], use_threads=False)
+            .aggregate([("new", "sum"), ("arrival", "min")])
+            .sort_by("arrival_min")
+            .group_by("plate_id", use_threads=False)
+            .aggregate([("new_sum", "sum"), ("ticket", "list"), ("arrival_min", "list")])
+        )
+        tallies = {
+            "plate_id": plates["plate_id"],
+            "tickets": plates["new_sum_sum"],
+            "earliest": pc.list_slice(plates["ticket_list"], 0, threshold),
+            "arrivals": pc.list_slice(plates["arrival_min_list"], 0, threshold),
+        }
+        yield from pa.table(tallies).to_batches()
+
+
+def _add_to_state(
+    threshold: int, key: tuple[str], tallies: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Continue one plate's tally, and give its row if it is a repeat offender."""
+    total, earliest, arrivals = state.getOption or (0, [], [])
+    for frame in tallies:
+        for _, tickets, more, more_arrivals in frame.to_numpy():
+            arrival_of = dict(zip(earliest, arrivals))
+            for ticket, arrival in zip(more, map(int, more_arrivals)):
+                arrival_of[ticket] = min(arrival, arrival_of.get(ticket, arrival))
+            earliest = sorted(arrival_of, key=arrival_of.get)[:threshold]
+            total, arrivals = total + tickets, [arrival_of[ticket] for ticket in earliest]
+    state.update((total, earliest, arrivals))
+    if total >= threshold:
+        reached_at = np.array(arrivals[-1:], "datetime64[us]")
+        yield pd.DataFrame({"plate_id": key, "violation_count": total, "reached_at": reached_at})

@@ -1,9 +1,8 @@
 """Officers' patrol rounds, pieced together from tickets that arrive late and out of order."""
 
 from datetime import timedelta
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone.functions import codes, dates
@@ -17,7 +16,7 @@ _ISSUER = "issuer_code"
 _STOP_KEYS = (_ISSUER, "slot", "street_name")
 _STOP_SCHEMA = (
     "issuer_code string, slot bigint, street_name string,"
-    " first timestamp_ntz, last timestamp_ntz, tickets bigint"
+    " first timestamp_ntz, last timestamp_ntz, tickets bigint, day date"
 )
 
 
@@ -28,23 +27,29 @@ class PatrolRounds(UpsertedTable):
     the stream keeps stops: an officer's tickets in one street during one slot of the pause's
     length, which always belong to one round. A batch then redraws just the rounds of the days
     that it touches, and deletes those that a late ticket has united with another.
+
+    Stops and rounds are stored by `day`, so that it reads only those days. A round lies under the
+    day of its start, or under the null day in the rare case that it outlasts the next one.
     """
 
     schema = (
         "issuer_code string, round_start timestamp_ntz, round_end timestamp_ntz,"
-        " ticket_count bigint, street_count bigint"
+        " ticket_count bigint, street_count bigint, day date"
     )
     keys = (_ISSUER, "round_start")
+    partition_by = "day"
 
     def __init__(self, spark: SparkSession, location: str, pause_minutes: int = 30):
         super().__init__(spark, location)
-        self._stops = KeyedTable(spark, f"{location}/stops", _STOP_SCHEMA, _STOP_KEYS)
+        self._stops = KeyedTable(
+            spark, f"{location}/stops", _STOP_SCHEMA, _STOP_KEYS, partition_by="day"
+        )
         self._pause_minutes = pause_minutes
         self._pause = timedelta(minutes=pause_minutes)
 
     def read(self) -> DataFrame:
         as_text = {end: dates.iso_text(F.col(end)) for end in ("round_start", "round_end")}
-        return super().read().withColumns(as_text)
+        return super().read().drop("day").withColumns(as_text)
 
     def _updates(self, source: DataFrame) -> DataFrame:
         signed = source.filter(codes.is_known_issuer(F.col(_ISSUER)))
@@ -61,7 +66,7 @@ class PatrolRounds(UpsertedTable):
         )
 
     def _store(self, updates: DataFrame, batch: int) -> None:
-        self._stops.merge(batch, updates)
+        self._stops.merge(batch, updates.withColumn("day", F.col("first").cast("date")))
         changed = self._stops.upserted_in(batch)
         if batch == 0:
             self._table.merge(batch, self._rounds(changed))
@@ -72,11 +77,17 @@ class PatrolRounds(UpsertedTable):
             .agg((F.min("first") - pause).alias("since"), (F.max("last") + pause).alias("until"))
             .select(_ISSUER, "since", "until")
         )
-        within_reach = partial(_overlapping, reach, "round_start", "round_end")
-        outdated = self._table.read(before=batch, only=within_reach)
+        is_near = _on_days_of(reach, days_before=1) | F.isnull("day")
+        outdated = self._table.read(
+            before=batch,
+            only=lambda rows: _overlapping(reach, "round_start", "round_end", rows.filter(is_near)),
+        )
         with cached(outdated):
             redrawn = reach.union(outdated.select(_ISSUER, "round_start", "round_end"))
-            stops = self._stops.read(only=partial(_overlapping, redrawn, "first", "last"))
+            is_redrawn = _on_days_of(redrawn)
+            stops = self._stops.read(
+                only=lambda rows: _overlapping(redrawn, "first", "last", rows.filter(is_redrawn))
+            )
             with cached(stops), cached(self._rounds(stops)) as rounds:
                 united = outdated.join(rounds, list(self.keys), "left_anti")
                 self._table.merge(batch, rounds, deletes=united)
@@ -89,6 +100,7 @@ class PatrolRounds(UpsertedTable):
         starts = with_run_start(slots, [_ISSUER], "first", "last", self._pause).select(
             _ISSUER, "slot", F.col("run_start").alias("round_start")
         )
+        day = F.col("round_start").cast("date")
         return (
             stops.join(starts, [_ISSUER, "slot"])
             .groupBy(*self.keys)
@@ -97,9 +109,18 @@ class PatrolRounds(UpsertedTable):
                 F.sum("tickets").alias("ticket_count"),
                 F.count_distinct("street_name").alias("street_count"),
             )
+            .withColumn("day", F.when(F.datediff("round_end", day) <= 1, day))
         )
 
 
+def _on_days_of(periods: DataFrame, days_before: int = 0) -> Column:
+    """Whether a `since`-`until` period touches the `day`. The calendar bounds the list of those."""
+    first, last = F.date_sub(F.col("since").cast("date"), days_before), F.col("until").cast("date")
+    days = periods.select(F.explode(F.sequence(first, last)).alias("day")).distinct()
+    number = F.unix_date("day")
+    return number.isin([row[0] for row in days.select(number).collect()])
+
+
 def _overlapping(periods: DataFrame, first: str, last: str, rows: DataFrame) -> DataFrame:
     """The rows whose time span overlaps one of their officer's `since`-`until` periods.
 
@@ -108,13 +129,14 @@ def _overlapping(periods: DataFrame, first: str, last: str, rows: DataFrame) ->
 
     def by_day(spans: DataFrame, start: str, end: str) -> DataFrame:
         days = F.sequence(F.col(start).cast("date"), F.col(end).cast("date"))
-        return spans.withColumn("day", F.explode(days))
+        return spans.withColumn("touched_day", F.explode(days))
 
     wanted = by_day(periods, "since", "until").toDF("officer", "since", "until", "wanted_day")
     overlaps = [
         F.col(_ISSUER) == F.col("officer"),
-        F.col("day") == F.col("wanted_day"),
+        F.col("touched_day") == F.col("wanted_day"),
         F.col(first) <= F.col("until"),
         F.col(last) >= F.col("since"),
     ]
-    return by_day(rows, first, last).join(wanted, overlaps, "left_semi").drop("day").distinct()
+    found = by_day(rows, first, last).join(wanted, overlaps, "left_semi")
+    return found.drop("touched_day").distinct()

@@ -1,7 +1,7 @@
 """Live tables do not depend on batch cuts or arrival order, and resume after a stop."""
 
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -21,6 +21,7 @@ from tests.support.tables import (
     ticket,
     write_data_folder,
 )
+from tests.support.watching import unreadable
 
 STREAMS = SUBJECTS["streams"]
 
@@ -62,6 +63,43 @@ def test_a_late_ticket_unites_two_patrols_across_midnight(spark, tmp_path):
     assert patrols_after(bridge) == {("2024-01-31T23:00:00Z", "2024-02-01T00:30:00Z", 4, 2)}
 
 
+def test_a_small_batch_of_patrols_reads_only_the_days_around_it(spark, tmp_path):
+    def patrols_after(*deliveries):
+        add_file(tmp_path, "ticket_feed", deliveries)
+        return queries.stream_issuer_rounds(spark, str(tmp_path), str(tmp_path / "out"))
+
+    patrols_after(*(delivery(day, issue_date=f"01/{day:02}/2024") for day in range(1, 31)))
+    stored = list(tmp_path.rglob("day=*/*.parquet"))
+    far = [path for path in stored if path.parent.name not in ("day=2024-01-14", "day=2024-01-15")]
+    assert (len(stored), len(far)) == (60, 56)
+    with unreadable(far):
+        patrols = patrols_after(delivery(99, issue_date="01/15/2024", violation_time="0800A"))
+    assert rows(patrols, "ticket_count") == {(1,): 29, (2,): 1}
+
+
+def test_a_round_of_several_days_is_continued_at_its_end(spark, tmp_path):
+    def at(step):
+        moment = datetime(2024, 1, 1) + step * timedelta(minutes=30)
+        return delivery(step, issue_date=f"{moment:%m/%d/%Y}", violation_time=f"{moment:%H%M}H")
+
+    for steps in (range(150), [150]):
+        add_file(tmp_path, "ticket_feed", map(at, steps))
+        patrols = queries.stream_issuer_rounds(spark, str(tmp_path), str(tmp_path / "out"))
+    assert patrols.collect() == [("100", "2024-01-01T00:00:00Z", "2024-01-04T03:00:00Z", 151, 1)]
+
+
+def test_a_batch_of_offences_does_not_read_the_stored_offenders(spark, tmp_path):
+    def offenders_after(numbers):
+        tickets = [delivery(n, plate_id=f"P{n % 20}", violation_code=str(n)) for n in numbers]
+        add_file(tmp_path, "ticket_feed", tickets)
+        return queries.stream_repeat_offenders(spark, str(tmp_path), str(tmp_path / "out"))
+
+    offenders_after(range(100))
+    with unreadable((tmp_path / "out" / "table").rglob("*.parquet")):
+        offenders = offenders_after([100])
+    assert rows(offenders, "violation_count") == {(5,): 19, (6,): 1}
+
+
 def test_patrols_recover_from_a_stop_between_their_two_tables(spark, tmp_path):
     output = tmp_path / "out"
     for number, clock in enumerate(["0830A", "0800A"]):
