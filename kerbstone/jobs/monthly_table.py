@@ -3,36 +3,48 @@
 The lists of months that come back from the cluster here are bounded by the calendar.
 """
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections.abc import Collection
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstone import files
 from kerbstone.functions import dates
 from kerbstone.operators.joins import with_keys, without_keys
 from kerbstone.plans.corrections import row_changes
-from kerbstone.plans.tickets import clean, iso_timestamp, with_timestamp
-from kerbstone.scratch import materialize, materialize_measured
+from kerbstone.plans.tickets import clean, iso_timestamp
+from kerbstone.scratch import materialize_measured, temporary_tables
 from kerbstone.sources.sinks import Sink
 from kerbstone.sources.tables import text_schema
+from kerbstone.sources.versioned import AppendTable
 
 _MONTH = "ticket_month"
 _KEY = ("violation_iso_timestamp", "plate_id", "street_name", "violation_code")
 _SCHEMA = f"{text_schema(_KEY)}, source_rows bigint, {_MONTH} string"
+_LEDGER_SCHEMA = f"{_MONTH} string, stored_rows bigint"
+
+# The number of rows in each month; None while its folder is being replaced.
+Ledger = dict[str, int | None]
 
 
 class MonthlyTimeTable:
     """The distinct tickets under `location`, in `time_by_month/ticket_month=yyyy-MM` or `=unknown`.
 
     Each is stored with `source_rows`, its number of raw rows before any correction. That tells
-    whether it outlives a void, without deduplicating its month again.
+    whether it outlives a void, without deduplicating its month again. A small ledger beside the
+    months holds their sizes and names those about to be replaced, so a run reads only the months
+    that its corrections touch, and after a stop restores only those that it may have lost.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark, self._path = spark, f"{location}/time_by_month"
+        self._ledgers = AppendTable(spark, f"{self._path}/_ledger", _LEDGER_SCHEMA)
 
     def load(self, raw: DataFrame) -> None:
         """Replace the table with the tickets as they were issued."""
         self._write(_as_issued(raw), "static")
+        self._note(_sizes(self._stored()))
 
     def correct(self, raw: DataFrame, corrections: DataFrame) -> DataFrame:
         """Bring the table in line with `raw` under all `corrections` so far, loading it if need be.
@@ -40,22 +52,25 @@ class MonthlyTimeTable:
         Returns each month's rows without and with the corrections, and how many they add and
         remove. A rerun rewrites nothing and returns the same.
         """
-        changes = _by_month(row_changes(raw, corrections), "withdrawn", "amended")
-        changes = materialize(changes, "ticket-changes")
-        if files.is_complete(self._spark, self._path):
-            self._restore_lost_months(raw, changes)
-        else:
+        if self._latest_ledger() < 0:
             self.load(raw)
+        elif lost := self._lost_months():
+            self._replace(lost, _as_issued(raw))
 
-        stored, differs = self._stored(), F.col("is_stored") != F.col("stands")
-        touched, months = materialize_measured(
-            _fates(changes, stored), "fates", changed=F.collect_set(F.when(differs, F.col(_MONTH)))
-        )
+        month, differs = F.col(_MONTH), F.col("is_stored") != F.col("stands")
+        with temporary_tables() as keep:
+            changes = _by_month(row_changes(raw, corrections), "withdrawn", "amended")
+            changes, months = materialize_measured(changes, "changes", touched=F.collect_set(month))
+            stored = self._stored().filter(_in_months(months["touched"]))
+            fates, months = materialize_measured(
+                _fates(changes, stored), "fates", changed=F.collect_set(F.when(differs, month))
+            )
+            keep(fates)
         if changed := months["changed"]:
-            kept = without_keys(stored, touched.filter(differs), _KEY)
-            added = touched.filter(differs & F.col("stands")).select(stored.columns)
+            kept = without_keys(stored, fates.filter(differs), _KEY)
+            added = fates.filter(differs & F.col("stands")).select(stored.columns)
             self._replace(changed, kept.unionByName(added))
-        return _report(touched, self._stored())
+        return _report(fates, self._as_table(self._ledger()))
 
     def read(self) -> DataFrame:
         """The tickets as they are stored."""
@@ -64,31 +79,24 @@ class MonthlyTimeTable:
     def _stored(self) -> DataFrame:
         return self._spark.read.schema(_SCHEMA).parquet(self._path)
 
-    def _restore_lost_months(self, raw: DataFrame, changes: DataFrame) -> None:
-        """Load again the months that a run lost by stopping while it swapped their folders.
-
-        In a whole month, every raw row either backs a stored ticket or has been withdrawn.
-        """
-        stored = self._stored()
-        removed = _fates(changes, stored).filter("source_rows = 0")
-        balance = (
-            _by_month(with_timestamp(raw))
-            .selectExpr(_MONTH, "1 AS rows")
-            .union(stored.selectExpr(_MONTH, "-source_rows"))
-            .union(removed.selectExpr(_MONTH, "-withdrawn"))
-            .groupBy(_MONTH)
-            .agg(F.sum("rows").alias("rows"))
-        )
-        if lost := [row[_MONTH] for row in balance.filter("rows != 0").collect()]:
-            self._replace(lost, _as_issued(raw))
-
-    def _replace(self, months: list[str], tickets: DataFrame) -> None:
-        listed = ", ".join(f"'{month}'" for month in months)
-        filled = self._write(tickets.filter(f"{_MONTH} IN ({listed})"), "dynamic")
+    def _lost_months(self) -> list[str]:
+        folders = set(files.child_names(self._spark, self._path))
+        return [
+            month
+            for month, rows in self._ledger().items()
+            if rows is None or f"{_MONTH}={month}" not in folders
+        ]
+
+    def _replace(self, months: Collection[str], tickets: DataFrame) -> None:
+        ledger = self._ledger()
+        self._note(ledger | dict.fromkeys(months))
+        filled = self._write(tickets.filter(_in_months(months)), "dynamic")
         # A dynamic overwrite leaves a month alone if it gets no rows for it.
         nothing = tickets.drop(_MONTH).limit(0)
-        emptied = {f"{_MONTH}={month}": nothing for month in set(months) - set(filled)}
-        Sink(self._spark, self._path).overwrite_all(emptied)
+        for month in set(months) - set(filled):
+            Sink(self._spark, self._path).overwrite(f"{_MONTH}={month}", nothing)
+        sizes = _sizes(self._stored().filter(_in_months(months)))
+        self._note(ledger | dict.fromkeys(months, 0) | sizes)
 
     def _write(self, tickets: DataFrame, overwrite_mode: str) -> list[str]:
         """Write the tickets, and return the months that they fall in."""
@@ -100,6 +108,29 @@ class MonthlyTimeTable:
         writer.mode("overwrite").parquet(self._path)
         return written.get["months"]
 
+    def _latest_ledger(self) -> int:
+        return next(self._ledgers.versions(), -1)
+
+    def _ledger(self) -> Ledger:
+        return dict(self._ledgers.read([self._latest_ledger()]).collect())
+
+    def _note(self, ledger: Ledger) -> None:
+        version = self._latest_ledger() + 1
+        self._ledgers.write(version, self._as_table(ledger).coalesce(1))
+        self._ledgers.expire(before=version)
+
+    def _as_table(self, ledger: Ledger) -> DataFrame:
+        columns = pa.table({_MONTH: list(ledger), "stored_rows": list(ledger.values())})
+        return self._spark.createDataFrame(columns, _LEDGER_SCHEMA)
+
+
+def _in_months(months: Collection[str]) -> Column:
+    return F.col(_MONTH).isin(list(months))
+
+
+def _sizes(stored: DataFrame) -> Ledger:
+    return dict(stored.groupBy(_MONTH).count().collect())
+
 
 def _as_issued(raw: DataFrame) -> DataFrame:
     return _by_month(clean(raw), "source_rows")
@@ -119,7 +150,6 @@ def _fates(changes: DataFrame, stored: DataFrame) -> DataFrame:
         .groupBy(*_KEY, _MONTH)
         .agg(
             source_rows.alias("source_rows"),
-            withdrawn.alias("withdrawn"),
             (source_rows + withdrawn > 0).alias("was_issued"),
             (F.count("source_rows") > 0).alias("is_stored"),
             ((source_rows > withdrawn) | (amended > 0)).alias("stands"),
@@ -127,17 +157,18 @@ def _fates(changes: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _report(touched: DataFrame, stored: DataFrame) -> DataFrame:
+def _report(fates: DataFrame, ledger: DataFrame) -> DataFrame:
     was_issued, stands = F.col("was_issued"), F.col("stands")
     added, removed = F.count_if(stands & ~was_issued), F.count_if(was_issued & ~stands)
-    present = stored.select(_MONTH, F.lit(True).alias("present"))
+    stored_rows = F.zeroifnull(F.sum("stored_rows"))
     return (
-        touched.unionByName(present, allowMissingColumns=True)
+        fates.unionByName(ledger, allowMissingColumns=True)
         .groupBy(_MONTH)
         .agg(
-            (F.count("present") - added + removed).alias("rows_before"),
+            (stored_rows - added + removed).alias("rows_before"),
             added.alias("rows_added"),
             removed.alias("rows_removed"),
-            F.count("present").alias("rows_after"),
+            stored_rows.alias("rows_after"),
         )
+        .filter("rows_before > 0 OR rows_after > 0")
     )

@@ -3,23 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbstone.functions import dates
 from kerbstone.operators.joins import with_keys, without_keys
 from kerbstone.plans.tickets import TICKET_KEY, TICKET_KEY_SCHEMA, count_by, distinct
-from kerbstone.scratch import materialize
+from kerbstone.scratch import materialize_measured, temporary_tables
 from kerbstone.sources.versioned import AppendTable, KeyedTable
 
+_MONTH = "ticket_month"
+_TICKET_SCHEMA = f"{TICKET_KEY_SCHEMA}, {_MONTH} string"
 _COUNT_SCHEMA = "street_name string, count_before bigint, count_after bigint"
 
 
 class StreetCounts:
-    """The distinct tickets seen so far, and their number per street.
+    """The distinct tickets seen so far, stored by month, and their number per street.
 
     Version n of the counts adds exactly version n of the tickets. A run that stops between the
     two leaves the counts a version behind, and the next run catches up.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self._tickets = AppendTable(spark, f"{location}/tickets", TICKET_KEY_SCHEMA)
+        self._tickets = AppendTable(spark, f"{location}/tickets", _TICKET_SCHEMA, _MONTH)
         self._counts = KeyedTable(spark, f"{location}/counts", _COUNT_SCHEMA, ["street_name"])
 
     def load(self, raw: DataFrame) -> None:
@@ -30,9 +33,10 @@ class StreetCounts:
     def add(self, raw: DataFrame) -> None:
         """Store and count the tickets in `raw` that are not yet known."""
         stored = list(self._tickets.versions())
-        arrived = distinct(raw)
-        unseen = _unseen(arrived, self._tickets.read(stored)) if stored else arrived
-        self._tickets.write(len(stored), unseen)
+        arrived = distinct(raw).withColumn(_MONTH, dates.month_or_unknown(F.col("issued_at")))
+        with temporary_tables():
+            unseen = _unseen(arrived, self._tickets.read(stored)) if stored else arrived
+            self._tickets.write(len(stored), unseen)
         for version in range(self._counts.next_version(), len(stored) + 1):
             self._count(version)
 
@@ -56,10 +60,12 @@ def _unseen(arrived: DataFrame, known: DataFrame) -> DataFrame:
 
     An anti join could only broadcast `known`, so the matches are looked for first. Few arrivals are
     then broadcast by their stored size; many cost a shuffle of the known tickets of their days.
+    Only the months of the arrivals are read.
     """
     day = F.col("issued_at").cast("date").alias("day")
-    arrived = materialize(arrived, "arrived-tickets")
-    # The calendar bounds this broadcast.
+    # The calendar bounds both the list of months and the broadcast of days.
+    arrived, seen = materialize_measured(arrived, "arrived-tickets", months=F.collect_set(_MONTH))
     days = F.broadcast(arrived.select(day).distinct())
-    same_day = with_keys(known.select("*", day), days, ["day"])
+    same_month = known.filter(F.col(_MONTH).isin(seen["months"]))
+    same_day = with_keys(same_month.select("*", day), days, ["day"])
     return without_keys(arrived, with_keys(same_day, arrived, TICKET_KEY), TICKET_KEY)

@@ -1,6 +1,7 @@
 """Stored tables that take corrections and new tickets: replays, groupings and restarts."""
 
 import random
+import re
 import shutil
 from collections import Counter
 
@@ -14,9 +15,16 @@ from kerbstone.jobs.ticket_store import TicketStore
 from kerbstone.sources.tables import read_corrections, read_tickets
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_table, rows, run_sql
-from tests.support.tables import amendment, frame, ticket, void
+from tests.support.tables import amendment, frame, ticket, void, write_data_folder
+from tests.support.watching import executed_plans, unreadable
 
 CORRECTED_TICKETS = "(SELECT * FROM {{prepared_rows}} WHERE source = 'corrected')"
+ONE_A_MONTH = [ticket(month, issue_date=f"{month:02}/05/2024") for month in range(1, 13)]
+
+
+def files_outside(folder, month):
+    stored = folder.rglob("ticket_month=*/*.parquet")
+    return [path for path in stored if month not in path.parent.name]
 
 
 def halves(spark, table):
@@ -65,6 +73,45 @@ def test_street_counts_catch_up_after_a_stop_and_count_nothing_twice(spark, awkw
     assert_same_table(counts.read().toArrow(), expected)
 
 
+def test_adding_tickets_reads_only_their_months(spark, tmp_path):
+    counts = StreetCounts(spark, str(tmp_path))
+    counts.load(frame(spark, "tickets", ONE_A_MONTH))
+    arrivals = [ONE_A_MONTH[2], ticket(20, issue_date="03/06/2024")]
+    with unreadable(files_outside(tmp_path, "2024-03")):
+        counts.add(frame(spark, "tickets", arrivals))
+    assert counts.read().collect() == [("ELM ST", 12, 13)]
+
+
+def test_corrections_read_only_their_months_and_parse_only_their_rows(spark, tmp_path):
+    raw = read_tickets(spark, write_data_folder(tmp_path / "in", tickets=ONE_A_MONTH))
+    corrections = frame(spark, "ticket_corrections", [void(1, 3)])
+    table = MonthlyTimeTable(spark, str(tmp_path))
+    table.load(raw)
+    with unreadable(files_outside(tmp_path, "2024-03")):
+        report = rows(table.correct(raw, corrections))
+        with executed_plans(spark) as plans:
+            assert rows(table.correct(raw, corrections)) == report
+    assert len(report) == 12
+    (reading_raw,) = (plan for plan in plans if "tickets.parquet" in plan)
+    assert re.search(r"Generate[^\n]*(\n[^\n]*Project[^\n]*)*\n[^\n]*Join LeftSemi", reading_raw)
+
+
+def test_a_month_that_was_half_replaced_in_a_stopped_run_is_restored(spark, tmp_path):
+    class StoppingTable(MonthlyTimeTable):
+        def _write(self, tickets, overwrite_mode):
+            super()._write(tickets.limit(1), overwrite_mode)
+            raise OSError("stopped on purpose")
+
+    raw = frame(spark, "tickets", [ticket(n, plate_id=f"P{n}") for n in range(4)])
+    corrections = frame(spark, "ticket_corrections", [void(1, 0)])
+    table = MonthlyTimeTable(spark, str(tmp_path))
+    table.load(raw)
+    with pytest.raises(OSError, match="stopped on purpose"):
+        StoppingTable(spark, str(tmp_path)).correct(raw, corrections)
+    assert table.correct(raw, corrections).collect() == [("2024-01", 4, 0, 1, 3)]
+    assert rows(table.read(), "plate_id") == Counter([("P1",), ("P2",), ("P3",)])
+
+
 def test_only_changed_months_are_rewritten(spark, tmp_path):
     days = {1: "01/05/2024", 2: "01/05/2024", 3: "02/05/2024", 4: "03/05/2024", 5: "04/05/2024"}
     raw = frame(spark, "tickets", [ticket(number, issue_date=day) for number, day in days.items()])
@@ -86,7 +133,7 @@ def test_only_changed_months_are_rewritten(spark, tmp_path):
         ("unknown", 0, 1, 0, 1),
     }
     after = files()
-    rewritten = {path.parent.name for path in before ^ after}
+    rewritten = {path.parent.name for path in before ^ after if "_ledger" not in path.parts}
     assert rewritten == {"ticket_month=2024-02", "ticket_month=unknown"}
     assert rows(table.correct(raw, corrections)) == report
     assert files() == after
