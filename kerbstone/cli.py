@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from kerbstone.jobs import ingest, reports
 from kerbstone.plans.offenders.repeat import REPEAT_THRESHOLD
 from kerbstone.plans.tickets import PREPARED_SETTING
 from kerbstone.session import local_session, open_session, size_shuffles
-from kerbstone.sources import csv_exports, search, tables
+from kerbstone.sources import csv_exports, csv_headers, search, tables
 from kerbstone.sources.agency_list import city_agencies
 from kerbstone.sources.sinks import Sink
 from kerbstone.streaming import counts
@@ -41,7 +42,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("kerbstone").setLevel(logging.INFO)
     settings = {PREPARED_SETTING: str(args.prepared), **dict(args.conf)}
     with local_session(args.local, settings) if args.local else open_session(settings) as spark:
-        args.command(spark, args)
+        try:
+            args.command(spark, args)
+        except csv_headers.LayoutError as refusal:
+            raise SystemExit(f"nothing was written: {refusal}") from None
 
 
 def print_queries() -> None:
@@ -56,12 +60,12 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
     """Run one report job or all four, replacing their tables."""
     size_shuffles(spark, args.exports or args.data)
     if args.exports:
-        lines = csv_exports.read_lines(spark, args.exports)
-        raw = csv_exports.records(lines, csv_exports.header_layout(lines))
+        raw = csv_exports.records(_checked_lines(spark, args), args.layout)
     else:
         raw = tables.read_tickets(spark, args.data)
     thresholds = reports.Thresholds(args.repeat_threshold, args.hotspots_above)
-    run = reports.refresh(raw, _sink(spark, args), args.job, _agencies(spark, args), thresholds)
+    sink, agencies = _sink(spark, args), _agencies(spark, args)
+    run = reports.refresh(raw, sink, args.job, agencies, thresholds, args.missing_day)
     if args.preview:
         for table in sorted(run.schemas):
             print(table)
@@ -70,9 +74,8 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load CSV exports into a table, setting badly quoted lines aside."""
-    lines = csv_exports.read_lines(spark, args.exports)
-    layout = csv_exports.header_layout(lines)
-    ingest.load_exports(lines, _sink(spark, args), layout, args.infer_types)
+    lines = _checked_lines(spark, args)
+    ingest.load_exports(lines, _sink(spark, args), args.layout, args.infer_types)
 
 
 def inspect(spark: SparkSession, args: Namespace) -> None:
@@ -98,9 +101,9 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from the feed, or from CSV exports as they land."""
     options = dict(args.source_option)
     if args.exports:
-        layout = csv_exports.header_layout(csv_exports.read_lines(spark, args.exports))
         lines = csv_exports.stream_lines(spark, args.exports, **options)
-        source = csv_exports.records(lines, layout)
+        lines = csv_headers.stop_at_other_layouts(lines, args.layout)
+        source = csv_exports.records(lines, args.layout)
     else:
         source = tables.stream_feed(spark, args.data, **options)
     kind = LIVE_TABLES[args.table]
@@ -139,6 +142,13 @@ def _parser() -> ArgumentParser:
     sub.add_argument("job", choices=[*reports.JOBS, reports.ALL_JOBS])
     _add_input(sub)
     _add_output(sub, required=True)
+    _add_layout(sub, by_header=True)
+    sub.add_argument(
+        "--missing-day",
+        type=date.fromisoformat,
+        metavar="YYYY-MM-DD",
+        help="timestamp undated tickets on this day, which tells them apart by their clocks",
+    )
     _add_number(sub, "--repeat-threshold", REPEAT_THRESHOLD, "tickets of a repeat offender")
     _add_number(sub, "--hotspots-above", 0, "keep only streets, counties and months with more")
     _add_number(sub, "--preview", 0, "rows of each table to show")
@@ -146,6 +156,7 @@ def _parser() -> ArgumentParser:
     sub = add(load)
     sub.add_argument("exports", help="a CSV file, or a folder of them")
     _add_output(sub, required=True)
+    _add_layout(sub, by_header=True)
     sub.add_argument("--infer-types", action="store_true", help="store numeric columns as numbers")
 
     sub = add(inspect)
@@ -164,6 +175,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("table", choices=LIVE_TABLES)
     _add_input(sub)
     sub.add_argument("--output", required=True, help="the folder of the table and its checkpoint")
+    _add_layout(sub, by_header=False)
     sub.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. every '1 minute'")
     _add_pairs(sub, "--source-option", "an option of Spark's file source")
     return parser
@@ -176,6 +188,22 @@ def _add_input(parser: ArgumentParser) -> None:
     parser.add_argument("--agencies", metavar="PATH", help="a Parquet table of agency names")
 
 
+def _add_layout(parser: ArgumentParser, by_header: bool) -> None:
+    either = parser.add_mutually_exclusive_group()
+    either.add_argument(
+        "--layout", type=_layout, metavar="HEADER", help="the columns of all exports, in order"
+    )
+    if by_header:
+        either.add_argument(
+            "--by-header",
+            dest="layout",
+            action="store_const",
+            const=csv_exports.BY_HEADER,
+            help="find each export's columns by its own header",
+        )
+    parser.set_defaults(layout=tables.TICKET_COLUMNS)
+
+
 def _add_output(parser: ArgumentParser, required: bool) -> None:
     parser.add_argument("--output", required=required, help="a folder, or a search service's URL")
     parser.add_argument(
@@ -201,6 +229,20 @@ def _pair(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _layout(header: str) -> list[str]:
+    try:
+        return csv_headers.declared_layout(header)
+    except csv_headers.LayoutError as refusal:
+        raise ArgumentTypeError(str(refusal)) from None
+
+
+def _checked_lines(spark: SparkSession, args: Namespace) -> DataFrame:
+    lines = csv_exports.read_lines(spark, args.exports)
+    if args.layout is not csv_exports.BY_HEADER:
+        csv_headers.check_layout(lines, args.layout)
+    return lines
+
+
 def _sink(spark: SparkSession, args: Namespace) -> Sink:
     options = dict(args.option)
     if args.format == "search":

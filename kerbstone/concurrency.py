@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,8 +14,18 @@ T = TypeVar("T")
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run Spark actions side by side, so that one's last tasks do not leave the cluster idle.
 
-    They keep the caller's job group and scheduler pool. All finish before a failure is raised.
+    They keep the caller's job group, scheduler pool and block of temporary tables. All finish
+    before a failure is raised.
     """
+
+    def run(action: Callable[[], T]) -> T:
+        # Spark looks for a data source written in Python in the thread's active session.
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(run), action)
+            for action in actions
+        ]
     return [future.result() for future in futures]

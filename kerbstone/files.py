@@ -1,5 +1,7 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -26,6 +28,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write one small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+
+
 def make_temporary(spark: SparkSession, folder: str) -> None:
     """Create a folder, which must be new, and have it removed when the application ends."""
     file_system, path = _resolve(spark, folder)

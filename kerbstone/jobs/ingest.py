@@ -1,12 +1,11 @@
 """Getting tickets in: loading CSV exports, quarantining bad rows and storing clean tickets."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.plans.quality.exports import with_inferred_types
+from kerbstone.plans.quality.exports import inferred_types
 from kerbstone.plans.quality.fields import with_failed_checks
 from kerbstone.plans.tickets import CLEAN_TABLE, clean_columns
 from kerbstone.sources import csv_exports
@@ -42,32 +41,38 @@ def inspect_exports(lines: DataFrame, width: int = len(TICKET_COLUMNS)) -> tuple
 
 
 def load_exports(
-    lines: DataFrame, sink: Sink, layout: Sequence[str] = TICKET_COLUMNS, infer_types: bool = False
+    lines: DataFrame,
+    sink: Sink,
+    layout: csv_exports.Layout = TICKET_COLUMNS,
+    infer_types: bool = False,
 ) -> DataFrame:
-    """Replace the tables `ticket_records` and `badly_quoted_lines`, and return the first.
+    """Replace the table `loaded_exports` in one pass, and return its records.
+
+    They lie in its partition `outcome=record`. Badly quoted lines are set aside in
+    `outcome=badly_quoted`, with their `line_text`. Both have their `file_name`.
 
     Fields stay text. With `infer_types`, an extra pass finds the columns that hold only numbers and
     stores them as such, which drops their leading zeros.
     """
-    records = csv_exports.records(lines, layout)
+    is_record = F.col("outcome") == csv_exports.RECORD
+    rows = csv_exports.outcomes(lines, layout, ["file_name", "line_text"])
+    rows = rows.withColumn("line_text", F.when(~is_record, F.col("line_text")))
     if infer_types:
-        records = with_inferred_types(records)
-    rejected = lines.filter(csv_exports.line_kind() == csv_exports.BADLY_QUOTED)
-    sink.overwrite_all({"ticket_records": records, "badly_quoted_lines": rejected})
-    return sink.read("ticket_records", records.schema)
+        types = inferred_types(rows.select(*TICKET_COLUMNS))
+        rows = rows.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
+    stored = sink.divide("loaded_exports", rows, by="outcome")
+    return stored.filter(is_record).select(*TICKET_COLUMNS)
 
 
 def quarantine(raw: DataFrame, agencies: DataFrame, sink: Sink) -> DataFrame:
-    """Divide rows between `accepted_tickets` and `quarantined_tickets`, and return the second."""
-    checked = with_failed_checks(raw, agencies)
-    is_sound = F.col("reasons") == ""
-    sink.overwrite_all(
-        {
-            "accepted_tickets": checked.filter(is_sound).select(raw.columns),
-            "quarantined_tickets": checked.filter(~is_sound),
-        }
-    )
-    return sink.read("quarantined_tickets", checked.schema)
+    """Replace the table `checked_tickets` in one pass, and return its failing rows.
+
+    They lie with their reasons in its partition `outcome=quarantined`, the others in `=accepted`.
+    """
+    outcome = F.when(F.col("reasons") == "", "accepted").otherwise("quarantined")
+    checked = with_failed_checks(raw, agencies).withColumn("outcome", outcome)
+    stored = sink.divide("checked_tickets", checked, by="outcome")
+    return stored.filter(F.col("outcome") == "quarantined").drop("outcome")
 
 
 def store_clean(raw: DataFrame, sink: Sink) -> DataFrame:

@@ -13,20 +13,21 @@ import logging
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbstone.concurrency import run_together
-from kerbstone.operators.counting import one_row_each
 from kerbstone.plans.agencies import strength
 from kerbstone.plans.hotspots import counts
 from kerbstone.plans.offenders import repeat
 from kerbstone.plans.tickets import clean_columns, count_by, with_usable_plate
 from kerbstone.plans.timeline.listings import time_table
-from kerbstone.scratch import materialize, materialize_measured
+from kerbstone.scratch import materialize, materialize_measured, temporary_tables
 from kerbstone.sources.agency_list import city_agencies
 from kerbstone.sources.sinks import Sink
 
@@ -55,16 +56,19 @@ class Refresh:
     schemas: dict[str, StructType] = field(default_factory=dict)
     metrics: dict[str, Metrics] = field(default_factory=dict)
     elapsed_seconds: float = 0.0
+    _totals: dict[str, Observation] = field(default_factory=dict, repr=False)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
-        """Overwrite these tables."""
-        self.sink.overwrite_all(tables)
-        self.schemas.update({table: rows.schema for table, rows in tables.items()})
+        """Overwrite these tables, side by side."""
+        writes = [
+            partial(self.sink.overwrite, table, self._counted(table, rows))
+            for table, rows in tables.items()
+        ]
+        run_together(self.sink.spark, writes)
 
     def publish_and_keep(self, table: str, rows: DataFrame) -> DataFrame:
         """Overwrite a table, and return its rows in a form that is cheap to read again."""
-        self.schemas[table] = rows.schema
-        return self.sink.store(table, rows)
+        return self.sink.store(table, self._counted(table, rows))
 
     def read(self, table: str) -> DataFrame:
         """A table of this run, as the sink holds it."""
@@ -78,20 +82,26 @@ class Refresh:
         return rows.limit(n)
 
     def summary(self) -> DataFrame:
-        """Each table's stored `row_count`, and the sum of its `count` column if it has one."""
-        entries = [
-            self.read(table).select(
-                F.lit(table).alias("table_name"),
-                "count" if "count" in schema.names else F.lit(None).cast("long").alias("count"),
-            )
-            for table, schema in self.schemas.items()
+        """Each table's `row_count` as written, and the sum of its `count` column if it has one."""
+        totals = [{"table_name": name, **self._totals[name].get} for name in sorted(self.schemas)]
+        schema = "table_name string, row_count bigint, count_sum bigint"
+        return self.sink.spark.createDataFrame(pa.Table.from_pylist(totals), schema)
+
+    def rows_on(self, day: date) -> DataFrame:
+        """The `row_count` on one day of each table that has timestamps."""
+        on_day = F.col("violation_iso_timestamp").startswith(day.isoformat())
+        counted = [
+            self.read(name).filter(on_day).select(F.lit(name), F.count("*"))
+            for name, schema in self.schemas.items()
+            if "violation_iso_timestamp" in schema.names
         ]
-        totals = (
-            reduce(DataFrame.unionByName, entries)
-            .groupBy("table_name")
-            .agg(F.count("*").alias("row_count"), F.sum("count").alias("count_sum"))
-        )
-        return one_row_each(totals, "table_name", sorted(self.schemas)).fillna(0, ["row_count"])
+        return reduce(DataFrame.union, counted).toDF("table_name", "row_count")
+
+    def _counted(self, table: str, rows: DataFrame) -> DataFrame:
+        self.schemas[table], self._totals[table] = rows.schema, Observation()
+        summed = F.col("count") if "count" in rows.columns else F.lit(None).cast("bigint")
+        totals = F.count("*").alias("row_count"), F.sum(summed).alias("count_sum")
+        return rows.observe(self._totals[table], *totals)
 
 
 def _repeat_offenders(tickets: DataFrame, run: Refresh) -> Metrics:
@@ -171,11 +181,13 @@ def refresh(
     job: str = ALL_JOBS,
     agencies: DataFrame | None = None,
     thresholds: Thresholds | None = None,
+    missing_day: date | None = None,
 ) -> Refresh:
     """Run one of JOBS, or all of them, replacing their tables in `sink`.
 
     `raw` holds loaded tickets or all-text CSV records. Without `agencies`, names come from the
-    built-in list. An unknown job is refused before anything is written.
+    built-in list. With a `missing_day`, undated tickets are timestamped on that day, and so told
+    apart by their clocks. An unknown job is refused before anything is written.
     """
     if job != ALL_JOBS and job not in JOBS:
         raise ValueError(f"unknown job {job!r}: choose from {', '.join([*JOBS, ALL_JOBS])}")
@@ -183,13 +195,13 @@ def refresh(
     started = time.monotonic()
 
     needed = sorted({column for each in chosen.values() for column in each.columns})
-    tickets = clean_columns(raw, needed)
-    if len(chosen) > 1:
-        tickets = materialize(tickets, "clean-tickets")
-
+    tickets = clean_columns(raw, needed, missing_day)
     run = Refresh(sink, agencies, thresholds or Thresholds())
-    actions = [partial(each.run, tickets, run) for each in chosen.values()]
-    run.metrics = dict(zip(chosen, run_together(raw.sparkSession, actions), strict=True))
+    with temporary_tables():
+        if len(chosen) > 1:
+            tickets = materialize(tickets, "clean-tickets")
+        actions = [partial(each.run, tickets, run) for each in chosen.values()]
+        run.metrics = dict(zip(chosen, run_together(raw.sparkSession, actions), strict=True))
     run.elapsed_seconds = time.monotonic() - started
     for name, metrics in run.metrics.items():
         for metric, value in metrics.items():

@@ -62,8 +62,6 @@ def column_types(records: DataFrame) -> DataFrame:
     return complete.fillna(0).fillna({"inferred_type": "string"})
 
 
-def with_inferred_types(records: DataFrame) -> DataFrame:
-    """`records` with each column converted to the type that `column_types` finds for it."""
-    # One row per column.
-    types = dict(column_types(records).select("column_name", "inferred_type").collect())
-    return records.select(*(F.col(column).cast(types[column]) for column in records.columns))
+def inferred_types(records: DataFrame) -> dict[str, str]:
+    """The type that `column_types` finds for each column."""
+    return dict(column_types(records).select("column_name", "inferred_type").collect())

@@ -40,7 +40,8 @@ def with_timestamp(raw: DataFrame, missing_day: date | None = None) -> DataFrame
     """Add `issue_day`, `clock_readable` and the timestamp `issued_at`.
 
     An unreadable clock means midnight; a clock out of range gives no timestamp. Neither does a
-    bad date, unless a stand-in `missing_day` is given to keep such tickets apart by their clocks.
+    bad date, unless its clock is readable and a stand-in `missing_day` is given, which keeps such
+    tickets apart by their clocks.
     """
     return _with_readings(raw, missing_day)
 
@@ -68,7 +69,9 @@ def clean(raw: DataFrame, missing_day: date | None = None) -> DataFrame:
     return survivors.withColumn("county_normalized", county).drop("county_alias")
 
 
-def clean_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+def clean_columns(
+    raw: DataFrame, columns: Sequence[str], missing_day: date | None = None
+) -> DataFrame:
     """One row per ticket with its key, `columns` and `source_rows`; for many, faster than `clean`.
 
     It takes CSV records too. Their summons numbers are unchecked text, so the survivor is the
@@ -79,7 +82,7 @@ def clean_columns(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     if columns and dict(raw.dtypes)["summons_number"] == "string":
         last = max(TICKET_COLUMNS.index(_SOURCE_FIELD.get(column, column)) for column in columns)
         deciding = TICKET_COLUMNS[: last + 1]
-    narrow = prepare(raw).select(*dict.fromkeys([*TICKET_KEY, *deciding, *columns]))
+    narrow = prepare(raw, missing_day).select(*dict.fromkeys([*TICKET_KEY, *deciding, *columns]))
     return dedup.keep_first_sorted(narrow, TICKET_KEY).select(*TICKET_KEY, *columns, "source_rows")
 
 
@@ -132,7 +135,8 @@ def _readings(spark: SparkSession, missing_day: date | None) -> dict[str, Column
     day = F.coalesce(moment.cast("date"), dates.parse_day(day_text))
     if missing_day is not None:
         stand_in = F.lit(f"{missing_day:%m/%d}/{missing_day.year:04}")
-        moment = F.when(day.isNull(), dates.parse_moment(stand_in, *time_of_day)).otherwise(moment)
+        only_clock = day.isNull() & clock.is_readable(clock_text)
+        moment = F.when(only_clock, dates.parse_moment(stand_in, *time_of_day)).otherwise(moment)
     return {
         "issue_day": day,
         "clock_readable": clock.is_readable(clock_text),

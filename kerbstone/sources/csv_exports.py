@@ -4,7 +4,6 @@ Everything here works on `(file_name, line_text)` rows, so the same parsing serv
 a folder of files and a stream of files.
 """
 
-import csv
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,13 +12,19 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from kerbstone.functions import csv_lines
 from kerbstone.functions.evaluation import evaluated_once
-from kerbstone.sources.tables import TICKET_COLUMNS
+from kerbstone.operators.joins import with_lookup
+from kerbstone.sources import csv_headers
+from kerbstone.sources.tables import TICKET_COLUMNS, with_batch_limit
 
 # A line is a header, wherever it stands, if this is its first field.
 HEADER_START = "Summons Number"
 
 BLANK, BADLY_QUOTED, HEADER, RECORD = "blank", "badly_quoted", "header", "record"
 
+# The columns of every line in order, or BY_HEADER to take each file's from its own header.
+Layout = Sequence[str] | None
+BY_HEADER = None
+
 # Every field of a record is text, in the order of the standard export.
 RECORD_SCHEMA = StructType([StructField(column, StringType()) for column in TICKET_COLUMNS])
 
@@ -31,65 +36,97 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The lines of CSV files as they land in `folder`; `options` go to Spark's file source."""
-    source = spark.readStream.schema("value string").options(**options)
+    source = spark.readStream.schema("value string").options(**with_batch_limit(spark, options))
     return _as_lines(source.text(folder, lineSep="\n", recursiveFileLookup=True))
 
 
 def line_kind() -> Column:
     """What each `line_text` is: BLANK, BADLY_QUOTED, a HEADER or a RECORD."""
-    line = F.col("line_text")
-    return (
-        F.when(csv_lines.is_blank(line), BLANK)
-        .when(csv_lines.is_badly_quoted(line), BADLY_QUOTED)
-        .when(csv_lines.starts_with_field(line, HEADER_START), HEADER)
-        .otherwise(RECORD)
-    )
+    return _kind(csv_lines.starts_with_field(F.col("line_text"), HEADER_START))
 
 
-def records(lines: DataFrame, layout: Sequence[str] = TICKET_COLUMNS) -> DataFrame:
+def records(lines: DataFrame, layout: Layout = TICKET_COLUMNS) -> DataFrame:
     """One row of RECORD_SCHEMA per record line, with nothing trimmed or converted.
 
-    `layout` names the fields of a line in order. Fields that the schema lacks are dropped; empty
-    fields, and columns that the line or the layout lacks, are null.
+    Fields that the schema lacks are dropped; empty fields, and columns that the line or the layout
+    lacks, are null. BY_HEADER needs the result of `read_lines`, and checks all headers at once.
+    """
+    lines, kind, positions = _located(lines, layout)
+    return _fields(lines.filter(kind == RECORD), F.col("line_text"), positions)
+
+
+def outcomes(
+    lines: DataFrame, layout: Layout = TICKET_COLUMNS, carried: Sequence[str] = ()
+) -> DataFrame:
+    """The `records` and, with null fields, the badly quoted lines, from one pass.
+
+    Each has its `outcome`, RECORD or BADLY_QUOTED, and the `carried` columns of its line.
     """
-    positions = {
-        column: layout.index(column) if column in layout else -1 for column in RECORD_SCHEMA.names
-    }
-    return _fields(lines.filter(line_kind() == RECORD), positions)
+    lines, kind, positions = _located(lines, layout)
+    outcome = F.col("outcome")
+    judged = lines.withColumn("outcome", evaluated_once(kind))
+    record = F.when(outcome == RECORD, F.col("line_text"))
+    kept = judged.filter(outcome.isin(RECORD, BADLY_QUOTED))
+    return _fields(kept, record, positions, [*carried, "outcome"])
 
 
 def positional_rows(lines: DataFrame, width: int = len(TICKET_COLUMNS)) -> DataFrame:
     """Every line that can be split, headers included, as text columns `_c0`, `_c1` and so on."""
     readable = lines.filter(line_kind().isin(HEADER, RECORD))
-    return _fields(readable, {f"_c{position}": position for position in range(width)})
+    positions = {f"_c{position}": position for position in range(width)}
+    return _fields(readable, F.col("line_text"), positions)
 
 
-def header_layout(lines: DataFrame) -> Sequence[str]:
-    """The layout that the first line declares, for exports with more or reordered columns.
+def _located(lines: DataFrame, layout: Layout) -> tuple[DataFrame, Column, dict[str, int | str]]:
+    """The lines, what kind each is, and each column's position as a number or in SQL."""
+    line, quote = F.col("line_text"), F.lit('"')
+    if layout is not BY_HEADER:
+        positions = {c: layout.index(c) if c in layout else -1 for c in TICKET_COLUMNS}
+        if layout is TICKET_COLUMNS:
+            return lines, line_kind(), positions
+        return lines, _kind(csv_headers.declares(line, layout)), positions
 
-    The heading 'Plate ID' names the column `plate_id`. As in Spark's CSV reader, one header speaks
-    for all files. Exports that start without a header have the standard layout.
-    """
-    first = lines.select("line_text", line_kind().alias("kind")).first()
-    if first is None or first.kind != HEADER:
-        return TICKET_COLUMNS
-    headings = next(csv.reader([first.line_text]))
-    return [heading.strip().lower().replace(" ", "_") for heading in headings]
+    repeats_header = (F.replace(line, quote) == F.replace("header", quote)) | (
+        (F.col("positions")[0] == 0) & csv_lines.starts_with_field(line, HEADER_START)
+    )
+    return (
+        with_lookup(lines, csv_headers.column_positions(lines), "file_path"),
+        _kind(repeats_header),
+        {column: f"positions[{number}]" for number, column in enumerate(TICKET_COLUMNS)},
+    )
+
+
+def _kind(is_header: Column) -> Column:
+    line = F.col("line_text")
+    return (
+        F.when(csv_lines.is_blank(line), BLANK)
+        .when(csv_lines.is_badly_quoted(line), BADLY_QUOTED)
+        .when(is_header, HEADER)
+        .otherwise(RECORD)
+    )
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return text.select(F.col("_metadata.file_name").alias("file_name"), line.alias("line_text"))
+    return text.select(
+        "_metadata.file_name",
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("block_start"),
+        line.alias("line_text"),
+    )
 
 
-def _fields(lines: DataFrame, positions: Mapping[str, int]) -> DataFrame:
-    split = lines.select(evaluated_once(csv_lines.split_fields(F.col("line_text"))).alias("fields"))
+def _fields(
+    lines: DataFrame, line: Column, positions: Mapping[str, int | str], carried: Sequence[str] = ()
+) -> DataFrame:
+    split = lines.withColumn("fields", evaluated_once(csv_lines.split_fields(line)))
     written = split.selectExpr(
         *(
             f"""nullif(nullif(get(fields, {position}), ''), '""') AS {column}"""
             for column, position in positions.items()
-        )
+        ),
+        *carried,
     )
     # Unquoting the whole array would take a lambda, for which Spark generates no code.
     return written.withColumns({column: csv_lines.unquote(column) for column in positions})

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbstone import files
 from kerbstone.sources.sinks import Sink
 
 CONNECTOR_FORMAT = "org.elasticsearch.spark.sql"
@@ -31,6 +32,7 @@ _CONNECTOR_OPTIONS = {
 }
 # About 10 MB, a size that the service takes in one request.
 _BULK_OPTIONS = {"maxRecordsPerFile": "40000"}
+REPLACE_STEP = "_replace.http"
 
 
 class SearchServiceSink(Sink):
@@ -46,22 +48,28 @@ class SearchServiceSink(Sink):
     def path(self, table: str) -> str:
         return table
 
-    def overwrite(self, table: str, rows: DataFrame) -> None:
+    def overwrite(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         super().overwrite(table, rows.withColumn(_ID, _document_id(_document())))
 
 
 class BulkFileSink(Sink):
-    """Writes each index as bodies for the `_bulk` API, for a service that Spark cannot reach."""
+    """Writes each index as bodies for the `_bulk` API, for a service that Spark cannot reach.
+
+    Bulk requests only add documents. So each folder also gets REPLACE_STEP, the requests that leave
+    the index empty, to be sent first. It is written last, and so exists only beside whole bodies.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, options: Mapping[str, str] | None = None):
         super().__init__(spark, folder, "text", {**_BULK_OPTIONS, **(options or {})})
 
-    def overwrite(self, table: str, rows: DataFrame) -> None:
+    def overwrite(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         document = F.col("document")
         action = F.concat(F.lit(_action_start(table)), _document_id(document), F.lit('"}}'))
         # An action and its document form one record, so no file ends between the two lines.
         request = F.concat_ws("\n", action, document)
         super().overwrite(table, rows.select(_document().alias("document")).select(request))
+        replace = f"DELETE /{table}?ignore_unavailable=true\nPUT /{table}\n"
+        files.write_text(self.spark, f"{self.path(table)}/{REPLACE_STEP}", replace)
 
     def read(self, table: str, schema: StructType | str) -> DataFrame:
         lines = super().read(table, "value string")

@@ -2,16 +2,15 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from kerbstone.concurrency import run_together
-from kerbstone.scratch import materialize, new_path
+from kerbstone.scratch import materialize, new_path, temporary_tables
 
 # Formats that give back exactly what was written, and cheaply.
 _COLUMNAR_FORMATS = ("parquet", "orc")
+_FILE_FORMATS = (*_COLUMNAR_FORMATS, "avro", "csv", "json", "text", "xml")
 
 # By default Spark's CSV writer trims text, and its reader stops at a line break inside a value.
 _DEFAULT_OPTIONS = {
@@ -40,14 +39,22 @@ class Sink:
         """Where the table is kept."""
         return f"{self.location}/{table}"
 
-    def overwrite(self, table: str, rows: DataFrame) -> None:
-        """Create the table, or replace whatever an earlier or a stopped run left of it."""
-        writer = rows.write.format(self.format).options(**self._all_options())
-        writer.mode("overwrite").save(self.path(table))
-
-    def overwrite_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Overwrite several tables side by side."""
-        run_together(self.spark, [partial(self.overwrite, *table) for table in tables.items()])
+    def overwrite(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Create the table, or replace whatever an earlier or a stopped run left of it.
+
+        A connector is handed a stored copy. So it empties the table only once the new rows exist,
+        and metrics observed on `rows` are complete even if it writes them through their RDD.
+        """
+        with temporary_tables():
+            if self.format not in _FILE_FORMATS:
+                rows, partition_by = materialize(rows, table), None
+            writer = rows.write.format(self.format).options(**self._all_options())
+            writer.mode("overwrite").save(self.path(table), partitionBy=partition_by)
+
+    def divide(self, table: str, rows: DataFrame, by: str) -> DataFrame:
+        """Overwrite the table, in files with one folder for each value of `by`, and return it."""
+        self.overwrite(table, rows, partition_by=by)
+        return self.read(table, rows.schema)
 
     def read(self, table: str, schema: StructType | str) -> DataFrame:
         """The table as it is stored."""

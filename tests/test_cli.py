@@ -45,6 +45,9 @@ def test_list_names_every_query(capsys):
         "refresh all --data in --output out --option sep",
         "query hotspots --data in",
         "query apply_corrections --data in --output out --format csv",
+        "load in --output out --layout plate_id,street_name",
+        "stream time_total --exports in --output out --by-header",
+        "refresh all --data in --output out --missing-day today",
         "stream arrival_lag --exports in --output out",
     ],
 )
@@ -70,6 +73,20 @@ def test_refresh_takes_names_from_a_given_agency_table(run, spark, exports, awkw
     assert rows(written, "agency_name", "count") == {("UNIT T", 3): 1}
 
 
+def test_refresh_tells_undated_tickets_apart_only_if_asked_to(run, spark, exports, tmp_path):
+    undated = [ticket(1, issue_date=None), ticket(2, issue_date="?", violation_time="0100P")]
+    (exports / "2024.csv").write_text("\n".join(map(csv_line, undated)))
+
+    def timestamps(*options):
+        run("refresh", "time_total", "--exports", exports, "--output", tmp_path / "out", *options)
+        table = spark.read.parquet(str(tmp_path / "out" / "time_total"))
+        return sorted(row.violation_iso_timestamp for row in table.collect())
+
+    assert timestamps() == [None]
+    expected = ["1900-01-01T07:52:00Z", "1900-01-01T13:00:00Z"]
+    assert timestamps("--missing-day", "1900-01-01") == expected
+
+
 def test_inspect_shows_the_header_as_a_row(run, exports):
     printed = run("inspect", exports, "--fields", 2)
     assert "input pieces: 1" in printed
@@ -78,7 +95,7 @@ def test_inspect_shows_the_header_as_a_row(run, exports):
 
 def test_load_keeps_every_record(run, spark, exports, tmp_path):
     run("load", exports, "--output", tmp_path / "out")
-    assert spark.read.parquet(str(tmp_path / "out" / "ticket_records")).count() == 4
+    assert spark.read.parquet(str(tmp_path / "out" / "loaded_exports")).count() == 4
 
 
 def test_query_shows_or_stores_its_result(run, spark, awkward_dir, tmp_path):

@@ -13,10 +13,11 @@ from kerbstone import scratch
 from kerbstone.sources import csv_exports, search
 from kerbstone.sources.agency_list import city_agencies
 from kerbstone.sources.sinks import Sink
-from kerbstone.sources.tables import TICKET_COLUMNS
+from kerbstone.sources.tables import with_batch_limit
 from kerbstone.sources.versioned import KeyedTable
 from tests.support.compare import rows
 from tests.support.tables import HEADER_LINE, csv_line, ticket
+from tests.support.watching import scratch_tables
 
 SCHEMA = "name string, count bigint"
 ROWS = [(' "Elm", \\ st\n😀 ', 3), ("", 2), (None, 1), ('{"index":{', None)]
@@ -34,21 +35,15 @@ def test_exports_are_read_whatever_their_line_ends_and_compression(spark, tmp_pa
     assert found == Counter([("1", 'A "B", C', "0752A", None), ("2", "ELM ST", "0752A", None)])
 
 
-def test_columns_are_found_by_their_headings(spark, tmp_path):
+def test_a_layout_may_have_further_columns_and_lack_some(spark, tmp_path):
     header = "Summons Number,Street Code1,Street Name,Plate ID"
     (tmp_path / "wide.csv").write_text(f"{header}\n7,0,A,P1\n")
-    lines = csv_exports.read_lines(spark, str(tmp_path))
-    record = csv_exports.records(lines, csv_exports.header_layout(lines)).first().asDict()
-    filled = {column: value for column, value in record.items() if value is not None}
+    layout = ["summons_number", "street_code1", "street_name", "plate_id"]
+    (record,) = csv_exports.records(csv_exports.read_lines(spark, str(tmp_path)), layout).collect()
+    filled = {column: value for column, value in record.asDict().items() if value is not None}
     assert filled == {"summons_number": "7", "street_name": "A", "plate_id": "P1"}
 
 
-@pytest.mark.parametrize("text", ["", "7,P1\n"])
-def test_exports_without_a_header_have_the_standard_layout(spark, tmp_path, text):
-    (tmp_path / "bare.csv").write_text(text)
-    assert csv_exports.header_layout(csv_exports.read_lines(spark, str(tmp_path))) == TICKET_COLUMNS
-
-
 def test_the_built_in_agency_list_has_every_code_but_8(spark):
     names = dict(city_agencies(spark).collect())
     assert "".join(sorted(names)) == "12345679ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -133,6 +128,40 @@ def test_a_keyed_table_follows_upserts_and_deletes_through_snapshots(spark, tmp_
         table.merge(2, table.read())
 
 
+def test_a_run_expires_its_own_superseded_versions_and_no_others(spark, tmp_path):
+    def run(versions):
+        table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"], snapshot_every=2)
+        for version in versions:
+            table.merge(version, spark.sql(f"SELECT 'k{version % 3}' AS name, {version}L AS count"))
+        folders = {str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/version=*")}
+        return table, folders
+
+    _, earlier = run(range(2))
+    table, folders = run(range(2, 10))
+    snapshots = {f"snapshots/version={n}" for n in (6, 8)}
+    assert folders == earlier | snapshots | {f"changes/version={n}" for n in (7, 8, 9)}
+    assert rows(table.read()) == Counter([("k1", 7), ("k2", 8), ("k0", 9)])
+    assert rows(table.read(before=8)) == Counter([("k1", 7), ("k2", 5), ("k0", 6)])
+
+
+def test_streams_get_a_batch_size_unless_they_name_one(spark):
+    assert with_batch_limit(spark, {}) == {"maxBytesPerTrigger": str(2 * 2**30)}
+    assert with_batch_limit(spark, {"maxFilesPerTrigger": "1"}) == {"maxFilesPerTrigger": "1"}
+
+
+def test_temporary_tables_go_with_their_block_but_inputs_never_do(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given, before = spark.read.parquet(str(tmp_path / "input")), scratch_tables(spark)
+    with scratch.temporary_tables():
+        with scratch.temporary_tables() as keep:
+            kept = keep(scratch.materialize(scratch.materialize(given, "first"), "second"))
+        assert len(scratch_tables(spark) - before) == 1
+        assert kept.count() == 3
+    scratch.release(given)
+    assert scratch_tables(spark) == before
+    assert given.count() == 3
+
+
 def test_an_unfinished_version_is_invisible_and_is_written_again(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
     table.merge(0, spark.createDataFrame([("a", 1)], SCHEMA))
