@@ -1,20 +1,21 @@
-"""The jobs over a data folder. Each returns what it wrote, as read back from storage.
+"""The jobs over a data folder. Each returns what it wrote, or an account of that.
 
 Tables go under `output`, or without one to a scratch folder that lasts until the session ends.
 """
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstone.jobs import ingest, reports
+from kerbstone.jobs import consolidation, ingest, reports
 from kerbstone.jobs.monthly_table import MonthlyTimeTable
 from kerbstone.jobs.repeat_list import RepeatOffenderList
 from kerbstone.jobs.street_counts import StreetCounts
 from kerbstone.jobs.ticket_store import TicketStore
 from kerbstone.plans.hotspots.counts import HOTSPOTS
-from kerbstone.plans.tickets import iso_timestamp, read_clean
+from kerbstone.plans.tickets import iso_timestamp, prepare, read_clean
 from kerbstone.plans.timeline.listings import time_table
 from kerbstone.scratch import new_path
 from kerbstone.sources import csv_exports, search, tables
@@ -80,6 +81,32 @@ def search_index_publish(
     )
 
 
+def undated_ticket_reconciliation(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    missing_day: date = date(1900, 1, 1),
+) -> DataFrame:
+    """How each result table changes when undated tickets are told apart by their clocks."""
+    location = output or new_path(spark, "undated")
+    default = _refresh_all(spark, data_dir, Sink(spark, f"{location}/default"))
+    fallback = _refresh_all(spark, data_dir, Sink(spark, f"{location}/fallback"), missing_day)
+    return (
+        default.summary()
+        .toDF("table_name", "rows_default", "sum_default")
+        .join(fallback.summary().toDF("table_name", "rows_fallback", "sum_fallback"), "table_name")
+        .join(fallback.rows_on(missing_day), "table_name", "left")
+        .select(
+            "table_name",
+            "rows_default",
+            "rows_fallback",
+            "sum_default",
+            "sum_fallback",
+            F.col("row_count").alias("rows_on_fallback_day"),
+        )
+    )
+
+
 def index_documents_export(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -129,6 +156,30 @@ def clean_tickets(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
+def consolidate_ticket_sources(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store every current ticket once, from the yearly file, exports, feed and corrections."""
+    stored = consolidation.consolidate(
+        tables.read_tickets(spark, data_dir),
+        tables.read_ticket_lines(spark, data_dir),
+        tables.read_feed(spark, data_dir),
+        tables.read_corrections(spark, data_dir),
+        parquet_sink(spark, output),
+    )
+    return prepare(stored).select(
+        "summons_number",
+        "plate_id",
+        "street_name",
+        "violation_code",
+        iso_timestamp(),
+        "issuing_agency",
+        "county_normalized",
+        "source",
+        "summons_count",
+    )
+
+
 def apply_corrections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge amendments and voids into the stored ticket table."""
     store = TicketStore(spark, output or new_path(spark, "ticket-store"))
@@ -169,6 +220,8 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_exports.records(tables.read_ticket_lines(spark, data_dir))
 
 
-def _refresh_all(spark: SparkSession, data_dir: str, sink: Sink) -> reports.Refresh:
+def _refresh_all(
+    spark: SparkSession, data_dir: str, sink: Sink, missing_day: date | None = None
+) -> reports.Refresh:
     raw, agencies = tables.read_tickets(spark, data_dir), tables.read_agencies(spark, data_dir)
-    return reports.refresh(raw, sink, reports.ALL_JOBS, agencies)
+    return reports.refresh(raw, sink, reports.ALL_JOBS, agencies, missing_day=missing_day)

@@ -3,6 +3,7 @@ WITH inputs AS (
     SELECT 'tickets' AS source, * FROM tickets
     UNION ALL BY NAME SELECT 'feed' AS source, * FROM ticket_feed
     UNION ALL BY NAME SELECT 'corrected' AS source, * FROM {{apply_corrections}}
+    UNION ALL BY NAME SELECT 'winners' AS source, * FROM {{winning_rows}}
     UNION ALL BY NAME
     SELECT 'csv' AS source, summons_number AS summons_text, * EXCLUDE (summons_number)
     FROM {{csv_ticket_load}}

@@ -1,10 +1,10 @@
 -- Each CSV line with its kind and its unquoted fields.
 WITH written AS (
-    SELECT file_name, line_text,
+    SELECT line_id, file_name, line_text,
         regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",][^,]*|),', 1) AS pieces
     FROM ticket_lines
 )
-SELECT file_name,
+SELECT line_id, file_name,
     [CASE WHEN piece LIKE '"%' THEN replace(piece[2:-2], '""', '"') ELSE piece END
         FOR piece IN pieces] AS fields,
     CASE WHEN trim(line_text, ' ') = '' THEN 'blank'

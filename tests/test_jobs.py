@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from kerbstone import statements
 from kerbstone.catalog import QUERIES
-from kerbstone.jobs import ingest, queries, reports
+from kerbstone.jobs import consolidation, ingest, queries, reports
 from kerbstone.plans.tickets import PREPARED_SETTING, clean
 from kerbstone.sources import csv_exports, tables
 from kerbstone.sources.sinks import Sink
 from tests.support.compare import assert_same_table, rows, run_sql
-from tests.support.tables import HEADER_LINE, csv_line, frame, ticket
+from tests.support.tables import HEADER_LINE, amendment, csv_line, delivery, frame, ticket, void
+from tests.support.watching import executed_plans, scratch_tables
 
 # Each published table and the statement of its content.
 PUBLISHED = {
@@ -132,7 +133,7 @@ def test_loading_sets_badly_quoted_lines_aside_and_replaces_earlier_output(spark
     lines = as_lines(spark, [HEADER_LINE, "1,P1", '2,"P"2', " ", "1,P1"])
     loaded = ingest.load_exports(lines, sink)
     assert rows(loaded, "summons_number", "plate_id") == {("1", "P1"): 2}
-    rejected = spark.read.parquet(sink.path("badly_quoted_lines"))
+    rejected = spark.read.parquet(sink.path("loaded_exports/outcome=badly_quoted"))
     assert rows(rejected, "file_name", "line_text") == {("a.csv", '2,"P"2'): 1}
 
 
@@ -147,11 +148,46 @@ def test_types_are_inferred_from_every_value(spark, sink):
 def test_accepted_and_quarantined_rows_together_are_the_input(spark, awkward_dir, sink):
     raw = tables.read_tickets(spark, awkward_dir)
     failed = ingest.quarantine(raw, tables.read_agencies(spark, awkward_dir), sink)
-    accepted = rows(spark.read.parquet(sink.path("accepted_tickets")))
+    accepted = rows(spark.read.parquet(sink.path("checked_tickets/outcome=accepted")), *raw.columns)
     assert accepted
     assert accepted + rows(failed, *raw.columns) == rows(raw)
 
 
+@pytest.mark.parametrize(
+    ("name", "table"), [("ticket_validation", "tickets"), ("csv_ticket_load", "ticket_lines")]
+)
+def test_dividing_rows_scans_them_once(spark, awkward_dir, name, table, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", 1000)
+    with executed_plans(spark) as plans:
+        QUERIES[name](spark, awkward_dir).collect()
+    assert sum(f"/{table}.parquet" in plan for plan in plans) == 1
+
+
+def test_a_refresh_leaves_no_intermediate_table(spark, sink):
+    before = scratch_tables(spark)
+    reports.refresh(frame(spark, "tickets", TICKETS), sink)
+    assert scratch_tables(spark) == before
+
+
+def test_consolidation_settles_numbers_before_tickets_and_sets_bad_lines_aside(spark, sink):
+    lines = [csv_line(ticket("005")), csv_line(ticket(1, plate_id="STALE")), "x7,P", ",P", '8,"P']
+    stored = consolidation.consolidate(
+        frame(spark, "tickets", [ticket(1), ticket(2), ticket(3), ticket(4)]),
+        as_lines(spark, [HEADER_LINE, *lines]),
+        frame(spark, "ticket_feed", [delivery(2, plate_id="FED"), delivery(3, plate_id="FED")]),
+        frame(spark, "ticket_corrections", [void(1, 1), amendment(2, 3, plate_id=None)]),
+        sink,
+    )
+    assert stored.columns[:19] == list(tables.TICKET_COLUMNS)
+    assert rows(stored, "summons_number", "plate_id", "source", "summons_count") == Counter(
+        [(2, "FED", "feed", 1), (3, None, "correction", 1), (4, "ABC1234", "yearly", 2)]
+    )
+    rejected = spark.read.parquet(sink.path("rejected_export_lines")).filter("file_name = 'a.csv'")
+    assert rows(rejected, "line_text", "reason") == Counter(
+        [("x7,P", "no_number"), (",P", "no_number"), ('8,"P', "badly_quoted")]
+    )
+
+
 def test_documents_leave_nulls_out_and_keep_empty_text(spark, awkward_dir, tmp_path):
     queries.index_documents_export(spark, awkward_dir, str(tmp_path))
     files = (tmp_path / "time_total").glob("*.json")
