@@ -94,8 +94,9 @@ def _with_verdicts(pages: DataFrame, policy: UrlPolicy) -> DataFrame:
         trust, distrust = (F.round(name, 9).alias(name) for name in ("trust", "distrust"))
         is_blocked = ~F.col("is_trust") | ((distrust >= policy.min_distrust) & (trust < distrust))
         standing = F.when(is_blocked, BLOCK).otherwise(ALLOW).alias("standing")
-        standings = keep(materialize(scored.select("host", trust, distrust, standing), "standings"))
-        large_hosts = HeavyKeys(hosts, ["host"], "pages")
+        standings = scored.select("host", "pages", trust, distrust, standing)
+        standings = keep(materialize(standings, "standings"))
+    large_hosts = HeavyKeys(standings, ["host"], "pages")
     judged = large_hosts.join(ruled, standings, spread_by=["page.page_id", "path"], how="left")
     return judged.withColumn("verdict", F.coalesce("verdict", "standing"))
 
