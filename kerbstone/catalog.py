@@ -19,7 +19,8 @@ from kerbstone.streaming import queries as streams
 Query = Callable[..., DataFrame]
 
 
-def _public_functions(module: ModuleType) -> dict[str, Query]:
+def public_functions(module: ModuleType) -> dict[str, Query]:
+    """The queries that a module defines, by name."""
     return {
         name: function
         for name, function in inspect.getmembers(module, inspect.isfunction)
@@ -28,15 +29,15 @@ def _public_functions(module: ModuleType) -> dict[str, Query]:
 
 
 SUBJECTS = {
-    "jobs": _public_functions(jobs),
-    "timeline": _public_functions(timeline),
-    "offenders": _public_functions(offenders),
-    "hotspots": _public_functions(hotspots),
-    "agencies": _public_functions(agencies),
-    "quality": _public_functions(quality),
-    "estimates": _public_functions(estimates),
-    "models": _public_functions(models),
-    "streams": _public_functions(streams),
+    "jobs": public_functions(jobs),
+    "timeline": public_functions(timeline),
+    "offenders": public_functions(offenders),
+    "hotspots": public_functions(hotspots),
+    "agencies": public_functions(agencies),
+    "quality": public_functions(quality),
+    "estimates": public_functions(estimates),
+    "models": public_functions(models),
+    "streams": public_functions(streams),
 }
 QUERIES = {name: query for subject in SUBJECTS.values() for name, query in subject.items()}
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.scratch import materialize
+from kerbstone.scratch import materialize, materialize_measured, release
 
 # A key is heavy above this many rows; the session setting overrides the default.
 ROWS_PER_PART_SETTING = "spark.kerbstone.rowsPerPart"
@@ -38,13 +38,14 @@ class HeavyKeys:
             .limit(MAX_HEAVY_KEYS)
             .groupBy(F.xxhash64(*keys).alias("_key_hash"))
             .agg(F.ceil(F.max(size) / rows_per_part).cast("int").alias(PARTS))
-            .toArrow()
         )
-        self._listed = spark.createDataFrame(heaviest) if heaviest.num_rows else None
-        self.total_parts = sum(heaviest[PARTS].to_pylist())
+        self._listed, measured = materialize_measured(heaviest, "heavy-keys", parts=F.sum(PARTS))
+        self.total_parts = measured["parts"] or 0
+        if not self:
+            release(self._listed)
 
     def __bool__(self) -> bool:
-        return self._listed is not None
+        return self.total_parts > 0
 
     def with_parts(self, rows: DataFrame) -> DataFrame:
         """Add PARTS, the number of parts of each row's key: 1 unless it is heavy."""
