@@ -32,6 +32,8 @@ HOMES_PER_BLOCK = 512
 _CHECK_BITS = 5
 _CODE_BITS = 2**_CHECK_BITS - 1
 _LINKS_PER_FOREST = 2_000_000
+# Copies multiply the rows, so tasks get far fewer fingerprints than a file split would give them.
+_FINGERPRINTS_PER_TASK = 250_000
 
 
 def spanning_links(
@@ -45,11 +47,13 @@ def spanning_links(
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the distance must be between 0 and {MAX_DISTANCE} bits")
     thresholds = [max_distance // 2, (max_distance - 1) // 2]
-    halves = _halves(fingerprints)
+    spark = fingerprints.sparkSession
+    tasks = fingerprints.count() // _FINGERPRINTS_PER_TASK + spark.sparkContext.defaultParallelism
     # The code fixes the size of this table: 5,489 rows at a distance of 4, and never over 72,914.
-    steps = F.broadcast(_steps_to_anchors(fingerprints.sparkSession, thresholds))
+    steps = F.broadcast(_steps_to_anchors(spark, thresholds))
     visitors = (
-        halves.join(steps, ["half", "syndrome"])
+        _halves(fingerprints.repartition(tasks, "fingerprint"))
+        .join(steps, ["half", "syndrome"])
         .withColumn("anchor", F.col("bits").bitwiseXOR(F.col("step")))
         .filter(F.col("anchor") >= F.col("home"))
         .select("anchor", "fingerprint")
@@ -59,7 +63,7 @@ def spanning_links(
         return F.bit_count(other.bitwiseXOR(F.col("fingerprint"))).between(1, max_distance)
 
     # Both sides come straight from a shuffle, so adaptive execution splits a crowded anchor.
-    meetings = visitors.join(_home_blocks(halves, homes_per_block), "anchor")
+    meetings = visitors.join(_home_blocks(fingerprints, homes_per_block), "anchor")
     compared = meetings.select("fingerprint", F.filter("homes", is_near).alias("near"))
     return compared.mapInArrow(_spanning_forests, "x bigint, y bigint")
 
@@ -101,9 +105,9 @@ def _steps_to_anchors(spark: SparkSession, thresholds: list[int]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(steps))
 
 
-def _home_blocks(halves: DataFrame, homes_per_block: int) -> DataFrame:
+def _home_blocks(fingerprints: DataFrame, homes_per_block: int) -> DataFrame:
     """The fingerprints at home at each `anchor`, dealt into arrays of about `homes_per_block`."""
-    homes = halves.select(F.col("home").alias("anchor"), "fingerprint")
+    homes = _halves(fingerprints).select(F.col("home").alias("anchor"), "fingerprint")
     crowded = homes.groupBy("anchor").count().filter(F.col("count") > homes_per_block)
     block = F.pmod(F.hash("fingerprint"), F.ceil(F.col("count") / homes_per_block))
     blocks = (

@@ -36,8 +36,9 @@ def plan_mix(
 
     Sizes are in words. The sources share `budget_share` times the size of the corpus by `weights`,
     a table of `source` and `weight`. A target stops at `max_repeats` times its source's size, and
-    the excess is shared by the others. The copies' sizes add up to the target as nearly as whole
-    documents allow, and depend only on the documents and the seed.
+    the excess is shared by the others. A source's documents differ by at most one in their
+    `copies`, which within that rule add up to the target as nearly as possible. They depend only on
+    the documents and the seed.
 
     Null is a source like any other. One without a positive weight gets nothing, and repeated
     weights add up. Null and wordless texts have size 0 and are never taken. Repeated rows and null

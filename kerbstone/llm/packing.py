@@ -82,8 +82,8 @@ def pack(
     pools = max(math.ceil(measured["pieces"] / pieces_per_pool), 1)
     places = (
         numbered.select("row", "given.doc_id", "given.piece", "given.length")
-        .withColumn("pool", F.pmod(F.xxhash64("row"), F.lit(pools)))
-        .repartition(pools, "pool")
+        .withColumn("pool", F.pmod(F.hash("row"), F.lit(pools)))
+        .repartitionById(pools, "pool")
         .groupBy("pool")
         .applyInArrow(pack_pool, "row bigint, sequence_id bigint, offset bigint")
     )

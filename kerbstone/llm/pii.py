@@ -116,7 +116,8 @@ def _in_context(mentions: DataFrame) -> DataFrame:
 def _believed_values(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The `confidence` of each `value` that is a seed or has been discovered."""
     seeds = mentions.filter(F.col("kind") != CANDIDATE).select("value").distinct()
-    seeds = materialize(seeds.withColumn("confidence", F.lit(1.0)), "seeds")
+    seeds = seeds.withColumn("confidence", F.lit(1.0))
+    seeds, before = materialize_measured(seeds, "seeds", values=F.count("*"))
     edges = mentions.select(F.explode("patterns").alias("pattern"), "value").distinct()
     edges = materialize(edges, "pattern-values")
     sizes = materialize(edges.groupBy("pattern").count(), "pattern-sizes")
@@ -126,7 +127,7 @@ def _believed_values(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     # Decimal sums are exact, so no verdict depends on the order in which tasks finish.
     support = F.sum(F.col("confidence").cast("decimal(20, 6)")).cast("double").alias("support")
     confidence = (F.col("support") / (F.col("count") + bootstrap.doubt)).alias("confidence")
-    believed, discovered = seeds, 0
+    believed = seeds
     for _ in range(bootstrap.rounds):
         trusted = (
             by_value.join(edges, believed, spread_by=["pattern"])
@@ -137,16 +138,16 @@ def _believed_values(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
             .filter(F.col("confidence") >= bootstrap.min_confidence)
         )
         proposed = by_pattern.join(edges, materialize(trusted, "patterns"), spread_by=["value"])
-        believed, measured = materialize_measured(
+        believed, after = materialize_measured(
             seeds.unionByName(proposed.drop("pattern"))
             .groupBy("value")
             .agg(F.max("confidence").alias("confidence")),
             "believed",
-            discovered=F.count_if(F.col("confidence") < 1),
+            values=F.count("*"),
         )
-        if measured["discovered"] == discovered:
+        if after == before:
             break
-        discovered = measured["discovered"]
+        before = after
     return believed
 
 

@@ -128,17 +128,17 @@ def _features() -> list[Column]:
 
 
 def _bounded_sample(docs: DataFrame, max_rows: int, max_bytes: int, seed: int) -> DataFrame:
-    """The documents with the lowest `draw`, as many bands of draws as stay within both bounds."""
+    """The documents in those bands of a seeded `draw`, lowest first, that fit both bounds."""
     drawn = docs.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text") / 2.0**64 + 0.5)
     # Bands narrow geometrically, so about a thousand of them serve a corpus of any size.
     band = F.ceil(F.log2(F.col("draw") + 2.0**-64) * _DRAW_STEPS_PER_HALVING)
     bands = drawn.groupBy(band).agg(F.count("*"), F.sum(F.octet_length("text"))).collect()
-    rows = size = 0
-    for number, more_rows, more_bytes in sorted(bands):
-        rows, size = rows + more_rows, size + more_bytes
-        if rows > max_rows or size > max_bytes:
-            return drawn.filter(band < number)
-    return drawn
+    chosen = []
+    for number, rows, size in sorted(bands):
+        if rows <= max_rows and size <= max_bytes:
+            chosen.append(number)
+            max_rows, max_bytes = max_rows - rows, max_bytes - size
+    return drawn.filter(band.isin(chosen))
 
 
 def _descend(examples: pa.Table, seed: int) -> np.ndarray:
