@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbstone.llm import packing
 from kerbstone.llm.pretokens import tokenizer_file
 from kerbstone.llm.url_filter import ALLOW, BLOCK, Rule, UrlPolicy
+from kerbstone.operators.joins import with_keys
 from kerbstone.operators.ranking import with_running_total
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -34,5 +35,20 @@ def source_weights(docs: DataFrame) -> DataFrame:
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece goes, with a checksum of its ids in place of the ids themselves."""
+    return packing.pack(_checked_pieces(docs, tokenizer_dir).drop("ids"))
+
+
+def planned_sequences(
+    plan: DataFrame, docs: DataFrame, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The `packing.sequences` that a `packing_plan` describes, from a table with its documents."""
+    planned = docs.select("doc_id", "text")
+    pieces = _checked_pieces(with_keys(planned, plan, ["doc_id"]), tokenizer_dir)
+    piece = F.struct("doc_id", "piece", "ids_crc32").alias("key")
+    ids = pieces.groupBy(piece).agg(F.first("ids").alias("ids"))
+    return packing.sequences(plan.select("*", piece).join(ids, "key"))
+
+
+def _checked_pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
     pieces = packing.token_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
