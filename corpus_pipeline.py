@@ -7,11 +7,15 @@ In every stage a null text is an empty text, and a row with a null or repeated i
 its own. Further columns pass through under any name until packing, and no row in gives no row out.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbstone.llm import exact_dedup, mixing, quality_classifier, recipe, simhash
 from kerbstone.llm.tables import read_documents
 from kerbstone.scratch import materialize, release, temporary_tables
+from kerbstone.session import local_session, open_session, size_shuffles
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +61,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = result
     return docs
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Run the stages and write the sequences, with their token ids, to a new folder."""
+    with temporary_tables():
+        plan = run(spark, sf_dir)
+        recipe.planned_sequences(plan, read_documents(spark, sf_dir)).write.parquet(output)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """The command line."""
+    parser = ArgumentParser(description=write_sequences.__doc__)
+    parser.add_argument("data", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    args = parser.parse_args(argv)
+    with local_session(args.local) if args.local else open_session() as spark:
+        size_shuffles(spark, f"{args.data}/documents.parquet")
+        write_sequences(spark, args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()
