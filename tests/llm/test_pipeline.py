@@ -1,16 +1,21 @@
 """Every stage's decisions take effect, and no odd or empty table stops a stage or an operator."""
 
 from collections import Counter
-from pathlib import Path
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from kerbstone.llm import exact_dedup, pii, quality_rules, token_counts
+from kerbstone.llm.pretokens import tokenizer_file
+from kerbstone.llm.recipe import PACKING_TOKENIZER
 from kerbstone.llm.tables import DOCUMENT_SCHEMA, LABEL_SCHEMA
-from kerbstone.scratch import SHARED_FOLDER_SETTING, materialize
-from tests.llm.corpus import junk, prose, table
+from kerbstone.llm.token_ids import ID_TYPE
+from kerbstone.scratch import materialize
+from tests.llm.corpus import by_id, junk, prose, table
 from tests.support.compare import rows
+from tests.support.watching import scratch_tables
 
 STAGES = dict(corpus_pipeline.STAGES)
 SELECTING = list(STAGES)[:-1]
@@ -40,10 +45,23 @@ def test_each_stage_acts_on_what_the_last_kept(spark, planted, tmp_path):
     assert packed == mixed
 
     planted.write.parquet(str(tmp_path / "documents.parquet"))
-    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
-    tables_before = set(shared.glob("*/*"))
+    tables_before = scratch_tables(spark)
     assert rows(corpus_pipeline.run(spark, str(tmp_path))) == rows(docs)
-    assert len(set(shared.glob("*/*")) - tables_before) == 1
+    assert len(scratch_tables(spark) - tables_before) == 1
+
+
+def test_the_written_sequences_decode_to_the_planned_documents(spark, planted, tmp_path):
+    planted.union(planted.limit(5)).write.parquet(str(tmp_path / "documents.parquet"))
+    corpus_pipeline.write_sequences(spark, str(tmp_path), str(tmp_path / "out"))
+    tokenizer, docs = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER)), by_id(planted)
+    whole = Counter()
+    for sequence in spark.read.parquet(str(tmp_path / "out")).collect():
+        pieces = np.split(np.frombuffer(sequence.ids, ID_TYPE), sequence.offsets[1:])
+        for doc_id, ids in zip(sequence.doc_ids, pieces, strict=True):
+            whole[doc_id] += tokenizer.decode(ids[:-1].tolist()) == docs[doc_id].text
+    # Only document 1 is longer than a sequence.
+    assert [doc_id for doc_id, times in whole.items() if not times] == [1]
+    assert set(whole.values()) == {0, 1, 2}
 
 
 @pytest.mark.parametrize("name", SELECTING)
