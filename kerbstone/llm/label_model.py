@@ -57,7 +57,7 @@ LABELLERS = {
     "fresh_paragraphs": Labeller(
         GOOD,
         "n_lines > 2 AND n_dup_lines = 0 AND n_distinct_words > 0.6 * n_words"
-        " AND mean_word_length BETWEEN 3.5 AND 6.5",
+        " AND mean_word_length BETWEEN 3.5 AND 6.5 AND n_symbols < n_lines",
     ),
 }
 

@@ -151,10 +151,11 @@ def _descend(examples: pa.Table, seed: int) -> np.ndarray:
 
     weights, labels = np.zeros(_BUCKETS), examples["label"].to_numpy()
     random = np.random.default_rng(abs(seed))
-    for epoch in range(np.clip(_MIN_UPDATES // max(len(labels), 1), _MIN_EPOCHS, _MAX_EPOCHS)):
-        rate = _LEARNING_RATE / np.sqrt(1 + epoch)
-        for example in random.permutation(len(labels)):
-            buckets, values = features[example]
-            error = labels[example] - sigmoid(weights[buckets] @ values)
-            weights[buckets] += rate * error * values
+    epochs = np.clip(_MIN_UPDATES // max(len(labels), 1), _MIN_EPOCHS, _MAX_EPOCHS)
+    turns = np.concatenate([random.permutation(len(labels)) for _ in range(epochs)])
+    # The rate falls to 0, so that the last few examples weigh no more than the others.
+    for example, rate in zip(turns, np.linspace(_LEARNING_RATE, 0, len(turns))):
+        buckets, values = features[example]
+        error = labels[example] - sigmoid(weights[buckets] @ values)
+        weights[buckets] += rate * error * values
     return weights

@@ -35,6 +35,12 @@ def test_the_scorer_tells_new_junk_from_new_prose(spark, scorer):
     assert by_id(keep_by_score(documents(spark, texts), scorer)).keys() == set(range(100))
 
 
+def test_menus_stay_junk_between_lines_of_prose(spark):
+    menus = [f"{prose(n, 8)}\n{junk(4 * n + 1, 20 + n)}\n{prose(-n, 40)}" for n in range(1, 60)]
+    docs = documents(spark, [*map(prose, range(200)), *menus])
+    assert by_id(keep_by_score(docs, train_scorer(docs))).keys() == set(range(200))
+
+
 def test_training_does_not_depend_on_partitioning(mixed, scorer):
     assert (train_scorer(mixed.repartition(7), max_examples=300).weights == scorer.weights).all()
 
