@@ -5,7 +5,7 @@ no shuffle and no Python on the executors.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.evaluation import evaluated_once
@@ -38,8 +38,9 @@ def learn_rules(
     """Rules that tell the documents whose `quality` in `labels` is 0 from those where it is 1.
 
     At most `max_examples` labelled documents, chosen by a seeded hash, are measured and brought to
-    this process as nine numbers each. Null labels, labels of absent documents and ids with
-    conflicting labels are ignored. Without examples of both kinds the list is empty.
+    this process as nine numbers each. Those that the base rules already cover are set aside. Null
+    labels, labels of absent documents and ids with conflicting labels are ignored. Without examples
+    of both kinds the list is empty.
     """
     agreed = (
         labels.filter(F.col("quality").isin(0, 1))
@@ -55,10 +56,10 @@ def learn_rules(
         examples = (
             with_statistics(labelled)
             .groupBy("document.doc_id", "document.quality")
-            .agg(F.min(F.struct(*RULE_STATISTICS)).alias("statistics"))
+            .agg(F.min(F.struct(_base_failed(), *RULE_STATISTICS)).alias("statistics"))
             .collect()
         )
-    examples.sort()
+    examples = sorted(example for example in examples if not example.statistics.base_failed)
     return decision_lists.learn(
         {name: np.array([e.statistics[name] for e in examples], float) for name in RULE_STATISTICS},
         np.array([example.quality == 0 for example in examples], bool),
@@ -86,15 +87,19 @@ def keep_by_rules(docs: DataFrame, rules: DecisionList) -> DataFrame:
 
 
 def _with_verdicts(docs: DataFrame, rules: DecisionList) -> DataFrame:
-    words = F.col("n_words")
-    base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
     return (
         with_statistics(docs)
-        .withColumns({"base_failed": base_failed, "rule": rules.first_match()})
+        .select("*", _base_failed(), rules.first_match().alias("rule"))
         .withColumn("kept", ~F.col("base_failed") & F.isnull("rule"))
     )
 
 
+def _base_failed() -> Column:
+    words = F.col("n_words")
+    repeats_itself = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words
+    return ((words < MIN_WORDS) | repeats_itself).alias("base_failed")
+
+
 def _seeded_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
     """The `size` rows with the lowest draws. About twice as many are sorted to find them."""
     rows, measured = materialize_measured(rows, "labelled", rows=F.count("*"))
