@@ -16,7 +16,7 @@ from kerbstone.llm.text import text_or_empty
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # A task works on this much text at a time, or on one text if that is longer.
-_BYTES_AT_ONCE = 8 * 2**20
+_BYTES_AT_ONCE = 4 * 2**20
 
 # Given the bytes before, at and after each position, whether a pre-token starts there. Beyond the
 # end of a text lies byte 0.
@@ -26,7 +26,7 @@ StartRule = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 class PreTokens(NamedTuple):
     """Text i consists of the `distinct` pre-tokens numbered `codes[bounds[i]:bounds[i + 1]]`."""
 
-    distinct: list[str]
+    distinct: pa.Array
     codes: np.ndarray
     bounds: np.ndarray
 
@@ -53,6 +53,8 @@ def map_texts(
         for batch in batches:
             for part in _bounded_parts(batch):
                 yield pa.record_batch({"doc_id": part["doc_id"], **describe(part["text"])})
+                # Workers outlive their tasks, and Arrow would otherwise hold on to what it freed.
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(
         F.col("doc_id").cast("bigint"), F.make_valid_utf8(text_or_empty()).alias("text")
@@ -78,7 +80,12 @@ def cut(texts: pa.Array, starts_at: StartRule) -> PreTokens:
         len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)
     ).dictionary_encode()
     bounds = np.searchsorted(starts, offsets)
-    return PreTokens(pieces.dictionary.to_pylist(), pieces.indices.to_numpy(), bounds)
+    return PreTokens(pieces.dictionary, pieces.indices.to_numpy(), bounds)
+
+
+def as_strings(texts: pa.Array) -> list[str]:
+    """The values of a string array; through NumPy this is ten times as fast as `to_pylist`."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
 
 
 def byte_set(members: bytes) -> np.ndarray:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from kerbstone.llm import (
     exact_dedup,
     mixing,
-    packing,
     pii,
     quality_classifier,
     quality_rules,

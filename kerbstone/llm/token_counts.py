@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from kerbstone.llm.pretokens import cut, map_texts
+from kerbstone.llm.pretokens import as_strings, cut, map_texts
 
 # A trie with more nodes is started afresh, which keeps it below about 150 MB.
 MAX_TRIE_NODES = 1_200_000
@@ -89,9 +89,9 @@ class ScoredTrie:
 
     def count_texts(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """The number of pre-tokens and of tokens in each text."""
-        spaced = pa.array([text and " " + text for text in texts.to_pylist()], pa.large_string())
+        spaced = pa.array([text and " " + text for text in as_strings(texts)], pa.large_string())
         found = cut(spaced, lambda before, byte, after: (byte == ord(" ")) | (byte == ord("\n")))
-        counts = np.fromiter(map(self.count, found.distinct), np.int64, len(found.distinct))
+        counts = np.fromiter(map(self.count, as_strings(found.distinct)), np.int64)
         running = np.append(0, np.cumsum(counts[found.codes]))
         return {"n_pre_tokens": np.diff(found.bounds), "n_tokens": np.diff(running[found.bounds])}
 

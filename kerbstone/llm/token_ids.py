@@ -6,30 +6,31 @@ distinct chunk is tokenized once per task, and the ids are gathered. Any other k
 given the texts whole.
 """
 
+import codecs
 import json
 import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from kerbstone.llm.pretokens import byte_set, cut, map_texts
+from kerbstone.llm.pretokens import as_strings, byte_set, cut, map_texts
 
 # Ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-# A task forgets its chunks when it holds more than this, which is about 100 MB.
-_MAX_REMEMBERED_CHUNKS = 600_000
-_MAX_REMEMBERED_LENGTH = 40
+# A task forgets the chunks that it has tokenized when their ids take more than this.
+_MAX_REMEMBERED_BYTES = 32 * 2**20
 
 _LETTERS = byte_set(string.ascii_letters.encode())
 # White space, control characters, and the first UTF-8 bytes of all other white space.
 _SPACE_STARTS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
-_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
 # Byte-level vocabularies write the bytes that do not print as the characters from U+0100 on.
 _UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _STAND_INS = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE_BYTES)}
@@ -68,7 +69,7 @@ def _survives_cuts(added_token: dict) -> bool:
     """Whether an added token lies within one chunk that is not mistaken for a plain word."""
     content = added_token["content"]
     looks_around = any(added_token[flag] for flag in ("lstrip", "rstrip", "single_word"))
-    return not (looks_around or re.search(r"\s", content) or _LATIN_WORD.fullmatch(content))
+    return not (looks_around or re.search(rf"\s|{_LATIN_WORD}", content))
 
 
 class _Encoder:
@@ -78,18 +79,14 @@ class _Encoder:
         self._tokenizer.no_padding()
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
-        return pa.array([self._encode(text) for text in texts.to_pylist()], pa.binary())
-
-    def _encode(self, text: str) -> bytes:
-        encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
+        encodings = (self._tokenizer.encode(t, add_special_tokens=False) for t in as_strings(texts))
+        return _id_array(encoding.ids for encoding in encodings)
 
 
 class _ChunkEncoder(_Encoder):
     def __init__(self, definition: str):
         super().__init__(definition)
-        self._model = self._tokenizer.model
-        self._remembered: dict[str, bytes] = {}
+        self._forget()
         # No cut may fall inside an added token, or in the white space before one.
         added_by_id = self._tokenizer.get_added_tokens_decoder()
         added = [token.content.encode() for token in added_by_id.values()]
@@ -97,27 +94,43 @@ class _ChunkEncoder(_Encoder):
         self._starts_word = ~byte_set(_SPACE_STARTS + bytes(token[0] for token in added))
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
-        if len(self._remembered) > _MAX_REMEMBERED_CHUNKS:
-            self._remembered.clear()
-        chunks = cut(texts, self._starts_at)
-        recall = self._remembered.get
-        encoded = [recall(chunk) or self._encode_chunk(chunk) for chunk in chunks.distinct]
-        _, offsets, ids = pa.array(encoded, pa.binary()).take(chunks.codes).buffers()
-        offsets = np.frombuffer(offsets, np.int32, len(chunks.codes) + 1)[chunks.bounds]
-        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets), ids])
+        if self._ids.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        found = cut(texts, self._starts_at)
+        places = pc.index_in(found.distinct, self._chunks).fill_null(-1).to_numpy().copy()
+        is_word = np.asarray(pc.match_substring_regex(found.distinct, _LATIN_WORD))
+        for is_kind, encode in ((is_word, self._encode_words), (~is_word, super().encode_texts)):
+            new = np.flatnonzero(is_kind & (places < 0))
+            places[new] = len(self._chunks) + np.arange(len(new))
+            chunks = found.distinct.take(new)
+            self._chunks = pa.concat_arrays([self._chunks, chunks])
+            self._ids = pa.concat_arrays([self._ids, encode(chunks)])
+        _, offsets, ids = self._ids.take(places).take(found.codes).buffers()
+        return _binary_array(np.frombuffer(offsets, np.int32)[found.bounds], ids)
 
     def _starts_at(self, before: np.ndarray, byte: np.ndarray, after: np.ndarray) -> np.ndarray:
         last_of_spaces = ((byte == ord(" ")) | (byte == ord("\n"))) & self._starts_word[after]
         first_of_line = (before == ord("\n")) & self._starts_word[byte]
         return last_of_spaces | first_of_line | (_LETTERS[before] & self._is_mark[byte])
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        if _LATIN_WORD.fullmatch(chunk):
-            # This is a single pre-token, so the tokenizer's costly splitting can be skipped.
-            spelt = chunk.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-            ids = np.array([token.id for token in self._model.tokenize(spelt)], ID_TYPE).tobytes()
-        else:
-            ids = self._encode(chunk)
-        if len(chunk) <= _MAX_REMEMBERED_LENGTH:
-            self._remembered[chunk] = ids
-        return ids
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each is a single pre-token, so the tokenizer's costly splitting can be skipped."""
+        ended = "\n".join([*as_strings(words), ""]).encode()
+        spelt, _ = codecs.charmap_decode(ended, "strict", _BYTE_CHARACTERS)
+        tokenized = map(self._tokenizer.model.tokenize, spelt.split(_BYTE_CHARACTERS[0x0A])[:-1])
+        return _id_array([token.id for token in tokens] for tokens in tokenized)
+
+    def _forget(self) -> None:
+        self._chunks, self._ids = pa.array([], pa.large_string()), pa.array([], pa.binary())
+
+
+def _id_array(id_lists: Iterable[list[int]]) -> pa.Array:
+    ids, ends = [], [0]
+    for more in id_lists:
+        ids += more
+        ends.append(len(ids) * ID_TYPE.itemsize)
+    return _binary_array(np.array(ends, np.int32), pa.py_buffer(np.array(ids, ID_TYPE)))
+
+
+def _binary_array(offsets: np.ndarray, data: pa.Buffer) -> pa.Array:
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), data])
