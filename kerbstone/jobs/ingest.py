@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbstone.plans.quality.exports import inferred_types
 from kerbstone.plans.quality.fields import with_failed_checks
 from kerbstone.plans.tickets import CLEAN_TABLE, clean_columns
+from kerbstone.session import default_settings
 from kerbstone.sources import csv_exports
 from kerbstone.sources.sinks import Sink
 from kerbstone.sources.tables import TICKET_COLUMNS
@@ -30,6 +31,9 @@ _REPORTED_COLUMNS = (
     "vehicle_make",
 )
 
+# Fused into one method, the parsing of a load exceeds the size that the JVM compiles.
+_COMPILED_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 log = logging.getLogger(__name__)
 
 
@@ -60,7 +64,8 @@ def load_exports(
     if infer_types:
         types = inferred_types(rows.select(*TICKET_COLUMNS))
         rows = rows.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
-    stored = sink.divide("loaded_exports", rows, by="outcome")
+    with default_settings(lines.sparkSession, _COMPILED_METHODS):
+        stored = sink.divide("loaded_exports", rows, by="outcome")
     return stored.filter(is_record).select(*TICKET_COLUMNS)
 
 

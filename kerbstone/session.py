@@ -4,7 +4,8 @@ No result depends on these settings: every function also works in a session of t
 whatever its time zone or ANSI mode.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -63,3 +64,16 @@ def size_shuffles(spark: SparkSession, input_path: str) -> None:
     needed = files.total_bytes(spark, input_path) // _INPUT_BYTES_PER_PARTITION
     usual = max(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
     spark.conf.set(_INITIAL_PARTITIONS, min(max(needed, usual), _MAX_PARTITIONS))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the `settings` that the session leaves unset, for the length of the block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

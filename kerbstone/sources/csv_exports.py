@@ -51,8 +51,8 @@ def records(lines: DataFrame, layout: Layout = TICKET_COLUMNS) -> DataFrame:
     Fields that the schema lacks are dropped; empty fields, and columns that the line or the layout
     lacks, are null. BY_HEADER needs the result of `read_lines`, and checks all headers at once.
     """
-    lines, kind, positions = _located(lines, layout)
-    return _fields(lines.filter(kind == RECORD), F.col("line_text"), positions)
+    lines, is_header, positions = _located(lines, layout)
+    return _fields(lines.filter(_kind(is_header) == RECORD), _split_line(), positions)
 
 
 def outcomes(
@@ -62,36 +62,35 @@ def outcomes(
 
     Each has its `outcome`, RECORD or BADLY_QUOTED, and the `carried` columns of its line.
     """
-    lines, kind, positions = _located(lines, layout)
-    outcome = F.col("outcome")
-    judged = lines.withColumn("outcome", evaluated_once(kind))
-    record = F.when(outcome == RECORD, F.col("line_text"))
-    kept = judged.filter(outcome.isin(RECORD, BADLY_QUOTED))
-    return _fields(kept, record, positions, [*carried, "outcome"])
+    lines, is_header, positions = _located(lines, layout)
+    line = F.col("line_text")
+    is_readable = ~csv_lines.is_badly_quoted(line)
+    kept = lines.filter(~csv_lines.is_blank(line) & ~(is_header & is_readable).eqNullSafe(True))
+    outcome = f"if(fields IS NULL, '{BADLY_QUOTED}', '{RECORD}') AS outcome"
+    return _fields(kept, F.when(is_readable, _split_line()), positions, [*carried, outcome])
 
 
 def positional_rows(lines: DataFrame, width: int = len(TICKET_COLUMNS)) -> DataFrame:
     """Every line that can be split, headers included, as text columns `_c0`, `_c1` and so on."""
     readable = lines.filter(line_kind().isin(HEADER, RECORD))
     positions = {f"_c{position}": position for position in range(width)}
-    return _fields(readable, F.col("line_text"), positions)
+    return _fields(readable, _split_line(), positions)
 
 
 def _located(lines: DataFrame, layout: Layout) -> tuple[DataFrame, Column, dict[str, int | str]]:
-    """The lines, what kind each is, and each column's position as a number or in SQL."""
+    """The lines, whether each is a header, and each column's position as a number or in SQL."""
     line, quote = F.col("line_text"), F.lit('"')
+    starts_as_header = csv_lines.starts_with_field(line, HEADER_START)
     if layout is not BY_HEADER:
         positions = {c: layout.index(c) if c in layout else -1 for c in TICKET_COLUMNS}
         if layout is TICKET_COLUMNS:
-            return lines, line_kind(), positions
-        return lines, _kind(csv_headers.declares(line, layout)), positions
+            return lines, starts_as_header, positions
+        return lines, csv_headers.declares(line, layout), positions
 
-    repeats_header = (F.replace(line, quote) == F.replace("header", quote)) | (
-        (F.col("positions")[0] == 0) & csv_lines.starts_with_field(line, HEADER_START)
-    )
+    repeats_header = F.replace(line, quote) == F.replace("header", quote)
     return (
         with_lookup(lines, csv_headers.column_positions(lines), "file_path"),
-        _kind(repeats_header),
+        repeats_header | (starts_as_header & (F.col("positions")[0] == 0)),
         {column: f"positions[{number}]" for number, column in enumerate(TICKET_COLUMNS)},
     )
 
@@ -117,10 +116,14 @@ def _as_lines(text: DataFrame) -> DataFrame:
     )
 
 
+def _split_line() -> Column:
+    return csv_lines.split_fields(F.col("line_text"))
+
+
 def _fields(
-    lines: DataFrame, line: Column, positions: Mapping[str, int | str], carried: Sequence[str] = ()
+    lines: DataFrame, parts: Column, positions: Mapping[str, int | str], carried: Sequence[str] = ()
 ) -> DataFrame:
-    split = lines.withColumn("fields", evaluated_once(csv_lines.split_fields(line)))
+    split = lines.withColumn("fields", evaluated_once(parts))
     written = split.selectExpr(
         *(
             f"""nullif(nullif(get(fields, {position}), ''), '""') AS {column}"""

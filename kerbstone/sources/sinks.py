@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbstone.scratch import materialize, new_path, temporary_tables
+from kerbstone.session import default_settings
 
 # Formats that give back exactly what was written, and cheaply.
 _COLUMNAR_FORMATS = ("parquet", "orc")
@@ -52,8 +53,10 @@ class Sink:
             writer.mode("overwrite").save(self.path(table), partitionBy=partition_by)
 
     def divide(self, table: str, rows: DataFrame, by: str) -> DataFrame:
-        """Overwrite the table, in files with one folder for each value of `by`, and return it."""
-        self.overwrite(table, rows, partition_by=by)
+        """Overwrite the table, with a folder for each of a few values of `by`, and return it."""
+        # With a file open for each value, tasks need not sort their rows first.
+        with default_settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+            self.overwrite(table, rows, partition_by=by)
         return self.read(table, rows.schema)
 
     def read(self, table: str, schema: StructType | str) -> DataFrame:

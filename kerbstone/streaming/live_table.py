@@ -8,6 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kerbstone.session import default_settings
 from kerbstone.sources.versioned import KeyedTable
 
 _STATE_SETTINGS = {
@@ -44,7 +45,8 @@ class LiveTable(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer(source).option("checkpointLocation", f"{self.location}/checkpoint")
         partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(self.spark))}
-        with _STARTING, _default_settings(self.spark, {**_STATE_SETTINGS, **partitions}):
+        # A stream keeps the settings that it starts with.
+        with _STARTING, default_settings(self.spark, {**_STATE_SETTINGS, **partitions}):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, source: DataFrame) -> DataFrame:
@@ -101,16 +103,3 @@ def _state_partitions(spark: SparkSession) -> int:
     context = spark.sparkContext
     at_least = 1 if context.master.startswith("local") else _MIN_CLUSTER_PARTITIONS
     return max(context.defaultParallelism, at_least)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the `settings` that the session leaves unset. A stream keeps what it starts with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

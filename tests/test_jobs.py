@@ -156,11 +156,12 @@ def test_accepted_and_quarantined_rows_together_are_the_input(spark, awkward_dir
 @pytest.mark.parametrize(
     ("name", "table"), [("ticket_validation", "tickets"), ("csv_ticket_load", "ticket_lines")]
 )
-def test_dividing_rows_scans_them_once(spark, awkward_dir, name, table, set_conf):
+def test_dividing_rows_takes_one_scan_and_no_sort(spark, awkward_dir, name, table, set_conf):
     set_conf("spark.sql.maxMetadataStringLength", 1000)
     with executed_plans(spark) as plans:
         QUERIES[name](spark, awkward_dir).collect()
-    assert sum(f"/{table}.parquet" in plan for plan in plans) == 1
+    (scanning,) = (plan for plan in plans if f"/{table}.parquet" in plan)
+    assert "Sort" not in scanning
 
 
 def test_a_refresh_leaves_no_intermediate_table(spark, sink):
