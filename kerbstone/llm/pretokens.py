@@ -11,13 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbstone.llm.batches import BATCH_BYTES, in_small_batches
 from kerbstone.llm.text import text_or_empty
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# A task works on this much text at a time, or on one text if that is longer.
-_BYTES_AT_ONCE = 4 * 2**20
-
 # Given the bytes before, at and after each position, whether a pre-token starts there. Beyond the
 # end of a text lies byte 0.
 StartRule = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -59,7 +57,7 @@ def map_texts(
     texts = docs.select(
         F.col("doc_id").cast("bigint"), F.make_valid_utf8(text_or_empty()).alias("text")
     )
-    return texts.mapInArrow(run, f"doc_id bigint, {columns}")
+    return in_small_batches(texts).mapInArrow(run, f"doc_id bigint, {columns}")
 
 
 def cut(texts: pa.Array, starts_at: StartRule) -> PreTokens:
@@ -94,7 +92,9 @@ def byte_set(members: bytes) -> np.ndarray:
 
 
 def _bounded_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    part_of_row = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _BYTES_AT_ONCE
+    """Parts of about BATCH_BYTES of text, also where the session asks for larger batches."""
+    lengths = pc.binary_length(batch["text"]).to_numpy()
+    part_of_row = (np.cumsum(lengths) - lengths) // BATCH_BYTES
     first_rows = np.flatnonzero(np.diff(part_of_row, prepend=-1))
     for first, end in pairwise([*first_rows, batch.num_rows]):
         yield batch.slice(first, end - first)

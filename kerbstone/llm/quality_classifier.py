@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstone.functions.evaluation import evaluated_once
+from kerbstone.llm.batches import in_small_batches
 from kerbstone.llm.label_model import LABELLERS, Labeller, fit_label_model, sigmoid
 from kerbstone.llm.text import text_or_empty
 from kerbstone.llm.text_statistics import with_statistics
@@ -111,7 +112,8 @@ def _with_scores(docs: DataFrame, scorer: QualityScorer) -> DataFrame:
     features = evaluated_once(F.struct(*_features())).alias("features")
     hashed = with_statistics(docs).select("document", features).select("document", "features.*")
     quality = F.when(F.size("words") > 0, score("words", "traits")).otherwise(0.0)
-    return hashed.select("document", evaluated_once(quality).alias("quality_score"))
+    scored = hashed.select("document", evaluated_once(quality).alias("quality_score"))
+    return in_small_batches(scored)
 
 
 def _features() -> list[Column]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from kerbstone.llm.anchors import spanning_links
+from kerbstone.llm.batches import in_small_batches
 from kerbstone.llm.rows import join_decisions, with_row_keys
 from kerbstone.llm.text import text_or_empty
 from kerbstone.operators.components import connected_components
@@ -76,7 +77,7 @@ def _groups(keyed: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         F.col("document.doc_id").cast("bigint").alias("doc_id"),
         text_or_empty("document.text").cast("binary").alias("text"),
     )
-    printed = texts.mapInArrow(
+    printed = in_small_batches(texts).mapInArrow(
         partial(_with_fingerprints, shingle_words=shingle_words),
         "row bigint, doc_id bigint, fingerprint bigint",
     )
