@@ -228,6 +228,6 @@ def test_remarks_are_stripped_from_street_names(spark):
 
 @pytest.mark.usefixtures("any_ansi_mode")
 def test_blocks_come_from_the_leading_house_number(spark):
-    examples = {"7": 0, "199": 100, "1043-45": 1000, "12A": 0}
-    examples |= dict.fromkeys(["N", "9" * 25, None])
+    examples = {"7": "0", "199": "100", "1043-45": "1000", "12A": "0"}
+    examples |= {"123456": "123400", "9" * 25: "9" * 23 + "00", "N": None, None: None}
     assert_examples(spark, streets.hundred_block, examples)
