@@ -49,6 +49,19 @@ def repeated_items(items: Column) -> Column:
     return (F.size(items) - F.size(F.array_distinct(items))).cast("bigint")
 
 
+def distinct_by_segment(words: Column, segments: Column) -> Column:
+    """The number of different words in each of so many equal `segments` of a text, added up.
+
+    Both arguments must be plain columns.
+    """
+
+    def add(total: Column, segment: Column) -> Column:
+        start, end = (F.floor(F.size(words) * edge / segments) for edge in (segment - 1, segment))
+        return total + F.size(F.array_distinct(F.slice(words, start + 1, end - start)))
+
+    return F.aggregate(F.sequence(F.lit(1), segments), F.lit(0).cast("bigint"), add)
+
+
 def words_in_repeated_windows(words: Column, width: int) -> Column:
     """The number of words in windows of `width` words that occur twice or more, the first included.
 

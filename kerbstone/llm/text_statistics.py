@@ -7,6 +7,9 @@ from kerbstone.functions.evaluation import evaluated_once
 from kerbstone.llm import text as T
 
 REPEAT_WINDOW_WORDS = 3
+# A book runs out of new words however well it is written, so different words are counted afresh in
+# each stretch of at most this many.
+SEGMENT_WORDS = 2_000
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
@@ -14,17 +17,18 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
     None is ever null. Spark works out only the statistics that a query goes on to read.
     """
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    text, words, lines, segments = map(F.col, ("text", "words", "lines", "segments"))
     split = (
         docs.select(F.struct("*").alias("document"), T.text_or_empty().alias("text"))
         .withColumn("lines", T.lines_of(text))
         .withColumn("words", evaluated_once(T.words_of(text)))
+        .withColumn("segments", F.greatest(F.ceil(F.size(words) / SEGMENT_WORDS), F.lit(1)))
     )
     counts = {
         "n_words": F.size(words).cast("bigint"),
         "n_lines": F.size(lines).cast("bigint"),
         "word_chars": T.total_length(words),
-        "n_distinct_words": F.size(F.array_distinct(words)).cast("bigint"),
+        "n_distinct_words": T.distinct_by_segment(words, segments),
         "n_symbols": T.occurrences(text, r"[#*$%&|<>]"),
         "n_capitals": T.occurrences(text, r"\p{Lu}"),
         "n_exclamations": T.occurrences(text, "!"),
@@ -42,11 +46,13 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         "dup_line_share": ("n_dup_lines", "n_lines"),
         "repeat_word_share": ("n_repeat_words", "n_words"),
     }
-    # Herdan's measure, which unlike the share of distinct words hardly falls as a text grows.
-    variety = F.try_divide(F.log("n_distinct_words"), F.log("n_words"))
+    # Herdan's measure of a mean segment, which unlike the share of distinct words is nearly the
+    # same for a paragraph as for a chapter.
+    distinct, length = F.col("n_distinct_words") / segments, F.col("n_words") / segments
+    variety = F.try_divide(F.log(distinct), F.log(length))
     return (
         split.withColumns(counts)
         .withColumns({name: T.share(F.col(a), F.col(b)) for name, (a, b) in ratios.items()})
         .withColumn("word_variety", F.coalesce(variety, F.lit(1.0)))
-        .drop("text", "lines")
+        .drop("text", "lines", "segments")
     )

@@ -35,6 +35,13 @@ def test_the_scorer_tells_new_junk_from_new_prose(spark, scorer):
     assert by_id(keep_by_score(documents(spark, texts), scorer)).keys() == set(range(100))
 
 
+def test_length_neither_condemns_prose_nor_excuses_junk(spark):
+    lengths = [1_999, 2_001, 300_000, *range(10_000, 90_000, 10_000), *range(100, 200)]
+    spoilt = [junk(seed, 40_000 if seed < 4 else 120) for seed in range(24)]
+    docs = documents(spark, [prose(words, words) for words in lengths] + spoilt)
+    assert by_id(keep_by_score(docs, train_scorer(docs))).keys() == set(range(len(lengths)))
+
+
 def test_menus_stay_junk_between_lines_of_prose(spark):
     menus = [f"{prose(n, 8)}\n{junk(4 * n + 1, 20 + n)}\n{prose(-n, 40)}" for n in range(1, 60)]
     docs = documents(spark, [*map(prose, range(200)), *menus])
