@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from kerbstone.llm.pii_mentions import CANDIDATE, DETECTORS, find_mentions
 from kerbstone.llm.rows import with_row_keys
-from kerbstone.llm.text import text_or_empty
+from kerbstone.llm.text import let, text_or_empty
 from kerbstone.operators.skew import HeavyKeys
 from kerbstone.scratch import materialize, materialize_measured, temporary_tables
 
+_BLOCK_CHARACTERS = 256
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -52,27 +54,36 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """The rows with each span of their `text` replaced by its kind, as in `[email]`.
 
-    Of a span that overlaps an earlier one, only the rest is replaced. A null text stays null.
+    Of a span that overlaps an earlier one, only the rest is replaced. A null text stays null, other
+    columns pass through, and time is linear in a text's length however many spans it holds.
     """
-    text = F.col("document.text")
-
-    def hide(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        longer = F.concat(done["text"], between, F.lit("["), span["kind"], F.lit("]"))
-        further = F.struct(longer.alias("text"), span["end"].alias("end"))
-        return F.when(span["end"] > done["end"], further).otherwise(done)
-
-    redacted = F.aggregate(
-        "spans",
-        F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("end")),
-        hide,
-        lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)),
-    )
+    text, spans = F.col("document.text"), F.col("spans")
+    redacted = F.when(F.size(spans) > 0, _replace_spans(text, spans)).otherwise(text)
     changed = F.col("document").withField("text", redacted).alias("document")
-    return _with_spans(docs, bootstrap).select(changed).select("document.*")
+    return _with_spans(docs, bootstrap, disjoint=True).select(changed).select("document.*")
+
+
+def _replace_spans(text: Column, spans: Column) -> Column:
+    """The text with the kind of each of its ordered, disjoint `spans` in that span's place."""
+
+    # Finding a code point in UTF-8 means counting from the start, so the text is held in blocks.
+    def rebuilt(blocks: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first, last = F.floor(start / _BLOCK_CHARACTERS), F.floor(end / _BLOCK_CHARACTERS)
+            around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            return F.substring(around, start % _BLOCK_CHARACTERS + 1, end - start)
+
+        def hidden(span: Column, place: Column) -> Column:
+            following = F.coalesce(F.get(spans, place + 1)["start"], F.length(text))
+            return F.concat(F.lit("["), span["kind"], F.lit("]"), between(span["end"], following))
 
+        opening = F.left(text, spans[0]["start"])
+        return F.concat(opening, F.array_join(F.transform(spans, hidden), ""))
 
-def _with_spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARACTERS}}}"), 0), rebuilt)
+
+
+def _with_spans(docs: DataFrame, bootstrap: Bootstrap, disjoint: bool = False) -> DataFrame:
     keyed = with_row_keys(docs)
     texts = keyed.select("row", text_or_empty("document.text").alias("text"))
     with temporary_tables() as keep:
@@ -80,7 +91,8 @@ def _with_spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
         believed = _believed_values(mentions, bootstrap)
         frequent = HeavyKeys(mentions.groupBy("value").count(), ["value"], "count")
         spans = frequent.join(mentions.drop("patterns"), believed, spread_by=["row"])
-        spans = keep(materialize(_per_document(spans), "spans"))
+        spans = _per_document(_without_overlaps(spans) if disjoint else spans)
+        spans = keep(materialize(spans, "spans"))
     return keyed.join(spans, "row", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
@@ -151,8 +163,18 @@ def _believed_values(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     return believed
 
 
+def _without_overlaps(spans: DataFrame) -> DataFrame:
+    """Of each span, the part that no earlier span of its document covers, if there is one."""
+    in_order = Window.partitionBy("row").orderBy("start", _precedence())
+    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return spans.withColumn("start", F.greatest("start", covered)).filter("start < end")
+
+
 def _per_document(spans: DataFrame) -> DataFrame:
-    precedence = F.array_position(F.lit(list(DETECTORS)), F.col("kind"))
     span = F.struct("kind", "start", "end", "confidence").alias("span")
-    ordered = F.sort_array(F.collect_list(F.struct("start", precedence, span)))
+    ordered = F.sort_array(F.collect_list(F.struct("start", _precedence(), span)))
     return spans.groupBy("row").agg(ordered["span"].alias("spans"))
+
+
+def _precedence() -> Column:
+    return F.array_position(F.lit(list(DETECTORS)), F.col("kind"))

@@ -109,9 +109,21 @@ def test_repeated_and_null_ids_each_get_their_own_spans(spark, odd_docs):
 def test_redaction_hides_every_span(spark):
     texts = ["é a@b.c, then 10.0.0.1!", "to x@10.0.0.1 now", "nothing", "", None]
     expected = ["é [email], then [ip]!", "to [email] now", "nothing", "", None]
+    texts += ["a@b.c", "4111 1111 1111 1111@example.org"]
+    expected += ["[email]", "[card][email]"]
     assert rows(redact(documents(spark, texts), SEEDS_ONLY)) == Counter(enumerate(expected))
 
 
+def test_redaction_of_a_long_log_keeps_every_character_between_its_spans(spark):
+    gaps = ["😀\né " * (n % 7 if n % 500 else 700) + "; " for n in range(60_000)]
+    redacted = redact(documents(spark, ["10.0.0.1".join(gaps)]), SEEDS_ONLY)
+    assert redacted.first().text.split("[ip]") == gaps
+
+
+def test_redaction_passes_odd_rows_through(odd_docs):
+    assert rows(redact(odd_docs)) == rows(odd_docs)
+
+
 def test_the_query_matches_plain_regular_expressions(spark, sample_dir):
     found = by_id(queries.personal_data(spark, sample_dir))
     for doc in read_documents(spark, sample_dir).collect():
