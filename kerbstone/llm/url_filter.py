@@ -22,7 +22,7 @@ ALLOW, BLOCK = "allow", "block"
 BLOCKED_WORDS = tuple("casino poker bets betting adult porn xxx pills viagra ads spam".split())
 
 _ADDRESS = "://([^/?#]*)([^?#]*)"
-_LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#\s"'<>]+)"""
+_LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*+["']?\s*+(?:https?:)?//([^/?#\s"'<>]+)"""
 _NOT_SHOWN = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)"
 
 

@@ -62,6 +62,12 @@ def test_links_are_read_from_anchors_only(spark):
     assert rows(links) == Counter(("self.test", f"{name}.test") for name in ("one", "two", "last"))
 
 
+def test_a_long_run_of_spaces_in_an_anchor_hides_no_later_link(spark):
+    html = f'<a href={" " * 1_000_000}x> <a href = " //next.test">'
+    pages = table(spark, [(1, "https://self.test/", html)], PAGE_SCHEMA)
+    assert rows(host_links(pages)) == {("self.test", "next.test"): 1}
+
+
 def test_scores_equal_the_matrix_iteration(spark, as_if_large):
     chance = random.Random(0)
     links = {tuple(chance.sample(range(40), 2)) for _ in range(70)} | {(n, 0) for n in range(1, 25)}
