@@ -36,6 +36,7 @@ def split_fields(line: Column) -> Column:
 
 
 def unquote(field: str) -> Column:
-    """The text that one of `split_fields`, in the column of this name, stands for."""
+    """The text that the column `field`, one of `split_fields`, stands for; null if empty."""
     inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(f"""if(startswith({field}, '"'), {inner}, {field})""")
+    text = f"""if(startswith({field}, '"'), {inner}, {field})"""
+    return F.expr(f"""if({field} IN ('', '""'), NULL, {text})""")

@@ -125,10 +125,7 @@ def _fields(
 ) -> DataFrame:
     split = lines.withColumn("fields", evaluated_once(parts))
     written = split.selectExpr(
-        *(
-            f"""nullif(nullif(get(fields, {position}), ''), '""') AS {column}"""
-            for column, position in positions.items()
-        ),
+        *(f"coalesce(get(fields, {place}), '') AS {column}" for column, place in positions.items()),
         *carried,
     )
     # Unquoting the whole array would take a lambda, for which Spark generates no code.

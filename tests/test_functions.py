@@ -181,7 +181,7 @@ def split_lines(spark, lines):
 
 def strictly_parsed(line):
     try:
-        return next(csv.reader(io.StringIO(line), strict=True))
+        return [field or None for field in next(csv.reader(io.StringIO(line), strict=True))]
     except csv.Error:
         return None
 
@@ -195,7 +195,7 @@ def test_long_lines_and_control_characters_are_split_whole(spark):
     note = 'x"",' * 100_000
     examples = {
         f'1,"{note}",\0,\uffff,#': ["1", note.replace('""', '"'), "\0", "\uffff", "#"],
-        '"a",' * 50_000: ["a"] * 50_000 + [""],
+        '"a",' * 50_000: ["a"] * 50_000 + [None],
     }
     assert split_lines(spark, examples) == examples
 
