@@ -65,11 +65,18 @@ class HeavyKeys:
         """
         if not self:
             return rows.join(lookup, self.keys, how)
-        dealt = self.with_parts(rows).withColumn(PART, F.pmod(F.hash(*spread_by), F.col(PARTS)))
-        copied = self.with_parts(lookup).withColumn(
-            PART, F.explode(F.sequence(F.lit(0), F.col(PARTS) - 1))
-        )
-        return dealt.drop(PARTS).join(copied.drop(PARTS), [*self.keys, PART], how).drop(PART)
+        dealt = self.dealt(rows, spread_by)
+        return dealt.join(self.copied(lookup), [*self.keys, PART], how).drop(PART)
+
+    def dealt(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Add PART, the one of its key's parts that a hash of `spread_by` gives each row."""
+        part = F.pmod(F.hash(*spread_by), F.col(PARTS))
+        return self.with_parts(rows).withColumn(PART, part).drop(PARTS)
+
+    def copied(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every PART of its key."""
+        each_part = F.explode(F.sequence(F.lit(0), F.col(PARTS) - 1))
+        return self.with_parts(rows).withColumn(PART, each_part).drop(PARTS)
 
 
 def with_group_totals(
