@@ -8,6 +8,7 @@ steps that is logarithmic in its length.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -18,15 +19,19 @@ from pyspark.sql import functions as F
 
 from kerbstone.scratch import materialize, materialize_measured, temporary_tables
 
+# More than an evenly filled partition holds; a fuller one is collapsed a piece at a time.
+EDGES_AT_ONCE = 4_000_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """A stored table of `node` and `component`, for the undirected edges in two columns.
 
     Nodes are non-null integers or strings. `component` is one node of the component, the same
-    for all its members; which one may vary between runs.
+    for all its members; which one may vary between runs. No task holds more than `edges_at_once`
+    edges and one further Arrow batch, whatever the session's partitioning.
     """
     with temporary_tables() as keep:
-        levels = _contractions(edges.toDF("x", "y"))
+        levels = _contractions(edges.toDF("x", "y"), edges_at_once)
         labels = materialize(levels.pop(), "components")
         for level in reversed(levels):
             merged = level.join(labels.toDF("component", "wider"), "component", "left")
@@ -47,23 +52,22 @@ def lowest_connected(nodes: int, one_end: np.ndarray, other_end: np.ndarray) ->
     return root
 
 
-def _contractions(edges: DataFrame) -> list[DataFrame]:
+def _contractions(edges: DataFrame, edges_at_once: int) -> list[DataFrame]:
     """For each step, the `component` that each `node` was merged into; the last step is final."""
     levels = []
     for step in count():
-        # A node has at most one root per task, which bounds this window.
+        # A node has at most one root per piece of a task, which bounds this window.
         leader = F.min("root").over(Window.partitionBy("node"))
         is_tie = F.col("root") != F.col("leader")
-        roots, measured = materialize_measured(
-            _local_roots(edges, step).withColumn("leader", leader), "roots", ties=F.count_if(is_tie)
-        )
+        roots = _local_roots(edges, step, edges_at_once).withColumn("leader", leader)
+        roots, measured = materialize_measured(roots, "roots", ties=F.count_if(is_tie))
         levels.append(roots.select("node", F.col("leader").alias("component")).distinct())
         if not measured["ties"]:
             return levels
         edges = roots.filter(is_tie).select("root", "leader").distinct().toDF("x", "y")
 
 
-def _local_roots(edges: DataFrame, step: int) -> DataFrame:
+def _local_roots(edges: DataFrame, step: int, edges_at_once: int) -> DataFrame:
     """For each task and each node that it sees, the best-ranked node connected to it there."""
     x, y = (
         F.struct(F.xxhash64(end, F.lit(step)).alias("rank"), F.col(end).alias("node"))
@@ -71,19 +75,31 @@ def _local_roots(edges: DataFrame, step: int) -> DataFrame:
     )
     ends = edges.select(F.least(x, y).alias("low"), F.greatest(x, y).alias("high"))
     ends = ends.selectExpr("low.node", "high.node", "low.rank", "high.rank")
-    # Edges with the same worse end meet in a task; rebalancing splits those of a hub by size.
+    # Edges with the same worse end lie together; rebalancing splits those of a hub by size.
     spread = ends.toDF("low", "high", "low_rank", "high_rank").hint("rebalance", "high")
+    spread = spread.sortWithinPartitions("high_rank")
     node_type = edges.schema["x"].dataType.simpleString()
-    return spread.mapInArrow(_collapse, f"node {node_type}, root {node_type}")
+    collapse = partial(_collapse_in_pieces, edges_at_once=edges_at_once)
+    return spread.mapInArrow(collapse, f"node {node_type}, root {node_type}")
+
+
+def _collapse_in_pieces(
+    batches: Iterator[pa.RecordBatch], edges_at_once: int
+) -> Iterator[pa.RecordBatch]:
+    held, edges = [], 0
+    for batch in batches:
+        held.append(batch)
+        edges += batch.num_rows
+        if edges >= edges_at_once:
+            yield _collapse(pa.Table.from_batches(held))
+            held, edges = [], 0
+    if held:
+        yield _collapse(pa.Table.from_batches(held))
 
 
-def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    piece = pa.Table.from_batches(batches)
+def _collapse(piece: pa.Table) -> pa.RecordBatch:
     mentions = pa.chunked_array(piece["low"].chunks + piece["high"].chunks)
     ranks = pa.chunked_array(piece["low_rank"].chunks + piece["high_rank"].chunks)
     nodes = pc.unique(mentions.take(pc.sort_indices(ranks)))
     root = lowest_connected(len(nodes), *np.split(pc.index_in(mentions, nodes).to_numpy(), 2))
-    yield pa.record_batch({"node": nodes, "root": nodes.take(root)})
+    return pa.record_batch({"node": nodes, "root": nodes.take(root)})

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbstone.operators import dedup, joins, ranking, sequences, skew
-from kerbstone.operators.components import connected_components
+from kerbstone.operators.components import EDGES_AT_ONCE, connected_components
 from kerbstone.operators.cooccurrence import numbered_items, shared_groups
 from kerbstone.operators.counting import aggregate_by_each, most_frequent
 from kerbstone.operators.neighbours import one_edit_pairs
@@ -204,9 +204,11 @@ def test_every_pair_one_edit_apart_is_found_once(spark, rng):
         pytest.param([(n * n % 701, n * 31 % 701) for n in range(330)], id="scattered"),
     ],
 )
-def test_connected_components(spark, edges):
-    members = defaultdict(list)
-    for node, label in connected_components(spark.createDataFrame(edges, "a int, b int")).collect():
+@pytest.mark.parametrize("edges_at_once", [40, EDGES_AT_ONCE])
+def test_connected_components(spark, set_conf, edges, edges_at_once):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "25")
+    frame, members = spark.createDataFrame(edges, "a int, b int"), defaultdict(list)
+    for node, label in connected_components(frame, edges_at_once).collect():
         members[label].append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, components_of(edges)))
 
