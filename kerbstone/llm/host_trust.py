@@ -9,18 +9,20 @@ Every seed starts with a mass of 1 rather than a share of 1. The scores are thus
 constant, and a threshold means the same however many seeds there are.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstone.operators.skew import HeavyKeys
+from kerbstone.operators.skew import PART, HeavyKeys
 from kerbstone.scratch import materialize, materialize_measured, temporary_tables
 
 DAMPING = 0.85
 ITERATIONS = 20
 
 _SENDER = ["is_trust", "host"]
+_SENDER_PART = [*_SENDER, PART]
 
 
 def propagate(
@@ -35,24 +37,40 @@ def propagate(
         "stack(2, true, source, target, false, target, source) AS (is_trust, host, receiver)"
     )
     with temporary_tables() as keep:
-        routes = materialize(both_ways, "routes")
-        degrees = materialize(routes.groupBy(*_SENDER).count(), "degrees")
-        hubs = HeavyKeys(degrees, _SENDER, "count")
+        waves = list(_waves(materialize(both_ways, "routes"), seeds, damping, iterations))
+        scores = reduce(DataFrame.unionByName, waves).groupBy("host").agg(
+            F.expr("sum(if(is_trust, mass, 0)) AS trust"),
+            F.expr("sum(if(is_trust, 0, mass)) AS distrust"),
+        )
+        return keep(materialize(scores, "host-scores"))
+
+
+def _waves(
+    routes: DataFrame, seeds: DataFrame, damping: float, iterations: int
+) -> Iterator[DataFrame]:
+    """Stored tables of the `mass` that reaches each host after 0, 1, 2 and more links.
 
-        waves = [materialize(seeds.select(*_SENDER, F.lit(1.0).alias("mass")), "wave")]
+    The routes are shuffled and sorted once, with those of hubs split, and cached in that layout.
+    A lost executor's share of the cache is rebuilt from the stored `routes`.
+    """
+    degrees = materialize(routes.groupBy(*_SENDER).count(), "degrees")
+    hubs = HeavyKeys(degrees, _SENDER, "count")
+    laid_out = hubs.dealt(routes, spread_by=["receiver"]).repartition(*_SENDER_PART)
+    laid_out = laid_out.sortWithinPartitions(*_SENDER_PART).persist()
+    share = (damping * F.col("mass") / F.col("count")).alias("share")
+    try:
+        wave = materialize(seeds.select(*_SENDER, F.lit(1.0).alias("mass")), "wave")
+        yield wave
         for _ in range(iterations):
+            leaving = hubs.copied(wave.join(degrees, _SENDER).select(*_SENDER, share))
             arriving = (
-                hubs.join(routes, waves[-1].join(degrees, _SENDER), spread_by=["receiver"])
+                laid_out.join(leaving, _SENDER_PART)
                 .groupBy("is_trust", F.col("receiver").alias("host"))
-                .agg(F.sum(damping * F.col("mass") / F.col("count")).alias("mass"))
+                .agg(F.sum("share").alias("mass"))
             )
             wave, measured = materialize_measured(arriving, "wave", hosts=F.count("*"))
             if not measured["hosts"]:
-                break
-            waves.append(wave)
-
-        scores = reduce(DataFrame.unionByName, waves).groupBy("host").agg(
-            F.expr("sum(if(is_trust, mass, 0)) AS trust"),
-            F.expr("sum(if(is_trust, 0, mass)) AS distrust"),
-        )
-        return keep(materialize(scores, "host-scores"))
+                return
+            yield wave
+    finally:
+        laid_out.unpersist()
