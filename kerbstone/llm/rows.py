@@ -20,8 +20,10 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
     document = F.struct("*").alias("document")
     if ids.filter((F.col("count") > 1) | F.isnull("doc_id")).isEmpty():
         return docs.select(F.col("doc_id").cast("bigint").alias("row"), document)
-    ordered = docs.orderBy("doc_id", F.xxhash64("text"))
-    numbered = ordered.select(F.monotonically_increasing_id().alias("row"), document)
+    # Copies of one row are told apart by where they come from, so the sort can divide them.
+    placed = docs.select(document, F.spark_partition_id().alias("origin"))
+    ordered = placed.orderBy("document.doc_id", F.xxhash64("document.text"), "origin")
+    numbered = ordered.select(F.monotonically_increasing_id().alias("row"), "document")
     return materialize(numbered, "numbered")
 
 
