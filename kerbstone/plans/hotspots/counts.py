@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,11 @@ from pyspark.sql import functions as F
 from kerbstone.functions import codes, dates
 from kerbstone.operators.counting import aggregate_by_each
 from kerbstone.operators.ranking import top_per_group
+from kerbstone.plans.tickets import count_by
+
+_ALL_COUNTIES = [*codes.COUNTIES, codes.OTHER_COUNTY]
+# The bits of county, month and hour in a cell's number. Twenty hold every four-digit year's months.
+_FIELD_SHIFTS, _FIELD_MASK = (40, 20, 0), 2**20 - 1
 
 
 @dataclass(frozen=True)
@@ -85,30 +91,54 @@ def previews(tickets: DataFrame, hotspot_rows: int = 10, agency_rows: int = 20)
 def subtotals(tickets: DataFrame) -> DataFrame:
     """Tickets and different plates for every subset of county, month and hour; null means all.
 
-    Tickets are first reduced to each plate's cells, of which the calendar allows even a fleet plate
-    only so many. Those are rolled up where the plate lies, so the eight subsets are never shuffled.
+    Each plate is reduced to the set of its cells, of which the calendar allows even a fleet plate
+    only so many. The sets are rolled up one at a time, so a task holds a counter for each row of
+    the result, however many plates it meets, and the eight subsets are summed before the shuffle.
     """
-    plate, count = F.col("plate_id"), F.sum("ticket_count").alias("ticket_count")
-    dimensions = ("county_normalized", "issue_month", "hour_24")
-    cells = tickets.groupBy(
-        F.when(codes.is_usable_plate(plate), plate).alias("offender"),
-        "county_normalized",
-        dates.month_or_unknown(F.col("issue_day")).alias("issue_month"),
-        "hour_24",
-    ).agg(F.count("*").alias("ticket_count"))
-    in_subset = {
-        name: F.when(F.getbit("subset", F.lit(bit)) == 1, F.col(name))
-        for bit, name in enumerate(dimensions)
-    }
+    plate, cell = F.col("plate_id"), F.col("cell")
+    located = tickets.select(
+        F.when(codes.is_usable_plate(plate), plate).alias("offender"), _cell().alias("cell")
+    )
+    rolled_up = F.array_distinct(F.flatten(F.transform(F.collect_set(cell), _in_each_subset)))
+    plates = located.groupBy("offender").agg(rolled_up.alias("cells"))
+    counts = count_by(located, cell).select(_in_each_subset(cell).alias("cells"), "ticket_count")
     return (
-        cells.repartition("offender")
-        .withColumn("subset", F.explode(F.lit(list(range(2 ** len(dimensions))))))
-        .withColumns(in_subset)
-        .groupBy("offender", *dimensions)
-        .agg(count)
-        .groupBy(*dimensions)
-        .agg(count, F.count("offender").alias("plates"))
+        plates.unionByName(counts, allowMissingColumns=True)
+        .withColumn("cell", F.explode("cells"))
+        .groupBy(cell)
+        .agg(F.sum("ticket_count").alias("ticket_count"), F.count("offender").alias("plates"))
+        .select(*_cell_labels(cell), "ticket_count", "plates")
+    )
+
+
+def _cell() -> Column:
+    """A clean ticket's county, month and hour in one number. Each counts from 1, as 0 means all."""
+    county = F.array_position(F.lit(_ALL_COUNTIES), F.col("county_normalized"))
+    month = F.zeroifnull(dates.month_number(F.col("issue_day"))) + 1
+    hour = F.col("hour_24") + 2
+    fields = zip((county, month, hour), _FIELD_SHIFTS, strict=True)
+    return sum(F.shiftleft(field.cast("bigint"), shift) for field, shift in fields)
+
+
+def _in_each_subset(cell: Column) -> Column:
+    """The cell itself and the seven subtotals that it belongs to."""
+    masks = product(*((0, _FIELD_MASK << shift) for shift in _FIELD_SHIFTS))
+    return F.array(*(cell.bitwiseAND(sum(kept)) for kept in masks))
+
+
+def _cell_labels(cell: Column) -> list[Column]:
+    """The county, month and hour behind a cell's number; null where it stands for all."""
+    county, month, hour = (
+        F.nullifzero(F.shiftright(cell, shift).bitwiseAND(_FIELD_MASK).cast("int"))
+        for shift in _FIELD_SHIFTS
     )
+    first_day = F.add_months(F.make_date(F.lit(0), F.lit(1), F.lit(1)), month - 2)
+    month_text = F.when(month == 1, dates.UNKNOWN_MONTH).otherwise(dates.month_text(first_day))
+    return [
+        F.get(F.lit(_ALL_COUNTIES), county - 1).alias("county_normalized"),
+        month_text.alias("issue_month"),
+        (hour - 2).alias("hour_24"),
+    ]
 
 
 def _with_year_and_month(tickets: DataFrame) -> DataFrame:

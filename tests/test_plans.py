@@ -83,4 +83,5 @@ def test_the_baseline_comparison_reads_its_counts_once(plan_of):
 def test_subtotals_are_summed_before_they_are_shuffled(plan_of):
     plan = plan_of("hotspot_subtotals")
     steps = re.findall(r"(\w*Aggregate|Exchange|Generate|Expand) \(\d+\)", plan)
-    assert steps[:6] == ["HashAggregate", "Exchange", *["HashAggregate"] * 3, "Generate"]
+    summed = ["HashAggregate", "Exchange", "HashAggregate"]
+    assert steps[:6] == [*summed, "Generate", "ObjectHashAggregate", "Exchange"]
