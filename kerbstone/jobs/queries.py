@@ -64,12 +64,13 @@ def search_index_publish(
     """Publish the nine result tables as search indexes, and count each one's documents.
 
     They go to the service named in `spark.es.nodes`. If the session names none, they are written
-    as bulk-load files instead; `delivery` says which of the two happened.
+    as gzipped bulk-load files instead; `delivery` says which of the two happened.
     """
     if nodes := spark.conf.get(search.NODES_SETTING, None):
         delivery, sink = "service", search.SearchServiceSink(spark, nodes)
     else:
-        delivery, sink = "bulk_files", search.BulkFileSink(spark, output or new_path(spark, "bulk"))
+        folder = output or new_path(spark, "bulk")
+        delivery, sink = "bulk_files", search.BulkFileSink(spark, folder, search.GZIP_BODIES)
     return (
         _refresh_all(spark, data_dir, sink)
         .summary()

@@ -32,6 +32,9 @@ _CONNECTOR_OPTIONS = {
 }
 # About 10 MB, a size that the service takes in one request.
 _BULK_OPTIONS = {"maxRecordsPerFile": "40000"}
+# Bodies repeat the index and every field's name for each document, and the service takes them as
+# they are with `Content-Encoding: gzip`. The fastest level already removes that repetition.
+GZIP_BODIES = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 REPLACE_STEP = "_replace.http"
 
 

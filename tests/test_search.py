@@ -1,5 +1,6 @@
 """Publishing to a search service, through a stand-in for its connector. All tickets are made up."""
 
+import gzip
 import json
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from pyspark.sql.datasource import (
 from pyspark.sql.readwriter import DataFrameWriter
 
 from kerbstone.jobs import queries, reports
-from kerbstone.sources import search
+from kerbstone.sources import search, tables
 from tests.support.compare import rows
 from tests.support.tables import frame, ticket, write_data_folder
 
@@ -108,3 +109,24 @@ def test_bulk_files_come_with_the_step_that_empties_their_index(spark, awkward_d
         assert delivery == "bulk_files"
         steps = (tmp_path / index / search.REPLACE_STEP).read_text().splitlines()
         assert steps == [f"DELETE /{index}?ignore_unavailable=true", f"PUT /{index}"]
+
+
+def test_published_bulk_files_hold_every_request_in_a_third_of_the_space(spark, tmp_path):
+    def bodies(folder):
+        return [path.read_bytes() for path in (tmp_path / folder).glob("*/part-*")]
+
+    def requests(texts):
+        lines = b"".join(texts).splitlines()
+        return sorted(zip(lines[::2], lines[1::2], strict=True))
+
+    tickets = [ticket(n, plate_id=f"P{n % 300}", street_name=f"RUE É {n}") for n in range(2000)]
+    data_dir = write_data_folder(tmp_path / "in", tickets=tickets)
+    published = queries.search_index_publish(spark, data_dir, str(tmp_path / "published"))
+    sink = search.BulkFileSink(spark, str(tmp_path / "plain"))
+    agencies = tables.read_agencies(spark, data_dir)
+    reports.refresh(tables.read_tickets(spark, data_dir), sink, agencies=agencies)
+
+    packed, plain = bodies("published"), bodies("plain")
+    assert 3 * sum(map(len, packed)) < sum(map(len, plain))
+    assert requests(map(gzip.decompress, packed)) == requests(plain)
+    assert sum(index.documents for index in published.collect()) == len(requests(plain))
