@@ -16,8 +16,16 @@ from kerbstone.plans.offenders.repeat import REPEAT_THRESHOLD
 from kerbstone.plans.tickets import with_timestamp, with_usable_plate
 from kerbstone.streaming.live_table import UpsertedTable
 
-# A number of tickets, and the earliest of them with their arrivals in microseconds.
-_TALLY = "tickets bigint, earliest array<string>, arrivals array<bigint>"
+# Spark spends milliseconds on each state key that it hands to Python, so plates share this many.
+# Checkpoints depend on the number: with another, a plate would not find its tally.
+STATE_BUCKETS = 2**14
+
+# A plate's tally is a row for each of its earliest tickets, with the arrival in microseconds. The
+# last of those rows carries the plate's number of tickets, and the others 0.
+_TALLY = "plate_id string, ticket string, arrival bigint, tickets bigint"
+_ARROW_TALLY = pa.schema(
+    {"plate_id": pa.string(), "ticket": pa.string(), "arrival": pa.int64(), "tickets": pa.int64()}
+)
 
 
 class RepeatOffenders(UpsertedTable):
@@ -25,8 +33,8 @@ class RepeatOffenders(UpsertedTable):
 
     A ticket arrives with its earliest delivery, which need not be read first. Arrivals can only
     move earlier, though, so a plate's state is just its count and its `threshold` earliest tickets.
-    A batch looks up only its own plates there and never reads the stored table. Deliveries are
-    tallied before they are shuffled, so a fleet plate costs no more than any other.
+    A batch looks up only the buckets of its own plates there and never reads the stored table.
+    Deliveries are tallied before they are shuffled, so a fleet plate costs no more than any other.
     """
 
     schema = "plate_id string, violation_count bigint, reached_at timestamp_ntz"
@@ -43,12 +51,13 @@ class RepeatOffenders(UpsertedTable):
         new = first_sightings(deliveries.select("plate_id", "ticket")).withColumn("new", F.lit(1))
         return (
             deliveries.unionByName(new, allowMissingColumns=True)
-            .mapInArrow(partial(_tallies, self._threshold), f"plate_id string, {_TALLY}")
-            .groupBy("plate_id")
+            .mapInArrow(partial(_tallies, self._threshold), _TALLY)
+            .select(F.pmod(F.xxhash64("plate_id"), F.lit(STATE_BUCKETS)).alias("bucket"), "*")
+            .groupBy("bucket")
             .applyInPandasWithState(
                 partial(_add_to_state, self._threshold),
                 self.schema,
-                _TALLY,
+                "tallies binary",
                 "update",
                 GroupStateTimeout.NoTimeout,
             )
@@ -60,36 +69,57 @@ def _tallies(threshold: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     never = np.iinfo(np.int64).max
     for batch in batches:
         arrival = batch["received_at"].cast(pa.int64()).fill_null(never)
-        plates = (
-            pa.table(batch.append_column("arrival", arrival))
-            .group_by(["plate_id", "ticket"], use_threads=False)
-            .aggregate([("new", "sum"), ("arrival", "min")])
-            .sort_by("arrival_min")
-            .group_by("plate_id", use_threads=False)
-            .aggregate([("new_sum", "sum"), ("ticket", "list"), ("arrival_min", "list")])
-        )
-        tallies = {
-            "plate_id": plates["plate_id"],
-            "tickets": plates["new_sum_sum"],
-            "earliest": pc.list_slice(plates["ticket_list"], 0, threshold),
-            "arrivals": pc.list_slice(plates["arrival_min_list"], 0, threshold),
-        }
-        yield from pa.table(tallies).to_batches()
+        columns = [batch["plate_id"], batch["ticket"], arrival, batch["new"]]
+        yield from _combined(threshold, pa.table(columns, schema=_ARROW_TALLY)).to_batches()
 
 
 def _add_to_state(
-    threshold: int, key: tuple[str], tallies: Iterator[pd.DataFrame], state: GroupState
+    threshold: int, bucket: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Continue one plate's tally, and give its row if it is a repeat offender."""
-    total, earliest, arrivals = state.getOption or (0, [], [])
-    for frame in tallies:
-        for _, tickets, more, more_arrivals in frame.to_numpy():
-            arrival_of = dict(zip(earliest, arrivals))
-            for ticket, arrival in zip(more, map(int, more_arrivals)):
-                arrival_of[ticket] = min(arrival, arrival_of.get(ticket, arrival))
-            earliest = sorted(arrival_of, key=arrival_of.get)[:threshold]
-            total, arrivals = total + tickets, [arrival_of[ticket] for ticket in earliest]
-    state.update((total, earliest, arrivals))
-    if total >= threshold:
-        reached_at = np.array(arrivals[-1:], "datetime64[us]")
-        yield pd.DataFrame({"plate_id": key, "violation_count": total, "reached_at": reached_at})
+    """Continue one bucket's tallies, and give the rows of the repeat offenders in this batch."""
+    arrived = pa.concat_tables(
+        pa.Table.from_pandas(frame, _ARROW_TALLY, preserve_index=False, nthreads=1)
+        for frame in frames
+    )
+    earlier = [_from_bytes(*state.get)] if state.exists else []
+    tallies = _combined(threshold, pa.concat_tables([*earlier, arrived]))
+    state.update((_to_bytes(tallies),))
+    in_batch = pc.is_in(tallies["plate_id"], arrived["plate_id"])
+    offenders = tallies.filter(pc.and_(in_batch, pc.greater_equal(tallies["tickets"], threshold)))
+    if len(offenders):
+        yield pd.DataFrame(
+            {
+                "plate_id": offenders["plate_id"].to_numpy(),
+                "violation_count": offenders["tickets"].to_numpy(),
+                "reached_at": offenders["arrival"].to_numpy().astype("datetime64[us]"),
+            }
+        )
+
+
+def _combined(threshold: int, tallies: pa.Table) -> pa.Table:
+    """One tally for each plate, from any number of them."""
+    rows = (
+        tallies.group_by(["plate_id", "ticket"], use_threads=False)
+        .aggregate([("arrival", "min"), ("tickets", "sum")])
+        .sort_by([("plate_id", "ascending"), ("arrival_min", "ascending")])
+    )
+    plate = rows["plate_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+    sizes = np.bincount(plate)
+    first = sizes.cumsum() - sizes
+    last = first + np.minimum(sizes, threshold) - 1
+    tickets = np.zeros(len(rows), np.int64)
+    tickets[last] = np.add.reduceat(rows["tickets_sum"].to_numpy(), first)
+    columns = [rows["plate_id"], rows["ticket"], rows["arrival_min"], tickets]
+    return pa.table(columns, schema=_ARROW_TALLY).filter(np.arange(len(rows)) <= last[plate])
+
+
+def _to_bytes(tallies: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, tallies.schema, options=options) as writer:
+        writer.write_table(tallies)
+    return sink.getvalue().to_pybytes()
+
+
+def _from_bytes(stored: bytes) -> pa.Table:
+    return pa.ipc.open_stream(stored, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()

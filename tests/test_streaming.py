@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime, timedelta
+from random import Random
 
 import pytest
 
@@ -11,6 +12,7 @@ from kerbstone.sources import csv_exports
 from kerbstone.sources.tables import stream_feed
 from kerbstone.streaming import queries
 from kerbstone.streaming.counts import MonthlyCounts, TimeTable
+from kerbstone.streaming.offenders import RepeatOffenders
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_table, rows, run_sql
 from tests.support.tables import (
@@ -132,6 +134,32 @@ def test_an_earlier_delivery_that_is_read_later_moves_the_fifth_arrival(spark, t
     assert offenders_after(earlier) == [("ABC1234", 7, datetime(2024, 2, 4))]
 
 
+def test_plates_share_state_keys_and_keep_their_own_tallies(spark, tmp_path):
+    def take_in(deliveries):
+        add_file(data_dir, "ticket_feed", deliveries)
+        running = table.start(stream_feed(spark, data_dir))
+        running.awaitTermination()
+        operators = running.lastProgress.stateOperators
+        return next(state for state in operators if state.operatorName != "dedupe")
+
+    def repeat(number):
+        plate, code = f"P{random.randrange(3000)}", str(random.randrange(9))
+        arrival = f"2024-02-{random.randint(10, 20)}"
+        return delivery(number, arrival, plate_id=plate, violation_code=code)
+
+    random, data_dir = Random(0), write_data_folder(tmp_path / "in")
+    table = RepeatOffenders(spark, str(tmp_path / "out"))
+    once = [delivery(n, plate_id=f"P{n}") for n in range(20_000)]
+    assert take_in([*once, *map(repeat, range(20_000, 35_000))]).numRowsTotal < 12_000
+    take_in(map(repeat, range(35_000, 50_000)))
+    one_plate = [delivery(n, plate_id="P7", violation_code=str(n)) for n in range(50_000, 50_005)]
+    assert take_in(one_plate).numRowsUpdated == 1
+    changed = spark.read.parquet(str(tmp_path / "out" / "table" / "changes" / "version=2"))
+    assert rows(changed, "plate_id") == {("P7",): 1}
+    expected = run_sql(data_dir, statements.load("stream_repeat_offenders"))
+    assert_same_table(table.read().toArrow(), expected)
+
+
 def test_an_export_that_lands_again_under_another_name_changes_nothing(spark, tmp_path):
     landing, output = tmp_path / "landing", tmp_path / "out"
     landing.mkdir()
