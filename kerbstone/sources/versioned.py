@@ -49,7 +49,10 @@ class AppendTable:
     def write(self, version: int, rows: DataFrame) -> None:
         """Write a version, replacing an earlier attempt at it."""
         if self._partition_by:
+            # Spark leaves out its own sort while another thread has concurrent writers switched on,
+            # and the write then fails if they are off again by the time that it runs.
             rows = rows.hint("rebalance", self._partition_by)
+            rows = rows.sortWithinPartitions(self._partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").parquet(self._folder(version), partitionBy=self._partition_by)
         self._written.add(version)
