@@ -3,6 +3,9 @@
 First each summons number is settled: one whole row wins, from the most trusted source that has the
 number, and a void removes it. Only then are the winners deduplicated as tickets, so that a
 superseded row can never stand in for a ticket.
+
+Whole rows are shuffled once, by number. The deduplication takes only numbers and ticket keys, and
+sends the surviving numbers to where their rows already lie.
 """
 
 from functools import reduce
@@ -21,6 +24,8 @@ from kerbstone.sources.tables import TICKET_COLUMNS
 # From the most trusted to the least.
 SOURCES = ("correction", "feed", "yearly", "export")
 
+_NUMBER_KEY = ["number", "has_number"]
+
 
 def consolidate(
     yearly: DataFrame, lines: DataFrame, feed: DataFrame, corrections: DataFrame, sink: Sink
@@ -30,6 +35,7 @@ def consolidate(
     Within a source the latest row wins, and then that with the highest id. Each survivor has its
     19 columns, its `source`, and as `summons_count` the number of winners that are this ticket.
     Export lines are rejected if badly quoted, or if their number is not 1 to 18 digits.
+    Rows of a source that share an id, which in `yearly` is the summons number, must be copies.
     """
     number = F.col("summons_number")
     is_numbered = F.coalesce(number.rlike(r"\A[0-9]{1,18}\z"), F.lit(False))
@@ -45,32 +51,47 @@ def consolidate(
 
         exported = parsed.filter(is_numbered).withColumn("summons_number", number.try_cast("long"))
         versions = [
-            _versions(corrections, "correction", "correction_id", F.col("corrected_at")),
-            _versions(feed, "feed", "feed_id", F.col("received_at")),
-            _versions(yearly, "yearly", "summons_number", F.lit(None)),
-            _versions(exported, "export", "line_id", F.lit(None)),
+            _versions(corrections, "correction", F.col("correction_id"), F.col("corrected_at")),
+            _versions(feed, "feed", F.col("feed_id"), F.col("received_at")),
+            _versions(yearly, "yearly", F.lit(None), F.lit(None)),
+            _versions(exported, "export", F.col("line_id"), F.lit(None)),
         ]
         survivors = _survivors(reduce(DataFrame.unionByName, versions))
         sink.overwrite("consolidated_tickets", survivors)
     return sink.read("consolidated_tickets", survivors.schema)
 
 
-def _versions(rows: DataFrame, source: str, identifier: str, moment: Column) -> DataFrame:
+def _versions(rows: DataFrame, source: str, identifier: Column, moment: Column) -> DataFrame:
     return rows.select(
         *TICKET_COLUMNS,
         "voided" if "voided" in rows.columns else F.lit(False).alias("voided"),
         F.lit(SOURCES.index(source)).alias("rank"),
         moment.cast("timestamp_ntz").alias("moment"),
-        F.col(identifier).alias("identifier"),
+        identifier.alias("identifier"),
     )
 
 
 def _survivors(versions: DataFrame) -> DataFrame:
     best_first = ["rank", F.desc("moment"), F.desc("identifier")]
-    winners = top_per_group(versions, ["summons_number"], best_first, 1).filter("NOT voided")
-    tickets = with_timestamp(winners).select(*TICKET_COLUMNS, "issued_at", "rank")
-    return dedup.keep_first_sorted(tickets, TICKET_KEY).select(
-        *TICKET_COLUMNS,
-        F.lit(list(SOURCES))[F.col("rank")].alias("source"),
-        F.col("source_rows").alias("summons_count"),
+
+    def winners(rows: DataFrame) -> DataFrame:
+        best = top_per_group(_by_number(rows), _NUMBER_KEY, best_first, 1).filter("NOT voided")
+        return best.withColumn("summons_number", F.when(F.col("has_number"), F.col("number")))
+
+    tickets = winners(with_timestamp(versions)).select(*TICKET_KEY, "summons_number")
+    lowest = _by_number(dedup.keep_first_sorted(tickets, TICKET_KEY))
+    return (
+        winners(versions)
+        .join(lowest.select(*_NUMBER_KEY, "source_rows"), _NUMBER_KEY)
+        .select(
+            *TICKET_COLUMNS,
+            F.lit(list(SOURCES))[F.col("rank")].alias("source"),
+            F.col("source_rows").alias("summons_count"),
+        )
     )
+
+
+def _by_number(rows: DataFrame) -> DataFrame:
+    """Add the summons number as a key without nulls; a null-safe join would shuffle rows again."""
+    number = F.col("summons_number")
+    return rows.withColumns({"number": F.zeroifnull(number), "has_number": number.isNotNull()})
