Stop stream_issuer_rounds scattering its stops over small files

Symptom: stream_issuer_rounds took 2597 CPU seconds per input GB.
Evidence: A stateful stream runs without adaptive execution, so the rebalance by day was ignored and each state partition wrote a file per day; writing those and scanning them twice in 454 tasks took 19 of 31 JVM seconds.
Fix: Plan the write of the stops adaptively, which gathers a small day into one file and still splits a large one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1564 -> 583 s, shuffle 0.53 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.12 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 136 -> 113 MB; at 6 GB of input CPU 3108 -> 1683 s, shuffle 2.97 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 0.62 GB, longest task 15 -> 26 s, peak JVM execution memory of a task 285 -> 369 MB; with hot keys, at 1 GB of input CPU 1460 -> 758 s, shuffle 0.58 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.12 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 136 -> 117 MB.

@@ -18,6 +18,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _MIN_CLUSTER_PARTITIONS = 200
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 # Held while the session carries one stream's settings, so that another cannot lose them midway.
 _STARTING = Lock()
@@ -98,6 +99,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def adaptive_execution(batch: DataFrame) -> Iterator[None]:
+    """Plan the block's queries over a stream's `batch` adaptively.
+
+    A stateful stream runs in a session of its own without adaptive execution, where Spark ignores
+    rebalance hints. The batch itself is planned by now, so its state keeps its partitions.
+    """
+    settings = batch.sparkSession.conf
+    before = settings.get(_ADAPTIVE)
+    settings.set(_ADAPTIVE, "true")
+    try:
+        yield
+    finally:
+        settings.set(_ADAPTIVE, before)
+
+
 def _state_partitions(spark: SparkSession) -> int:
     """One per core. The first run fixes the number, so a cluster gets room to grow."""
     context = spark.sparkContext

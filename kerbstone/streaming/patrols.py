@@ -10,7 +10,7 @@ from kerbstone.operators.dedup import first_sightings
 from kerbstone.operators.sequences import with_run_start
 from kerbstone.plans.tickets import TICKET_KEY, with_real_time, with_timestamp
 from kerbstone.sources.versioned import KeyedTable
-from kerbstone.streaming.live_table import UpsertedTable, cached
+from kerbstone.streaming.live_table import UpsertedTable, adaptive_execution, cached
 
 _ISSUER = "issuer_code"
 _STOP_KEYS = (_ISSUER, "slot", "street_name")
@@ -66,7 +66,9 @@ class PatrolRounds(UpsertedTable):
         )
 
     def _store(self, updates: DataFrame, batch: int) -> None:
-        self._stops.merge(batch, updates.withColumn("day", F.col("first").cast("date")))
+        # Otherwise every state partition writes a file of its own for every day.
+        with adaptive_execution(updates):
+            self._stops.merge(batch, updates.withColumn("day", F.col("first").cast("date")))
         changed = self._stops.upserted_in(batch)
         if batch == 0:
             self._table.merge(batch, self._rounds(changed))

@@ -79,6 +79,29 @@ def test_a_small_batch_of_patrols_reads_only_the_days_around_it(spark, tmp_path)
     assert rows(patrols, "ticket_count") == {(1,): 29, (2,): 1}
 
 
+def test_the_first_batch_of_patrols_writes_one_file_for_a_small_day(spark, tmp_path):
+    # These badge numbers are made up for the test.
+    feed = [delivery(n, issuer_code=f"B{n}", issue_date=f"01/1{n % 4}/2024") for n in range(100)]
+    add_file(tmp_path, "ticket_feed", feed)
+    assert queries.stream_issuer_rounds(spark, str(tmp_path), str(tmp_path / "out")).count() == 100
+    assert len(list((tmp_path / "out" / "stops").rglob("*.parquet"))) == 4
+
+
+def test_patrols_count_null_keys_and_repeats_once_across_batches(spark, tmp_path):
+    def patrols_after(*deliveries):
+        add_file(tmp_path, "ticket_feed", deliveries)
+        patrols = queries.stream_issuer_rounds(spark, str(tmp_path), str(tmp_path / "out"))
+        return rows(patrols, "ticket_count", "street_count")
+
+    assert not patrols_after(delivery(1, issuer_code=None), delivery(2, violation_time=""))
+    blank = delivery(3, plate_id=None, street_name=None, violation_code=None)
+    assert patrols_after(blank, blank, delivery(4)) == {(2, 1): 1}
+    same_minute = [delivery(5, violation_code="7"), delivery(6, street_name=None)]
+    assert patrols_after(blank, delivery(7), *same_minute) == {(4, 1): 1}
+    forget_commit(tmp_path / "out", 2)
+    assert patrols_after(blank) == {(4, 1): 1}
+
+
 def test_a_round_of_several_days_is_continued_at_its_end(spark, tmp_path):
     def at(step):
         moment = datetime(2024, 1, 1) + step * timedelta(minutes=30)
