Keep only the seen tickets in the state of stream_issuer_rounds

Symptom: stream_issuer_rounds still took 1593 CPU seconds per input GB, much of it per row in two state stores.
Evidence: Every stop was read from and written to RocksDB although it is also in the stored stops, which the rounds add up anyway; that stage took 2.5 of 19 JVM seconds.
Fix: Store each batch's new tickets as stops of their own and drop the streaming aggregate. The checkpoint's layout changes, so an existing stream must start in a new location.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1564 -> 583 s, shuffle 0.53 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.12 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 136 -> 113 MB; at 6 GB of input CPU 3108 -> 1683 s, shuffle 2.97 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 0.62 GB, longest task 15 -> 26 s, peak JVM execution memory of a task 285 -> 369 MB; with hot keys, at 1 GB of input CPU 1460 -> 758 s, shuffle 0.58 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.12 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 136 -> 117 MB.

@@ -13,9 +13,9 @@ from kerbstone.sources.versioned import KeyedTable
 from kerbstone.streaming.live_table import UpsertedTable, adaptive_execution, cached
 
 _ISSUER = "issuer_code"
-_STOP_KEYS = (_ISSUER, "slot", "street_name")
+_STOP_KEYS = (_ISSUER, "slot", "street_name", "batch")
 _STOP_SCHEMA = (
-    "issuer_code string, slot bigint, street_name string,"
+    "issuer_code string, slot bigint, street_name string, batch bigint,"
     " first timestamp_ntz, last timestamp_ntz, tickets bigint, day date"
 )
 
@@ -24,9 +24,10 @@ class PatrolRounds(UpsertedTable):
     """Each officer's runs of tickets with no pause longer than `pause_minutes`.
 
     Spark's session windows need a watermark or else rewrite every session in every batch. Instead
-    the stream keeps stops: an officer's tickets in one street during one slot of the pause's
-    length, which always belong to one round. A batch then redraws just the rounds of the days
-    that it touches, and deletes those that a late ticket has united with another.
+    each batch stores stops: an officer's new tickets in one street during one slot of the pause's
+    length, which always belong to one round. It then redraws just the rounds of the days that it
+    touches, and deletes those that a late ticket has united with another. A round adds up the stops
+    of all batches, so the stream's only state is the tickets that it has seen.
 
     Stops and rounds are stored by `day`, so that it reads only those days. A round lies under the
     day of its start, or under the null day in the rare case that it outlasts the next one.
@@ -54,21 +55,12 @@ class PatrolRounds(UpsertedTable):
     def _updates(self, source: DataFrame) -> DataFrame:
         signed = source.filter(codes.is_known_issuer(F.col(_ISSUER)))
         tickets = with_real_time(with_timestamp(signed)).select(_ISSUER, *TICKET_KEY)
-        return (
-            first_sightings(tickets)
-            .withColumn("slot", dates.time_slot(F.col("issued_at"), self._pause_minutes))
-            .groupBy(*_STOP_KEYS)
-            .agg(
-                F.min("issued_at").alias("first"),
-                F.max("issued_at").alias("last"),
-                F.count("*").alias("tickets"),
-            )
-        )
+        return first_sightings(tickets)
 
     def _store(self, updates: DataFrame, batch: int) -> None:
-        # Otherwise every state partition writes a file of its own for every day.
+        # Otherwise every shuffle partition writes a file of its own for every day.
         with adaptive_execution(updates):
-            self._stops.merge(batch, updates.withColumn("day", F.col("first").cast("date")))
+            self._stops.merge(batch, self._new_stops(updates, batch))
         changed = self._stops.upserted_in(batch)
         if batch == 0:
             self._table.merge(batch, self._rounds(changed))
@@ -94,6 +86,19 @@ class PatrolRounds(UpsertedTable):
                 united = outdated.join(rounds, list(self.keys), "left_anti")
                 self._table.merge(batch, rounds, deletes=united)
 
+    def _new_stops(self, tickets: DataFrame, batch: int) -> DataFrame:
+        slot = dates.time_slot(F.col("issued_at"), self._pause_minutes)
+        return (
+            tickets.groupBy(_ISSUER, slot.alias("slot"), "street_name")
+            .agg(
+                F.lit(batch).cast("long").alias("batch"),
+                F.min("issued_at").alias("first"),
+                F.max("issued_at").alias("last"),
+                F.count("*").alias("tickets"),
+            )
+            .withColumn("day", F.col("first").cast("date"))
+        )
+
     def _rounds(self, stops: DataFrame) -> DataFrame:
         # Even a badge number on a third of all tickets has only one row per slot in the window.
         slots = stops.groupBy(_ISSUER, "slot").agg(

@@ -13,6 +13,7 @@ from kerbstone.sources.tables import stream_feed
 from kerbstone.streaming import queries
 from kerbstone.streaming.counts import MonthlyCounts, TimeTable
 from kerbstone.streaming.offenders import RepeatOffenders
+from kerbstone.streaming.patrols import PatrolRounds
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_table, rows, run_sql
 from tests.support.tables import (
@@ -102,6 +103,16 @@ def test_patrols_count_null_keys_and_repeats_once_across_batches(spark, tmp_path
     assert patrols_after(blank) == {(4, 1): 1}
 
 
+def test_equal_stops_of_several_batches_add_up_without_state_of_their_own(spark, tmp_path):
+    for number in range(3):
+        add_file(tmp_path, "ticket_feed", [delivery(number, violation_code=str(number))])
+    table = PatrolRounds(spark, str(tmp_path / "out"))
+    running = table.start(stream_feed(spark, str(tmp_path), maxFilesPerTrigger="1"))
+    running.awaitTermination()
+    assert rows(table.read(), "ticket_count", "street_count") == {(3, 1): 1}
+    assert [state.operatorName for state in running.lastProgress.stateOperators] == ["dedupe"]
+
+
 def test_a_round_of_several_days_is_continued_at_its_end(spark, tmp_path):
     def at(step):
         moment = datetime(2024, 1, 1) + step * timedelta(minutes=30)
