@@ -2,8 +2,11 @@
 
 Two texts differ by a replacement exactly if they are equal after the same position is cut from
 both, and by an insertion exactly if cutting some position from one gives the other. Both are
-equi-joins in which every match is a real pair. Three numbers per character are shuffled to find
-the few texts that take part, however many texts share a block.
+equi-joins in which every match is a real pair.
+
+To find the few texts that take part, each is divided into short stretches. Two texts that are one
+edit apart agree outside one stretch of the longer. So one row per stretch is shuffled, by what lies
+outside it, and the single characters are cut only after that.
 """
 
 from collections.abc import Sequence
@@ -11,10 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbstone.scratch import materialize
+from kerbstone.scratch import materialize, materialize_measured
 
 _CUT, _REST = "_cut", "_rest"
 
+# Texts under one shuffle key differ in at most so many characters, which bounds their number
+# however many texts share a block, a beginning or an ending.
+_MAX_STRETCH = 5
+_CUTS_PER_TASK = 250_000
+
 
 def one_edit_pairs(
     items: DataFrame, text: str, block: Sequence[str] = (), spanning: bool = False
@@ -28,7 +36,8 @@ def one_edit_pairs(
     word, cut, x, y = F.col(text), F.col(_CUT), F.col("x"), F.col("y")
     item = F.struct(text, *(column for column in items.columns if column != text))
     variants = _shared_variants(items, word, block)
-    whole, shortened = variants.filter(cut == 0), variants.filter(cut > 0)
+    # A whole text is listed for each stretch in which it met another.
+    whole, shortened = variants.filter(cut == 0).distinct(), variants.filter(cut > 0)
 
     def matches(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
         pairs = left.select(*keys, item.alias("x")).join(right.select(*keys, item.alias("y")), keys)
@@ -51,18 +60,64 @@ def one_edit_pairs(
 def _shared_variants(items: DataFrame, word: Column, block: Sequence[str]) -> DataFrame:
     """Each text with each position cut (0 for none), if another text can leave the same rest.
 
-    Few can, so this one shuffle leaves little for the joins. It goes by a hash, which sorts fast;
+    Few can, so this one shuffle leaves little for the joins. It goes by hashes, which sort fast;
     a collision only lets through a row that then finds no match.
     """
-    cut = F.col(_CUT)
-    rest = F.when(cut > 0, F.overlay(word, F.lit(""), cut, 1)).otherwise(word)
-    alike = Window.partitionBy("_hash")
-    numbered = materialize(items.withColumn("_id", F.monotonically_increasing_id()), "texts")
+    numbered, measured = materialize_measured(
+        items.withColumn("_id", F.monotonically_increasing_id()),
+        "texts",
+        cuts=F.sum(F.length(word) + 1),
+    )
+    # The rows multiply after the shuffle, so adaptive execution would give a task too many.
+    cores = items.sparkSession.sparkContext.defaultParallelism
+    tasks = max((measured["cuts"] or 0) // _CUTS_PER_TASK + 1, cores)
+    place, alike = F.col("place"), Window.partitionBy("_variant", "_hash")
     shared = (
-        numbered.withColumn(_CUT, F.explode(F.sequence(F.lit(0), F.length(word))))
-        .select("_id", cut, F.xxhash64(*block, rest).alias("_hash"))
+        _stretches(numbered, word, block)
+        .repartition(tasks, "_hash")
+        .withColumn("place", F.explode(F.sequence("first_place", "last_place")))
+        .select(
+            "_id",
+            "_hash",
+            F.when(place > 0, F.col("before") + place).otherwise(0).alias(_CUT),
+            F.xxhash64("_hash", _without(F.col("stretch"), place)).alias("_variant"),
+        )
         .withColumn("_shared", F.min("_id").over(alike) < F.max("_id").over(alike))
         .filter("_shared")
     )
-    variants = numbered.join(shared, "_id").select(*items.columns, cut, rest.alias(_REST))
-    return materialize(variants, "variants")
+    rest = _without(word, F.col(_CUT)).alias(_REST)
+    return materialize(numbered.join(shared, "_id").select(*items.columns, _CUT, rest), "variants")
+
+
+def _stretches(numbered: DataFrame, word: Column, block: Sequence[str]) -> DataFrame:
+    """Each `stretch` of a text, with the `_hash` of all else and the places to cut (0 for none).
+
+    A text is cut in its own stretches, and stays whole in those of a text one character longer.
+    """
+    length, margins = F.length(word), F.col("_margins")
+    divided = numbered.withColumns({"_own": _margins(length), "_longer": _margins(length + 1)})
+    before, after = margins["before"], margins["after"]
+    width = length - before - after
+    return divided.withColumn("_margins", F.explode(F.array_union("_own", "_longer"))).select(
+        F.hash(*block, F.left(word, before), F.right(word, after)).alias("_hash"),
+        "_id",
+        before.alias("before"),
+        F.when(F.array_contains("_longer", margins), 0).otherwise(1).alias("first_place"),
+        F.when(F.array_contains("_own", margins), width).otherwise(0).alias("last_place"),
+        F.substring(word, before + 1, width).alias("stretch"),
+    )
+
+
+def _margins(length: Column) -> Column:
+    """The number of characters `before` and `after` each stretch of a text of this length."""
+    stretches = F.floor(length / _MAX_STRETCH) + 1
+
+    def around(number: Column) -> Column:
+        start, end = ((edge * length / stretches).cast("int") for edge in (number - 1, number))
+        return F.struct(start.alias("before"), (length - end).alias("after"))
+
+    return F.transform(F.sequence(F.lit(1), stretches), around)
+
+
+def _without(word: Column, position: Column) -> Column:
+    return F.when(position > 0, F.overlay(word, F.lit(""), position, 1)).otherwise(word)
