@@ -94,29 +94,36 @@ def _stretches(numbered: DataFrame, word: Column, block: Sequence[str]) -> DataF
 
     A text is cut in its own stretches, and stays whole in those of a text one character longer.
     """
-    length, margins = F.length(word), F.col("_margins")
-    divided = numbered.withColumns({"_own": _margins(length), "_longer": _margins(length + 1)})
+    length, number = F.length(word), F.col("_number")
+    own, longer, margins = F.col("_own"), F.col("_longer"), F.col("_margins")
+    different = F.when(own == longer, F.array(own)).otherwise(F.array(own, longer))
     before, after = margins["before"], margins["after"]
+    divided = (
+        numbered.withColumn("_number", F.explode(F.sequence(F.lit(1), _stretch_count(length + 1))))
+        .withColumns({"_own": _margins(length, number), "_longer": _margins(length + 1, number)})
+        .withColumn("_margins", F.explode(different))
+        # The longer text can have one stretch more, which lies beyond the end of this one.
+        .filter(after >= 0)
+    )
     width = length - before - after
-    return divided.withColumn("_margins", F.explode(F.array_union("_own", "_longer"))).select(
+    return divided.select(
         F.hash(*block, F.left(word, before), F.right(word, after)).alias("_hash"),
         "_id",
         before.alias("before"),
-        F.when(F.array_contains("_longer", margins), 0).otherwise(1).alias("first_place"),
-        F.when(F.array_contains("_own", margins), width).otherwise(0).alias("last_place"),
+        F.when(margins == longer, 0).otherwise(1).alias("first_place"),
+        F.when(margins == own, width).otherwise(0).alias("last_place"),
         F.substring(word, before + 1, width).alias("stretch"),
     )
 
 
-def _margins(length: Column) -> Column:
-    """The number of characters `before` and `after` each stretch of a text of this length."""
-    stretches = F.floor(length / _MAX_STRETCH) + 1
+def _stretch_count(length: Column) -> Column:
+    return F.floor(length / _MAX_STRETCH) + 1
 
-    def around(number: Column) -> Column:
-        start, end = ((edge * length / stretches).cast("int") for edge in (number - 1, number))
-        return F.struct(start.alias("before"), (length - end).alias("after"))
 
-    return F.transform(F.sequence(F.lit(1), stretches), around)
+def _margins(length: Column, number: Column) -> Column:
+    """How many characters a text of this length has `before` and `after` a stretch, from 1."""
+    start, end = ((n * length / _stretch_count(length)).cast("int") for n in (number - 1, number))
+    return F.struct(start.alias("before"), (length - end).alias("after"))
 
 
 def _without(word: Column, position: Column) -> Column:
